@@ -303,3 +303,51 @@ def approx_top_products(spark: SparkSession, tables_dir: str, share: float = 0.0
     units = sold.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("est_units"))
     total = _total(units, "est_units")
     return units.filter(F.col("est_units") > F.lit(share * total))
+
+
+def monthly_churn(spark: SparkSession, tables_dir: str, churn_after_months: int = 3) -> DataFrame:
+    """Per calendar month: active buyers, retention of last month's buyers and churned buyers.
+
+    A buyer churns in month m when they were active in m - 3 and in none of
+    the months since. Each customer's active months are read in order once
+    (a window over at most one row per month per customer). Every month then
+    gets the retained and churned counts it is owed, and a month spine fills
+    the gaps.
+    """
+    from pyspark.sql import Window
+
+    orders = _dated_orders(Models.from_feeds(spark, tables_dir))
+    active = orders.select("customer_id", month_start("order_date").alias("month")).distinct()
+    w = Window.partitionBy("customer_id").orderBy("month")
+    nxt = active.withColumn("next", F.lead("month").over(w))
+    k = churn_after_months
+    retained = (
+        nxt.filter(F.col("next") == F.add_months("month", 1))
+        .groupBy(F.add_months("month", 1).alias("month"))
+        .agg(F.count(F.lit(1)).alias("retained_customers"))
+    )
+    churned = (
+        nxt.filter(F.col("next").isNull() | (F.col("next") > F.add_months("month", k)))
+        .groupBy(F.add_months("month", k).alias("month"))
+        .agg(F.count(F.lit(1)).alias("churned_customers"))
+    )
+    counts = active.groupBy("month").agg(F.count(F.lit(1)).alias("active_customers"))
+    bounds = active.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    spine = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    prev = counts.select(F.add_months("month", 1).alias("month"), F.col("active_customers").alias("previous_month_active"))
+    out = spine.join(counts, "month", "left").join(prev, "month", "left").join(retained, "month", "left")
+    out = out.join(churned, "month", "left")
+    zero = F.lit(0)
+    return out.select(
+        "month",
+        F.coalesce("active_customers", zero).cast("long").alias("active_customers"),
+        F.coalesce("previous_month_active", zero).cast("long").alias("previous_month_active"),
+        F.coalesce("retained_customers", zero).cast("long").alias("retained_customers"),
+        F.when(
+            F.coalesce("previous_month_active", zero) > 0,
+            F.coalesce("retained_customers", zero) / F.col("previous_month_active"),
+        )
+        .cast("double")
+        .alias("retention_rate"),
+        F.coalesce("churned_customers", zero).cast("long").alias("churned_customers"),
+    ).orderBy("month")
