@@ -113,7 +113,7 @@ def order_item_totals(items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("item_rows"),
         F.sum("quantity").alias("item_quantity"),
         F.sum("net_amount").cast("decimal(38,6)").alias("item_net"),
-        F.avg("discount").cast("double").alias("item_discount"),
+        mean_double(F.col("discount")).alias("item_discount"),
     )
 
 
