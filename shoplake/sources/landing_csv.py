@@ -28,8 +28,10 @@ from shoplake.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
 
 LINES_PER_BLOCK = 65536
 
-# One field: a quoted field (closed before a comma or the end) or unquoted text.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# One field after its leading comma: a quoted field (closed before a comma or the
+# end) or unquoted text. Records are matched with a comma prepended, so every
+# match consumes at least that comma and an empty first field is never skipped.
+FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
 QUOTED_PATTERN = r'^"(?:[^"]|"")*"\z'
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
@@ -83,7 +85,7 @@ def records(lines: DataFrame) -> DataFrame:
 
 def split_fields(raw: Column) -> Column:
     """Array of field values: unquoted, doubled quotes undone, NULL for empty or \\N."""
-    tokens = F.regexp_extract_all(raw, F.lit(FIELD_PATTERN), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(FIELD_PATTERN), 1)
 
     def decode(t: Column) -> Column:
         quoted = t.rlike(QUOTED_PATTERN)
