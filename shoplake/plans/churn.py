@@ -21,7 +21,17 @@ from pyspark.sql import functions as F
 from shoplake.functions.columns import month_start
 from shoplake.plans.models import DEFAULT_AS_OF, Models
 
-FEATURES = ["recency_days", "frequency", "monetary", "tenure_days", "active_months", "avg_order_value"]
+FEATURES = [
+    "recency_days",
+    "frequency",
+    "monetary",
+    "tenure_days",
+    "active_months",
+    "avg_order_value",
+    "orders_per_90_days",
+    "log_recency",
+    "log_frequency",
+]
 
 
 def rfm_features(orders: DataFrame, as_of: dt.date) -> DataFrame:
@@ -38,14 +48,19 @@ def rfm_features(orders: DataFrame, as_of: dt.date) -> DataFrame:
         F.sum(amount).alias("monetary"),
         F.count_distinct(month_start("order_date")).cast("double").alias("active_months"),
     )
+    recency = F.datediff(asof, "last").cast("double")
+    tenure = F.datediff(asof, "first").cast("double")
     return per.select(
         "customer_id",
-        F.datediff(asof, "last").cast("double").alias("recency_days"),
+        recency.alias("recency_days"),
         "frequency",
         "monetary",
-        F.datediff(asof, "first").cast("double").alias("tenure_days"),
+        tenure.alias("tenure_days"),
         "active_months",
         (F.col("monetary") / F.col("frequency")).alias("avg_order_value"),
+        (F.col("frequency") * 90.0 / (tenure + 90.0)).alias("orders_per_90_days"),
+        F.log1p(F.greatest(recency, F.lit(0.0))).alias("log_recency"),
+        F.log1p(F.col("frequency")).alias("log_frequency"),
     )
 
 
