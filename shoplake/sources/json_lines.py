@@ -29,9 +29,10 @@ def parse_json_lines(lines: DataFrame, schema: StructType, line_col: str = "valu
     return out.select("line", *[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields], bad.alias("rejected"))
 
 
-def read_json_orders(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """(loaded orders, rejected lines) from JSON-lines files at ``path``."""
-    parsed = parse_json_lines(spark.read.text(path), ORDERS.record_schema)
+def read_json_orders(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """(loaded orders, rejected lines) from JSON-lines files at ``path`` (one folder or several)."""
+    paths = [path] if isinstance(path, str) else list(path)
+    parsed = parse_json_lines(spark.read.text(paths), ORDERS.record_schema)
     good = parsed.filter(~F.col("rejected")).select(*ORDERS.columns)
     bad = parsed.filter(F.col("rejected")).select("line")
     return good, bad
