@@ -96,15 +96,21 @@ def latest_writes(write_rows: DataFrame, entity: Entity) -> DataFrame:
     return latest.select(F.col("w.row.*"), F.col(f"w.{DROP}").alias(DROP))
 
 
-def replay(records: DataFrame, entity: Entity) -> DataFrame:
-    """The base table after applying every drop in ``records`` to an empty base."""
-    outcomes = drop_outcomes(records, entity)
+def replay(records: DataFrame, entity: Entity, outcomes: DataFrame | None = None) -> DataFrame:
+    """The base table after applying every drop in ``records`` to an empty base.
+
+    ``outcomes`` may pass in an already computed :func:`drop_outcomes`.
+    """
+    if outcomes is None:
+        outcomes = drop_outcomes(records, entity)
     keyed = latest_writes(writes(outcomes, entity), entity)
     nulls = null_key_inserts(records, entity)
     return _stamp(keyed, entity, F.col(DROP)).unionByName(_stamp(nulls, entity, F.col(DROP)))
 
 
-def apply_to_base(base: DataFrame | None, records: DataFrame, entity: Entity) -> DataFrame:
+def apply_to_base(
+    base: DataFrame | None, records: DataFrame, entity: Entity, outcomes: DataFrame | None = None
+) -> DataFrame:
     """Apply pending drops to an existing base table (``None`` for empty).
 
     The merge is an anti join of the base on the written keys plus the new
@@ -112,7 +118,7 @@ def apply_to_base(base: DataFrame | None, records: DataFrame, entity: Entity) ->
     adaptive execution turns the join into a broadcast at run time whenever
     they are small; otherwise it stays a sort-merge join.
     """
-    fresh = replay(records, entity)
+    fresh = replay(records, entity, outcomes)
     if base is None:
         return fresh
     written_keys = fresh.filter(F.col(entity.key).isNotNull()).select(entity.key)
@@ -136,7 +142,9 @@ def write_versions(write_rows: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def replay_changed_only(records: DataFrame, entity: Entity, base: DataFrame | None = None) -> DataFrame:
+def replay_changed_only(
+    records: DataFrame, entity: Entity, base: DataFrame | None = None, outcomes: DataFrame | None = None
+) -> DataFrame:
     """Like :func:`apply_to_base`, but a re-sent unchanged record writes nothing.
 
     A row keeps the batch id of the drop that last changed or first inserted
@@ -144,7 +152,8 @@ def replay_changed_only(records: DataFrame, entity: Entity, base: DataFrame | No
     first version, carrying its own batch id.
     """
     key = entity.key
-    outcomes = drop_outcomes(records, entity)
+    if outcomes is None:
+        outcomes = drop_outcomes(records, entity)
     new_writes = writes(outcomes, entity).withColumn("base_batch", F.lit(None).cast("string"))
     nulls = _stamp(null_key_inserts(records, entity), entity, F.col(DROP))
     if base is not None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,12 +65,18 @@ def load_entity(
             return base
         return records.sparkSession.createDataFrame([], entity.base_schema)
     base = store.read(table)
-    if changed_only:
-        new_base = upsert.replay_changed_only(pending, entity, base)
-    else:
-        new_base = upsert.apply_to_base(base, pending, entity)
-    held = upsert.quarantined(upsert.drop_outcomes(pending, entity), entity)
-    version = store.stage(table, {"data": new_base, "quarantine": held})
+    # The per-(drop, key) outcomes feed both the new base table and the
+    # quarantine; keep them (spilling to disk if needed) for the two writes.
+    outcomes = upsert.drop_outcomes(pending, entity).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if changed_only:
+            new_base = upsert.replay_changed_only(pending, entity, base, outcomes)
+        else:
+            new_base = upsert.apply_to_base(base, pending, entity, outcomes)
+        held = upsert.quarantined(outcomes, entity)
+        version = store.stage(table, {"data": new_base, "quarantine": held})
+    finally:
+        outcomes.unpersist()
     if commit:
         store.commit(table, version, stats["lo"], stats["hi"], stats["n"])
     return records.sparkSession.read.parquet(f"{version}/data")

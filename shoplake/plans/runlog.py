@@ -51,11 +51,17 @@ def runs_without_results(runs: DataFrame) -> DataFrame:
 
 
 def append_run_log(log_rows: DataFrame, path: str) -> None:
-    """Append log rows to the run log, partitioned by the UTC run date."""
+    """Append log rows to the run log, partitioned by the UTC month of the run.
+
+    Month partitions let reports prune by date while a backfill of years of
+    runs still writes one file per month, not one per day and task.
+    """
+    month = F.date_format(F.trunc(drop_date_of("execution_date"), "month"), "yyyy-MM")
     (
-        log_rows.withColumn("run_date", drop_date_of("execution_date"))
+        log_rows.withColumn("run_month", month)
+        .repartition("run_month")
         .write.mode("append")
-        .partitionBy("run_date")
+        .partitionBy("run_month")
         .parquet(path)
     )
 
