@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,22 @@ from shoplake.sources.tables import read_run_results
 
 PROJECT = "shoplake"
 
+# Marts in dependency order; the marts of one level are independent of each other.
+MART_LEVELS = [
+    [
+        "int_customer_order_summary",
+        "customers_summary",
+        "customer_order_summary",
+        "monthly_sales_summary",
+        "order_items_summary",
+        "payment_method_analysis",
+        "products_performance",
+        "geographical_performance",
+    ],
+    ["customer_metrics"],
+    ["customer_retention_churn"],
+]
+
 
 def run_daily(
     spark: SparkSession,
@@ -29,12 +46,15 @@ def run_daily(
     as_of: dt.date = DEFAULT_AS_OF,
     now: dt.datetime = DEFAULT_NOW,
     batch_id: str | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Run every step under ``root`` and return this run's log rows.
 
     Loads resume after their last committed drop, so re-running the job on
     the same ``root`` only applies new drops. Marts are rebuilt in full,
     quality results are written per run, and the run log is appended to.
+    The four loads, and the marts of each dependency level, run as
+    concurrent Spark jobs (``parallelism`` at a time).
     """
     batch_id = batch_id or uuid.uuid4().hex
     store = TableStore(spark, f"{root}/base")
@@ -51,25 +71,40 @@ def run_daily(
             raise
         entries.append((unique_id, status, time.monotonic() - started))
 
+    def run_level(steps: dict[str, object]) -> None:
+        """Run independent steps concurrently; Spark schedules their jobs side by side."""
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = [pool.submit(step, uid, fn) for uid, fn in steps.items()]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+        if errors:
+            raise errors[0]
+
     base: dict[str, DataFrame] = {}
-    for entity in (ORDERS, ORDER_ITEMS, CUSTOMERS, PRODUCTS):
 
-        def load(entity=entity):
+    def loader(entity):
+        def load():
             base[entity.name] = load_entity(store, feed_records(spark, tables_dir, entity), entity)
 
-        step(f"load.{PROJECT}.{entity.name}", load)
+        return load
+
+    run_level({f"load.{PROJECT}.{e.name}": loader(e) for e in (ORDERS, ORDER_ITEMS, CUSTOMERS, PRODUCTS)})
 
     models = Models(spark, base, as_of=as_of, now=now)
     models.publish_views()
     built: dict[str, DataFrame] = {}
-    for name in Models.MARTS:
 
-        def build(name=name):
+    def builder(name):
+        def build():
             path = f"{root}/marts/{name}"
             getattr(models, name).write.mode("overwrite").parquet(path)
             built[name] = spark.read.parquet(path)
+            # Downstream marts read the written table instead of recomputing it.
+            setattr(models, name, built[name])
+
+        return build
 
-        step(f"model.{PROJECT}.{name}", build)
+    for level in MART_LEVELS:
+        run_level({f"model.{PROJECT}.{name}": builder(name) for name in level})
 
     checked = {**{n: getattr(models, n) for n in Models.STAGING}, **built}
 

@@ -47,7 +47,10 @@ def load_orders_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = new_run_dir(spark, "csv-orders")
     lines = read_csv_lines(spark, tables_dir)
-    parsed = csv.parse_files(lines, csv.ORDER_FILES, csv.ORDER_SCHEMA)
+    # Parse once: every record with its reject reason (NULL when kept) lands in
+    # one table, and both the quarantine and the load read from it.
+    csv.parse_files(lines, csv.ORDER_FILES, csv.ORDER_SCHEMA).write.parquet(f"{root}/parsed")
+    parsed = spark.read.parquet(f"{root}/parsed")
     csv.rejected(parsed).write.parquet(f"{root}/rejects")
     good = csv.kept(parsed, csv.ORDER_SCHEMA).withColumn(DROP, csv.drop_date_from_path(F.col("file_name")))
     records = good.select(DROP, *ORDERS.columns)

@@ -61,3 +61,13 @@ def same_rows(spark_df, con, sql: str) -> tuple[bool, str]:
         return False, f"{len(got)} rows != {len(expected)}"
     bad = [(g, e) for g, e in zip(got, expected) if not _close(g, e)]
     return not bad, f"first differences: {bad[:2]}"
+
+
+def same_frames(a, b) -> tuple[bool, str]:
+    """Multiset equality of two DataFrames, doubles within a relative 1e-7."""
+    got = sorted((tuple(canon(x) for x in r) for r in a.collect()), key=_key)
+    expected = sorted((tuple(canon(x) for x in r) for r in b.collect()), key=_key)
+    if len(got) != len(expected):
+        return False, f"{len(got)} rows != {len(expected)}"
+    bad = [(g, e) for g, e in zip(got, expected) if not _close(g, e)]
+    return not bad, f"first differences: {bad[:2]}"
