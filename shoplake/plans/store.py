@@ -88,3 +88,19 @@ class TableStore:
         row = self.spark.createDataFrame([(seq, version, first_drop, last_drop, pending_rows, now)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self._table_dir(table)}/_commits")
         return Commit(seq, version, first_drop, last_drop)
+
+
+def publish_table(df: DataFrame, name: str, root: str, namespace: str | None = None) -> DataFrame:
+    """Rebuild a model in full under ``root``/<namespace>/<name> and expose it by name.
+
+    ``namespace`` is trimmed; without one the model lands in ``default``. The
+    written table is registered as a temporary view ``<namespace>_<name>`` (and
+    ``name`` itself) for SQL users of the session.
+    """
+    ns = namespace.strip() if namespace and namespace.strip() else "default"
+    path = f"{root.rstrip('/')}/{ns}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    published = df.sparkSession.read.parquet(path)
+    published.createOrReplaceTempView(f"{ns}_{name}")
+    published.createOrReplaceTempView(name)
+    return published

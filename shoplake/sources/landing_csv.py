@@ -148,3 +148,22 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def drop_date_from_path(file_name: Column) -> Column:
     """The drop date in a landing path: landing/<feed>/<yyyy-MM-dd>/..."""
     return F.to_date(F.regexp_extract(file_name, r"^landing/[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
+
+
+def read_landing_files(spark, paths) -> DataFrame:
+    """Physical lines of CSV files on storage, in the shape of the csv_lines table.
+
+    Each file is read whole (landing files are bounded chunks) and split into
+    numbered lines, so the same record rules apply to files and to the table.
+    A trailing line break does not start an extra line.
+    """
+    files = spark.read.text(paths if isinstance(paths, list) else [paths], wholetext=True)
+    text = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
+    exploded = files.select(F.input_file_name().alias("file_name"), F.posexplode(F.split(text, r"\r?\n", -1)).alias("i", "line"))
+    return exploded.select("file_name", (F.col("i") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_csv(spark, paths, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """(well-formed records, rejects) of CSV landing files with a header line."""
+    parsed = parse(records(read_landing_files(spark, paths)), schema).filter(~F.col("is_header"))
+    return kept(parsed, schema), rejected(parsed)
