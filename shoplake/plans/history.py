@@ -150,3 +150,55 @@ def quarantine_orphan_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = base_table(spark, tables_dir, ORDERS)
     products = base_table(spark, tables_dir, PRODUCTS)
     return _write_quarantine(spark, invalid_order_items(items, orders, products), "quarantine-items")
+
+
+FEEDS = (ORDERS, ORDER_ITEMS, CUSTOMERS, PRODUCTS)
+
+
+def feed_drop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and daily drop: records received and keys new, modified, unchanged or quarantined."""
+    parts = [
+        upsert.change_counts(feed_records(spark, tables_dir, e), e).select(F.lit(e.feed).alias("feed"), "*")
+        for e in FEEDS
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def feed_freshness(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, trailing_drops: int = 28) -> DataFrame:
+    """Per feed: last drop, its size against the trailing mean, and days since it landed.
+
+    A feed is 'stale' when its last drop is more than a day before ``as_of``,
+    and 'short' when the last drop holds under half the trailing mean.
+    """
+    parts = []
+    for e in FEEDS:
+        feed = upsert.with_drop_date(read_feed(spark, tables_dir, e))
+        parts.append(
+            feed.groupBy(DROP)
+            .agg(F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last_loaded_at"))
+            .withColumn("feed", F.lit(e.feed))
+        )
+    drops = parts[0]
+    for p in parts[1:]:
+        drops = drops.unionByName(p)
+    w = Window.partitionBy("feed").orderBy(F.desc(DROP))
+    recent = drops.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= trailing_drops + 1)
+    per = recent.groupBy("feed").agg(
+        F.max(DROP).alias("last_drop"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+        F.max(F.when(F.col("rn") == 1, F.col("rows"))).cast("long").alias("rows_last_drop"),
+        F.avg(F.when(F.col("rn") > 1, F.col("rows"))).alias("trailing_mean_rows"),
+    )
+    days = F.datediff(F.lit(as_of), F.col("last_drop")).cast("int")
+    status = (
+        F.when(days > 1, F.lit("stale"))
+        .when(F.col("rows_last_drop") < F.col("trailing_mean_rows") / 2, F.lit("short"))
+        .otherwise(F.lit("fresh"))
+    )
+    return per.select(
+        "feed", "last_drop", "last_loaded_at", "rows_last_drop", "trailing_mean_rows",
+        days.alias("days_since_last_drop"), status.alias("status"),
+    )
