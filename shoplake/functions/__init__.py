@@ -7,5 +7,6 @@ from shoplake.functions.columns import (
     exact_ratio_round,
     month_start,
     rows_equal,
+    strip_whitespace,
     title_case,
 )

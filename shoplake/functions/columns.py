@@ -49,7 +49,7 @@ def title_case(s: Column | str) -> Column:
 
     def fix(c: Column, i: Column) -> Column:
         prev = F.get(chars, i - 1)  # NULL before the first character
-        new_word = (i == 0) | prev.rlike(r"^\s$") | F.array_contains(starts, prev)
+        new_word = (i == 0) | prev.rlike(r"(?U)^\s$") | F.array_contains(starts, prev)
         return F.when(new_word, F.upper(c)).otherwise(F.lower(c))
 
     return F.when(s.isNull(), F.lit(None).cast("string")).otherwise(
@@ -57,6 +57,12 @@ def title_case(s: Column | str) -> Column:
     )
 
 
+def strip_whitespace(s: Column | str) -> Column:
+    """Remove leading and trailing whitespace of any kind (spaces, tabs, line breaks)."""
+    s = F.col(s) if isinstance(s, str) else s
+    return F.regexp_replace(s, r"(?U)^\s+|\s+$", "")
+
+
 def email_domain(email: Column | str) -> Column:
     """Text between the first and second '@'; '' without '@'; NULL for NULL."""
     email = F.col(email) if isinstance(email, str) else email

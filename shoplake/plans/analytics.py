@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.aggregates import mean_double, money_sum
-from shoplake.functions.columns import exact_ratio_round, month_start
+from shoplake.functions.columns import exact_ratio_round, month_start, strip_whitespace
 from shoplake.operators.ranking import top_k_per_group
 from shoplake.plans.models import Models, stg_orders
 
@@ -115,10 +115,11 @@ def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def email_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers per email domain, ignoring case and surrounding spaces."""
+    """Customers per email domain, ignoring case and surrounding whitespace."""
     cs = Models.from_feeds(spark, tables_dir).customers_summary
     used = cs.filter(F.col("email_domain").isNotNull() & (F.col("email_domain") != ""))
-    counts = used.groupBy(F.lower(F.trim("email_domain")).alias("domain")).agg(F.count(F.lit(1)).alias("customers"))
+    domain = F.lower(strip_whitespace("email_domain"))
+    counts = used.groupBy(domain.alias("domain")).agg(F.count(F.lit(1)).alias("customers"))
     total = _total(counts, "customers")
     return counts.select("domain", "customers", (F.col("customers") / F.lit(total)).cast("double").alias("share"))
 

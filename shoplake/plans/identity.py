@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.columns import strip_whitespace
 from shoplake.operators.graph import connected_components, star_edges
 from shoplake.plans.loading import base_table
 from shoplake.schemas import CUSTOMERS
@@ -13,13 +14,14 @@ from shoplake.schemas import CUSTOMERS
 def identity_links(customers: DataFrame) -> DataFrame:
     """Edges between customer ids sharing an email, or a name and birth date.
 
-    Emails are trimmed and lower-cased and must contain '@'; names are trimmed
-    and lower-cased, and all three name fields must be present.
+    Emails are stripped of surrounding whitespace, lower-cased and must
+    contain '@'; names are stripped and lower-cased, and all three name
+    fields must be present.
     """
     c = customers.filter(F.col("customer_id").isNotNull())
-    email = F.lower(F.trim("email"))
+    email = F.lower(strip_whitespace("email"))
     by_email = c.select("customer_id", F.when(email.contains("@"), email).alias("k"))
-    first, last = F.lower(F.trim("first_name")), F.lower(F.trim("last_name"))
+    first, last = F.lower(strip_whitespace("first_name")), F.lower(strip_whitespace("last_name"))
     name_key = F.when(
         first.isNotNull() & last.isNotNull() & F.col("date_of_birth").isNotNull(),
         F.to_json(F.struct(first.alias("f"), last.alias("l"), F.col("date_of_birth").alias("d"))),

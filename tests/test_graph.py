@@ -42,11 +42,11 @@ def test_identity_groups_match_union_find(spark, data_root):
     rows = customers.filter("customer_id IS NOT NULL").collect()
     edges, by_key = [], {}
     for r in rows:
-        email = (r.email or "").strip(" ").lower()
+        email = (r.email or "").strip().lower()
         if "@" in email:
             by_key.setdefault(("e", email), []).append(r.customer_id)
         if r.first_name is not None and r.last_name is not None and r.date_of_birth is not None:
-            k = ("n", r.first_name.strip(" ").lower(), r.last_name.strip(" ").lower(), r.date_of_birth)
+            k = ("n", r.first_name.strip().lower(), r.last_name.strip().lower(), r.date_of_birth)
             by_key.setdefault(k, []).append(r.customer_id)
     for ids in by_key.values():
         edges += [(ids[0], x) for x in ids[1:]]
