@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.aggregates import mean_double, money_sum
+from shoplake.functions.aggregates import money_sum
 from shoplake.functions.columns import exact_ratio_round, month_start, strip_whitespace
 from shoplake.operators.ranking import top_k_per_group
 from shoplake.plans.models import Models, stg_orders

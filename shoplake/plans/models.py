@@ -450,6 +450,22 @@ class Models:
         base = {e.name: base_table(spark, tables_dir, e) for e in (ORDERS, ORDER_ITEMS, CUSTOMERS, PRODUCTS)}
         return cls(spark, base, **clocks)
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, root: str, **clocks) -> Models:
+        """Models over the committed base tables of a daily run rooted at ``root``.
+
+        This is the production path: reports read the base tables the loads
+        wrote and committed, instead of replaying the feeds.
+        """
+        from shoplake.plans.store import TableStore
+
+        store = TableStore(spark, f"{root.rstrip('/')}/base")
+        base = {}
+        for e in (ORDERS, ORDER_ITEMS, CUSTOMERS, PRODUCTS):
+            df = store.read(e.name)
+            base[e.name] = df if df is not None else spark.createDataFrame([], e.base_schema)
+        return cls(spark, base, **clocks)
+
     @cached_property
     def stg_customers(self) -> DataFrame:
         return stg_customers(self.base["customers"], self.as_of)

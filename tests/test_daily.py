@@ -16,6 +16,9 @@ def test_daily_run_builds_every_mart_and_resumes(spark, small):
     for name in sum(MART_LEVELS, []):
         ok, why = same_frames(spark.read.parquet(f"{root}/marts/{name}"), getattr(expected, name))
         assert ok, f"{name}: {why}"
+    stored = Models.from_store(spark, root)
+    ok, why = same_frames(stored.customer_metrics, expected.customer_metrics)
+    assert ok, why
     quality = spark.read.parquet(f"{root}/quality_results")
     assert quality.count() == 100
     store = TableStore(spark, f"{root}/base")
