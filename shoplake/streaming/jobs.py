@@ -97,7 +97,12 @@ def daily_revenue_stream(
         on_time = rows.filter(~late)
         w = Window.partitionBy("order_id").orderBy(F.asc("loaded_at"), F.asc_nulls_last("total_amount"))
         first = on_time.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") == 1).drop("rn")
+        # Only this batch's keys matter: narrow the counted history to them with a
+        # semi join (the batch side is small, so it is broadcast at run time and the
+        # history is scanned without a shuffle), then drop those already counted.
+        batch_keys = first.select("order_id")
         seen = read_epochs(spark, f"{sink}/counted", counted_schema, before=epoch).select("order_id")
+        seen = seen.join(batch_keys, "order_id", "left_semi")
         fresh = first.join(seen, "order_id", "left_anti")
         write_epoch(fresh.select("order_id", "order_date", "total_amount", "loaded_at"), f"{sink}/counted", epoch)
 
