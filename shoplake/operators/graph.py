@@ -29,8 +29,8 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 1) -> DataFra
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint()
+    nearest = both.groupBy("src").agg(F.min("dst").alias("m"))
+    labels = nearest.select(F.col("src").alias("node"), F.least(F.col("m"), F.col("src")).alias("label")).checkpoint()
     rounds = 0
     while True:
         rounds += 1

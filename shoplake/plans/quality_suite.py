@@ -9,12 +9,13 @@ their own aggregate or anti join.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from shoplake.operators import quality
 from shoplake.plans.models import DEFAULT_AS_OF, Models
@@ -192,9 +193,11 @@ def _bound(model: DataFrame, rule: Rule, which: str):
     value = rule.params.get(which)
     if value is None:
         return None
-    dtype = model.schema[rule.column].dataType.typeName()
-    if dtype == "date":
+    dtype = model.schema[rule.column].dataType
+    if isinstance(dtype, DateType):
         return dt.date.fromisoformat(value)
+    if isinstance(dtype, DecimalType):
+        return Decimal(value)
     return float(value) if "." in value else int(value)
 
 
