@@ -86,6 +86,11 @@ def null_key_inserts(records: DataFrame, entity: Entity) -> DataFrame:
     return records.filter(F.col(entity.key).isNull()).select(DROP, *entity.columns).distinct()
 
 
+def stamp_batch(df: DataFrame, batch_id: str) -> DataFrame:
+    """Put one run's batch id on every row it writes (created once, not per row)."""
+    return df.withColumn("batch_id", F.lit(batch_id))
+
+
 def _stamp(df: DataFrame, entity: Entity, batch: Column) -> DataFrame:
     return df.select(*[F.col(c) for c in entity.columns], F.date_format(batch, "yyyy-MM-dd").alias("batch_id"))
 

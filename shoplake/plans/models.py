@@ -220,13 +220,43 @@ def lifecycle_stage(recency):
     )
 
 
+def purchase_cadence(metrics: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Adds recency, lifetime, orders per 30 days and return rate to per-customer totals.
+
+    Recency is 999 without a dated order; lifetime is 0 without one. Both
+    ratios are rounded half up from the exact fraction.
+    """
+    asof = as_of_date(as_of)
+    recency = F.coalesce(F.datediff(asof, F.col("last_order_date")), F.lit(999)).cast("int")
+    lifetime = F.coalesce(F.datediff(F.col("last_order_date"), F.col("first_order_date")), F.lit(0)).cast("int")
+    m = metrics.withColumn("days_since_last_order", recency).withColumn("customer_lifetime_days", lifetime)
+    per_month = F.when(
+        (F.col("customer_lifetime_days") > 0) & (F.col("total_orders") > 0),
+        exact_ratio_round(F.col("total_orders") * 30, F.col("customer_lifetime_days"), 2),
+    ).otherwise(F.lit(0.0))
+    rate = F.when(
+        F.col("total_order_attempts") > 0,
+        exact_ratio_round(F.col("returned_orders"), F.col("total_order_attempts"), 3),
+    ).otherwise(F.lit(0.0))
+    return m.withColumn("orders_per_month", per_month.cast("double")).withColumn("return_rate", rate.cast("double"))
+
+
+def data_quality_score(email, age, orders):
+    """One point each for an email, an age of 18 to 100, and at least one order."""
+    score = (
+        F.when(email.isNotNull(), 1).otherwise(0)
+        + F.when(age.between(18, 100), 1).otherwise(0)
+        + F.when(orders > 0, 1).otherwise(0)
+    )
+    return score.cast("int")
+
+
 def customer_metrics(
     summary: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     now: dt.datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """Purchase metrics, cadence, segment, lifecycle stage and quality score per buying customer."""
-    asof = as_of_date(as_of)
     ok = F.col("order_category") == "successful"
     ret = F.col("order_category") == "returned"
     amount = F.col("total_amount")
@@ -243,23 +273,7 @@ def customer_metrics(
         F.max(F.when(ok, F.col("order_date"))).alias("last_order_date"),
     )
     pref = preferred_payment_method(summary).select("customer_id", "preferred_payment_method")
-    m = agg.filter(F.col("total_orders") > 0).join(pref, "customer_id", "left")
-    recency = F.coalesce(F.datediff(asof, F.col("last_order_date")), F.lit(999)).cast("int")
-    lifetime = F.coalesce(F.datediff(F.col("last_order_date"), F.col("first_order_date")), F.lit(0)).cast("int")
-    m = m.withColumn("days_since_last_order", recency).withColumn("customer_lifetime_days", lifetime)
-    per_month = F.when(
-        (F.col("customer_lifetime_days") > 0) & (F.col("total_orders") > 0),
-        exact_ratio_round(F.col("total_orders") * 30, F.col("customer_lifetime_days"), 2),
-    ).otherwise(F.lit(0.0))
-    rate = F.when(
-        F.col("total_order_attempts") > 0,
-        exact_ratio_round(F.col("returned_orders"), F.col("total_order_attempts"), 3),
-    ).otherwise(F.lit(0.0))
-    score = (
-        F.when(F.col("email_clean").isNotNull(), 1).otherwise(0)
-        + F.when(F.col("age").between(18, 100), 1).otherwise(0)
-        + F.when(F.col("total_orders") > 0, 1).otherwise(0)
-    )
+    m = purchase_cadence(agg.filter(F.col("total_orders") > 0).join(pref, "customer_id", "left"), as_of)
     return m.select(
         *CUSTOMER_KEYS,
         "total_orders",
@@ -275,12 +289,12 @@ def customer_metrics(
         "preferred_payment_method",
         "days_since_last_order",
         "customer_lifetime_days",
-        per_month.cast("double").alias("orders_per_month"),
-        rate.cast("double").alias("return_rate"),
+        "orders_per_month",
+        "return_rate",
         customer_segment(F.col("total_spent"), F.col("total_orders")).alias("customer_segment"),
         lifecycle_stage(F.col("days_since_last_order")).alias("lifecycle_stage"),
         F.lit(now).cast("timestamp").alias("last_updated"),
-        score.cast("int").alias("data_quality_score"),
+        data_quality_score(F.col("email_clean"), F.col("age"), F.col("total_orders")).alias("data_quality_score"),
     )
 
 
