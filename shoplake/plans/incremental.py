@@ -50,25 +50,50 @@ def drop_steps(records: DataFrame, months_per_step: int) -> list[dt.date]:
     return [r["last"] for r in rows]
 
 
-def incremental_monthly_sales(spark: SparkSession, tables_dir: str, months_per_step: int = 6) -> DataFrame:
+MART = "monthly_sales_summary"
+
+
+def refresh_mart(store: TableStore) -> None:
+    """Bring the monthly mart up to the committed orders, recomputing only touched months.
+
+    The mart has its own commit log in the store; its last drop names the
+    orders version it was built from, which gives the "before" side.
+    """
+    spark = store.spark
+    base_commit = store.last_commit(ORDERS.name)
+    mart_commit = store.last_commit(MART)
+    if base_commit is None:
+        return
+    if mart_commit is not None and mart_commit.last_drop == base_commit.last_drop:
+        return
+    old_version = store.version_through(ORDERS.name, mart_commit.last_drop) if mart_commit else None
+    old = spark.read.parquet(f"{old_version}/data") if old_version else None
+    new = store.read(ORDERS.name)
+    mart = store.read(MART)
+    after = mart_commit.last_drop if mart_commit else None
+    fresh = refresh_monthly_sales(mart, new, touched_months(old, new, after))
+    version = store.stage(MART, {"data": fresh})
+    store.commit(MART, version, after, base_commit.last_drop, 0)
+
+
+def incremental_monthly_sales(
+    spark: SparkSession, tables_dir: str, months_per_step: int = 6, root: str | None = None
+) -> DataFrame:
     """Load order drops step by step, refreshing only the touched months of the mart after each step.
 
     In daily operation a step is one drop; replaying the history here groups
-    ``months_per_step`` months of drops per step. The result equals the mart
-    rebuilt in full over the final base table.
+    ``months_per_step`` months of drops per step. Pass the ``root`` of an
+    earlier run to resume it: committed steps are skipped and a mart left
+    behind by a stop is caught up first. The result equals the mart rebuilt
+    in full over the final base table.
     """
-    root = new_run_dir(spark, "incremental-sales")
-    store = TableStore(spark, f"{root}/base")
+    store = TableStore(spark, root or f"{new_run_dir(spark, 'incremental-sales')}/store")
     records = feed_records(spark, tables_dir, ORDERS)
-    mart_path = None
-    mart = None
-    for i, last in enumerate(drop_steps(records, months_per_step)):
-        before = store.last_commit(ORDERS.name)
-        old = store.read(ORDERS.name)
-        new = load_entity(store, records, ORDERS, through=last)
-        after = before.last_drop if before is not None else None
-        mart = refresh_monthly_sales(mart, new, touched_months(old, new, after))
-        mart_path = f"{root}/monthly_sales_summary/v{i:05d}"
-        mart.write.parquet(mart_path)
-        mart = spark.read.parquet(mart_path)
-    return mart.orderBy(F.asc_nulls_last("month"))
+    refresh_mart(store)
+    for last in drop_steps(records, months_per_step):
+        done = store.last_commit(ORDERS.name)
+        if done is not None and done.last_drop is not None and done.last_drop >= last:
+            continue
+        load_entity(store, records, ORDERS, through=last)
+        refresh_mart(store)
+    return store.read(MART).orderBy(F.asc_nulls_last("month"))

@@ -66,6 +66,14 @@ class TableStore:
         r = rows[0]
         return Commit(r["seq"], r["version"], r["first_drop"], r["last_drop"])
 
+    def version_through(self, table: str, last_drop) -> str | None:
+        """Folder of the committed version whose drops end at ``last_drop``."""
+        log = self.commit_log(table)
+        if log is None or last_drop is None:
+            return None
+        rows = log.filter(F.col("last_drop") == F.lit(last_drop)).orderBy(F.desc("seq")).limit(1).collect()
+        return rows[0]["version"] if rows else None
+
     def read(self, table: str, part: str = "data") -> DataFrame | None:
         """The committed state of a table (or its quarantine), None if never committed."""
         c = self.last_commit(table)

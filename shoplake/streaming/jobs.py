@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
@@ -66,6 +68,19 @@ def latest_orders(spark: SparkSession, sink: str) -> tuple[DataFrame, DataFrame]
     return current.unionByName(nulls), ties
 
 
+def publish_latest_orders(spark: SparkSession, sink: str) -> DataFrame:
+    """Write the current orders and the report of tied keys next to the changelog.
+
+    Returns the current orders as written. Each call writes a fresh snapshot
+    folder, so readers of an earlier snapshot are never disturbed.
+    """
+    current, ties = latest_orders(spark, sink)
+    snapshot = f"{sink}/snapshots/{uuid.uuid4().hex}"
+    current.write.parquet(f"{snapshot}/current")
+    ties.write.parquet(f"{snapshot}/tied_keys")
+    return spark.read.parquet(f"{snapshot}/current")
+
+
 # --------------------------------------------------------------------------- daily revenue
 
 

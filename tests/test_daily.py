@@ -26,3 +26,20 @@ def test_daily_run_builds_every_mart_and_resumes(spark, small):
     run_daily(spark, small, root, batch_id="run-2")
     assert store.last_commit("orders").seq == seq  # no new drops: nothing committed
     assert spark.read.parquet(f"{root}/quality_results").count() == 200
+
+
+def test_incremental_mart_resumes_after_a_stop(spark, small):
+    from shoplake.plans.incremental import drop_steps, incremental_monthly_sales, refresh_mart
+    from shoplake.plans.loading import feed_records, load_entity
+    from shoplake.schemas import ORDERS
+
+    root = f"{new_run_dir(spark, 'test-incremental')}/store"
+    store = TableStore(spark, root)
+    records = feed_records(spark, small, ORDERS)
+    steps = drop_steps(records, 6)
+    load_entity(store, records, ORDERS, through=steps[0])
+    refresh_mart(store)
+    load_entity(store, records, ORDERS, through=steps[1])  # stopped before the mart caught up
+    resumed = incremental_monthly_sales(spark, small, root=root)
+    ok, why = same_frames(resumed, Models.from_feeds(spark, small).monthly_sales_summary)
+    assert ok, why
