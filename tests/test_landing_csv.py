@@ -170,3 +170,41 @@ def test_odd_files_match_a_plain_python_parser(spark, data_root):
         for r in lc.parse_files(lines, prefix, schema).select("file_name", "line_no", "reason").collect():
             got[(r.file_name, r.line_no)] = r.reason
     assert got == expected
+
+
+def test_csv_order_load_matches_python_parse_and_replay(spark, data_root):
+    from collections import Counter
+    from decimal import Decimal
+
+    from shoplake.plans.landing import load_orders_from_csv
+    from shoplake.sources.tables import read_csv_lines
+    from tests.test_upsert import brute_force
+
+    odd = f"{data_root}/odd"
+    lines = read_csv_lines(spark, odd).dropDuplicates(["file_name", "line_no"])
+    by_file = {}
+    for r in lines.filter(lc.F.col("file_name").startswith(lc.ORDER_FILES)).collect():
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    records = []
+    for name, rows in by_file.items():
+        drop = dt.date.fromisoformat(name.split("/")[2])
+        for no, text in python_records(sorted(rows)):
+            if no == 1:
+                continue
+            f = python_fields(text)
+            if len(f) != 7 or not python_convert(f, "iidsssm"):
+                continue
+            records.append(
+                (
+                    drop,
+                    None if f[0] is None else int(f[0]),
+                    None if f[1] is None else int(f[1]),
+                    None if f[2] is None else dt.date.fromisoformat(f[2]),
+                    f[3],
+                    f[4],
+                    f[5],
+                    None if f[6] is None else Decimal(f[6]).quantize(Decimal("0.01")),
+                )
+            )
+    got = Counter(tuple(r) for r in load_orders_from_csv(spark, odd).collect())
+    assert got == brute_force(records)
