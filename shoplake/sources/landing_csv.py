@@ -100,7 +100,8 @@ def _convert(value: Column, dtype) -> tuple[Column, Column]:
     if isinstance(dtype, LongType):
         out = F.when(value.rlike(INTEGER_PATTERN), value.try_cast("bigint"))
     elif isinstance(dtype, DateType):
-        out = F.when(value.rlike(DATE_PATTERN), F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"))
+        parsed = F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date")
+        out = F.when(value.rlike(DATE_PATTERN) & (F.year(parsed) >= 1), parsed)
     elif isinstance(dtype, DecimalType):
         out = F.when(value.rlike(AMOUNT_PATTERN), value.try_cast(dtype))
     else:
