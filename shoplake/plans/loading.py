@@ -23,15 +23,39 @@ from shoplake.sources.tables import read_feed
 
 
 def feed_records(spark: SparkSession, tables_dir: str, entity: Entity) -> DataFrame:
-    """An entity's feed records tagged with their drop date."""
-    return upsert.with_drop_date(read_feed(spark, tables_dir, entity)).select(DROP, *entity.columns)
+    """An entity's feed records tagged with their drop date (landing time kept for pruning)."""
+    return upsert.with_drop_date(read_feed(spark, tables_dir, entity)).select(DROP, *entity.columns, "loaded_at")
+
+
+def _utc_midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
+def drops_between(records: DataFrame, after: dt.date | None = None, through: dt.date | None = None) -> DataFrame:
+    """Records of the drops after ``after`` and up to ``through`` (both optional).
+
+    When the records still carry their landing time, the same bounds are also
+    put on it: a plain comparison on a stored column reaches the Parquet scan
+    and skips row groups (or partitions) of older drops, so a daily load does
+    not read the whole feed history.
+    """
+    out = records
+    if after is not None:
+        out = out.filter(F.col(DROP) > F.lit(after))
+        if "loaded_at" in records.columns:
+            out = out.filter(F.col("loaded_at") >= F.lit(_utc_midnight(after + dt.timedelta(days=1))))
+    if through is not None:
+        out = out.filter(F.col(DROP) <= F.lit(through))
+        if "loaded_at" in records.columns:
+            out = out.filter(F.col("loaded_at") < F.lit(_utc_midnight(through + dt.timedelta(days=1))))
+    return out
 
 
 def base_table(spark: SparkSession, tables_dir: str, entity: Entity, through: str | None = None) -> DataFrame:
     """The base table after every drop (or every drop up to ``through``), as a lazy plan."""
     records = feed_records(spark, tables_dir, entity)
     if through is not None:
-        records = records.filter(F.col(DROP) <= F.lit(through).cast("date"))
+        records = drops_between(records, through=dt.date.fromisoformat(str(through)))
     return upsert.replay(records, entity)
 
 
@@ -53,11 +77,9 @@ def load_entity(
     """
     table = entity.name
     last = store.last_commit(table)
-    pending = records
-    if last is not None and last.last_drop is not None:
-        pending = pending.filter(F.col(DROP) > F.lit(last.last_drop))
-    if through is not None:
-        pending = pending.filter(F.col(DROP) <= F.lit(str(through)).cast("date"))
+    after = last.last_drop if last is not None else None
+    until = dt.date.fromisoformat(str(through)) if through is not None else None
+    pending = drops_between(records, after, until)
     stats = pending.agg(F.min(DROP).alias("lo"), F.max(DROP).alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
     if stats["n"] == 0:
         base = store.read(table)

@@ -143,7 +143,7 @@ def test_change_counts_per_drop(spark):
 
 def test_loads_on_the_odd_tables_match_the_loop(spark, data_root):
     df = feed_records(spark, f"{data_root}/odd", ORDERS)
-    records = [tuple(r) for r in df.collect()]
+    records = [tuple(r) for r in df.select("drop_date", *ORDERS.columns).collect()]
     assert collect(upsert.replay(df, ORDERS)) == brute_force(records)
     stop = middle_drop(df)
     assert D(2023, 1, 1) < stop < D(2025, 8, 2)
