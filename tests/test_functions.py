@@ -37,3 +37,9 @@ def test_drop_date_is_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert d == dt.date(2024, 1, 1)
+
+
+def test_title_case_on_names_seen_in_the_feeds(spark):
+    rows = [(" mary-jane",), ("ÇAĞLA",), ("o'brien-vale",), ("ZOË",), ("anne\tmarie",), ("x2y",)]
+    df = spark.createDataFrame(rows, "s string").select(title_case("s").alias("t"))
+    assert [r.t for r in df.collect()] == [" Mary-Jane", "Çağla", "O'brien-Vale", "Zoë", "Anne\tMarie", "X2y"]
