@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--tables", required=True, help="folder of the landing tables")
     daily.add_argument("--root", required=True, help="folder of the base tables, marts and logs")
     daily.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="reporting date (yyyy-mm-dd)")
-    report = sub.add_parser("report", help="compute one report and write it as Parquet")
+    report = sub.add_parser("report", help="compute one report and write it as Parquet to a new folder")
     report.add_argument("name")
     report.add_argument("--tables", required=True)
     report.add_argument("--out", required=True)
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
         log = run_daily(spark, args.tables, args.root, **kwargs)
         log.select("unique_id", "status", "execution_time").show(100, truncate=False)
     else:
-        _report(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        _report(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

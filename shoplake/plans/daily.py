@@ -51,7 +51,9 @@ def run_daily(
     """Run every step under ``root`` and return this run's log rows.
 
     Loads resume after their last committed drop, so re-running the job on
-    the same ``root`` only applies new drops. Marts are rebuilt in full,
+    the same ``root`` only applies new drops. Marts are rebuilt in full into
+    a new version each run (read the current one with
+    ``TableStore(spark, root + "/marts").read(name)``),
     quality results are written per run, and the run log is appended to.
     The four loads, and the marts of each dependency level, run as
     concurrent Spark jobs (``parallelism`` at a time).
@@ -93,11 +95,13 @@ def run_daily(
     models.publish_views()
     built: dict[str, DataFrame] = {}
 
+    marts = TableStore(spark, f"{root}/marts")
+
     def builder(name):
         def build():
-            path = f"{root}/marts/{name}"
-            getattr(models, name).write.mode("overwrite").parquet(path)
-            built[name] = spark.read.parquet(path)
+            version = marts.stage(name, {"data": getattr(models, name)})
+            marts.commit(name, version, None, None, 0)
+            built[name] = spark.read.parquet(f"{version}/data")
             # Downstream marts read the written table instead of recomputing it.
             setattr(models, name, built[name])
 

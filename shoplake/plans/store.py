@@ -99,16 +99,18 @@ class TableStore:
 
 
 def publish_table(df: DataFrame, name: str, root: str, namespace: str | None = None) -> DataFrame:
-    """Rebuild a model in full under ``root``/<namespace>/<name> and expose it by name.
+    """Rebuild a model in full as a new version under ``root``/<namespace>/<name>.
 
     ``namespace`` is trimmed; without one the model lands in ``default``. The
-    written table is registered as a temporary view ``<namespace>_<name>`` (and
-    ``name`` itself) for SQL users of the session.
+    version is committed in the namespace's table store (earlier versions are
+    left in place) and registered as a temporary view ``<namespace>_<name>``
+    (and ``name`` itself) for SQL users of the session.
     """
     ns = namespace.strip() if namespace and namespace.strip() else "default"
-    path = f"{root.rstrip('/')}/{ns}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    published = df.sparkSession.read.parquet(path)
+    store = TableStore(df.sparkSession, f"{root.rstrip('/')}/{ns}")
+    version = store.stage(name, {"data": df})
+    store.commit(name, version, None, None, 0)
+    published = df.sparkSession.read.parquet(f"{version}/data")
     published.createOrReplaceTempView(f"{ns}_{name}")
     published.createOrReplaceTempView(name)
     return published

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType
 
 from shoplake import schemas
 from shoplake.functions.columns import drop_date_of
@@ -57,7 +57,10 @@ def latest_orders(spark: SparkSession, sink: str) -> tuple[DataFrame, DataFrame]
     combined; if they hold more than one distinct record the key is tied.
     """
     key = ORDERS.key
-    cand_schema = StructType([StructField(key, LongType()), schemas.LOADED_AT])
+    record = ORDERS.record_schema
+    cand_schema = StructType(
+        [StructField(key, LongType()), schemas.LOADED_AT, StructField("lo", record), StructField("hi", record)]
+    )
     cands = read_epochs(spark, f"{sink}/keyed", cand_schema)
     top = cands.groupBy(key).agg(F.max("loaded_at").alias("loaded_at"))
     at_top = cands.join(top, [key, "loaded_at"]).groupBy(key, "loaded_at").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
@@ -83,6 +86,15 @@ def publish_latest_orders(spark: SparkSession, sink: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- daily revenue
 
+COUNTED = StructType(
+    [
+        StructField("order_id", LongType()),
+        StructField("order_date", DateType()),
+        StructField("total_amount", schemas.MONEY),
+        schemas.LOADED_AT,
+    ]
+)
+
 
 def daily_revenue_stream(
     spark: SparkSession, source: str, sink: str, glob: str | None = None, files_per_trigger=None, late_days: int = 7
@@ -95,7 +107,6 @@ def daily_revenue_stream(
     """
     stream = landing_stream(spark, source, ORDERS.feed_schema, glob, files_per_trigger)
     drop_schema = StructType([StructField("drop_date", DateType())])
-    counted_schema = StructType([StructField("order_id", LongType())])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.withColumn("drop_date", drop_date_of("loaded_at"))
@@ -116,7 +127,7 @@ def daily_revenue_stream(
         # semi join (the batch side is small, so it is broadcast at run time and the
         # history is scanned without a shuffle), then drop those already counted.
         batch_keys = first.select("order_id")
-        seen = read_epochs(spark, f"{sink}/counted", counted_schema, before=epoch).select("order_id")
+        seen = read_epochs(spark, f"{sink}/counted", COUNTED, before=epoch).select("order_id")
         seen = seen.join(batch_keys, "order_id", "left_semi")
         fresh = first.join(seen, "order_id", "left_anti")
         write_epoch(fresh.select("order_id", "order_date", "total_amount", "loaded_at"), f"{sink}/counted", epoch)
@@ -126,7 +137,7 @@ def daily_revenue_stream(
 
 def daily_revenue(spark: SparkSession, sink: str) -> DataFrame:
     """order_date, orders, revenue over the counted rows of a daily-revenue sink."""
-    counted = read_epochs(spark, f"{sink}/counted", StructType([StructField("order_id", LongType())]))
+    counted = read_epochs(spark, f"{sink}/counted", COUNTED)
     return counted.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("revenue")
     )
@@ -134,6 +145,15 @@ def daily_revenue(spark: SparkSession, sink: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- hourly landing volume
 
+HOURLY = StructType(
+    [
+        StructField("window_start", schemas.LOADED_AT.dataType),
+        StructField("rows", LongType()),
+        StructField("units", LongType()),
+        StructField("gross_value", DecimalType(38, 2)),
+    ]
+)
+
 
 def hourly_volume_stream(spark: SparkSession, source: str, sink: str, glob: str | None = None, files_per_trigger=None) -> None:
     """Running per-hour totals of landed order lines (a stateful streaming aggregation).
@@ -164,7 +184,7 @@ def hourly_volume_stream(spark: SparkSession, source: str, sink: str, glob: str
 
 def hourly_volume(spark: SparkSession, sink: str) -> DataFrame:
     """Latest totals per hour window from the update log."""
-    ups = read_epochs(spark, f"{sink}/updates", StructType([StructField("window_start", schemas.LOADED_AT.dataType)]))
+    ups = read_epochs(spark, f"{sink}/updates", HOURLY)
     latest = ups.groupBy("window_start").agg(F.max(F.struct("epoch", "rows", "units", "gross_value")).alias("v"))
     return latest.select(
         "window_start",

@@ -14,7 +14,7 @@ def test_daily_run_builds_every_mart_and_resumes(spark, small):
     assert {r.model_name for r in log.collect()} >= set(sum(MART_LEVELS, []))
     expected = Models.from_feeds(spark, small)
     for name in sum(MART_LEVELS, []):
-        ok, why = same_frames(spark.read.parquet(f"{root}/marts/{name}"), getattr(expected, name))
+        ok, why = same_frames(TableStore(spark, f"{root}/marts").read(name), getattr(expected, name))
         assert ok, f"{name}: {why}"
     stored = Models.from_store(spark, root)
     ok, why = same_frames(stored.customer_metrics, expected.customer_metrics)

@@ -3,7 +3,7 @@
 import json
 
 from shoplake.plans.runlog import flatten_run_results
-from shoplake.plans.store import publish_table
+from shoplake.plans.store import TableStore, publish_table
 from shoplake.session import new_run_dir
 from shoplake.sources import landing_csv as lc
 from shoplake.sources.run_results_json import read_run_results_json
@@ -48,4 +48,6 @@ def test_publish_table_trims_the_namespace(spark):
     out = publish_table(df, "numbers", root, namespace="  analytics ")
     assert out.count() == 3
     assert spark.table("analytics_numbers").count() == 3
-    assert spark.read.parquet(f"{root}/analytics/numbers").count() == 3
+    assert TableStore(spark, f"{root}/analytics").read("numbers").count() == 3
+    publish_table(spark.range(5), "numbers", root, namespace="analytics")
+    assert TableStore(spark, f"{root}/analytics").read("numbers").count() == 5

@@ -10,7 +10,8 @@ from shoplake import schemas
 from shoplake.schemas import ORDER_ITEMS, ORDERS
 from shoplake.session import checkpoint_root
 from shoplake.streaming import jobs
-from shoplake.streaming.sinks import write_epoch
+from shoplake.streaming.sinks import read_epochs, write_epoch
+from pyspark.sql.types import LongType, StructField, StructType
 
 UTC = dt.timezone.utc
 
@@ -78,7 +79,7 @@ def test_daily_revenue_counts_first_sighting_and_sets_late_rows_aside(spark):
         dt.date(2024, 1, 3): (1, Decimal("10.00")),
         dt.date(2024, 1, 20): (1, Decimal("3.00")),
     }
-    late = spark.read.parquet(f"{sink}/late").collect()
+    late = read_epochs(spark, f"{sink}/late", ORDERS.feed_schema).collect()
     assert [r.order_id for r in late] == [4]
 
 
@@ -106,12 +107,17 @@ def test_run_log_stream_logs_each_run_once(spark):
     )
     log = jobs.streamed_run_log(spark, sink).collect()
     assert sorted((r.run_id, r.entry_no) for r in log) == [(i, e) for i in range(1, 7) for e in (1, 2)]
-    assert [r.run_id for r in spark.read.parquet(f"{sink}/errors").collect()] == [7]
+    errors = read_epochs(spark, f"{sink}/errors", schemas.RUN_RESULTS).collect()
+    assert [r.run_id for r in errors] == [7]
 
 
-def test_replayed_epoch_replaces_its_output(spark):
+def test_a_replayed_epoch_is_written_once(spark):
     path = folder(spark, "epochs")
     df = spark.createDataFrame([(1,), (2,)], "x long")
     write_epoch(df, path, 0)
     write_epoch(df, path, 0)
-    assert spark.read.parquet(path).count() == 2
+    write_epoch(df, path, 1)
+    schema = StructType([StructField("x", LongType())])
+    assert read_epochs(spark, path, schema).count() == 4
+    assert read_epochs(spark, path, schema, before=1).count() == 2
+    assert read_epochs(spark, folder(spark, "empty"), schema).count() == 0
