@@ -1,3 +1,5 @@
+"""The command line writes a report."""
+
 from shoplake.__main__ import main
 from shoplake.session import new_run_dir
 

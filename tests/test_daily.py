@@ -1,3 +1,5 @@
+"""The daily run end to end, and resuming the incremental mart."""
+
 from pyspark.sql import functions as F
 
 from shoplake.plans.daily import MART_LEVELS, run_daily

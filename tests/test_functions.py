@@ -1,3 +1,5 @@
+"""Column helpers on small made-up values."""
+
 import datetime as dt
 
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""Flattening run results into run-log rows (run ids and statuses made up for the test)."""
+
 import datetime as dt
 
 from shoplake import schemas
