@@ -152,3 +152,11 @@ def test_monthly_sales_put_null_month_last(spark):
     orders = [order(10, 1, None), order(11, 1, D(2025, 7, 1)), order(12, 2, D(2025, 6, 1))]
     rows = models(spark, [], orders).monthly_sales_summary.collect()
     assert [r.month for r in rows] == [D(2025, 6, 1), D(2025, 7, 1), None]
+
+
+def test_two_lifetimes(spark):
+    registered = AS_OF - dt.timedelta(days=100)
+    orders = [order(10, 1, D(2025, 7, 1)), order(11, 1, D(2025, 7, 11))]
+    mm = models(spark, [customer(1, reg=registered)], orders)
+    assert mm.customers_summary.first().customer_lifetime_days == 100
+    assert mm.customer_metrics.first().customer_lifetime_days == 10
