@@ -27,10 +27,16 @@ def read_customer_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_rejects(lines: DataFrame) -> DataFrame:
-    """Malformed records of both order and customer files, with the reason."""
-    orders = csv.rejected(csv.parse_files(lines, csv.ORDER_FILES, csv.ORDER_SCHEMA))
-    customers = csv.rejected(csv.parse_files(lines, csv.CUSTOMER_FILES, csv.CUSTOMER_SCHEMA))
-    return orders.unionByName(customers)
+    """Malformed records of both order and customer files, with the reason.
+
+    Records are rebuilt from the lines once for all files; only the field
+    conversion depends on the kind of file.
+    """
+    recs = csv.records(lines).filter(~F.col("is_header"))
+    parts = []
+    for prefix, schema in ((csv.ORDER_FILES, csv.ORDER_SCHEMA), (csv.CUSTOMER_FILES, csv.CUSTOMER_SCHEMA)):
+        parts.append(csv.rejected(csv.parse(recs.filter(F.col("file_name").startswith(prefix)), schema)))
+    return parts[0].unionByName(parts[1])
 
 
 def landing_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
