@@ -420,6 +420,7 @@ def customer_retention_churn(orders: DataFrame, metrics: DataFrame) -> DataFrame
         F.count_if(~F.col("is_new")).alias("retained_customers"),
     )
     total = F.col("new_customers") + F.col("retained_customers")
+    # A window over the whole result is fine here: it holds one row per month.
     w = Window.orderBy(F.asc_nulls_last("activity_month"))
     return (
         per_month.withColumn("total_active_customers_this_month", total.cast("long"))

@@ -114,6 +114,7 @@ def daily_revenue_stream(
         write_epoch(drops, f"{sink}/drops", epoch)
         earlier = read_epochs(spark, f"{sink}/drops", drop_schema, before=epoch).select("drop_date")
         known = drops.unionByName(earlier).distinct()
+        # One row per calendar day seen so far, so an unpartitioned window stays small.
         prev = known.withColumn("prev_drop", F.lag("drop_date").over(Window.orderBy("drop_date")))
         rows = batch.filter(
             (F.col("order_status") == "completed") & F.col("order_id").isNotNull() & F.col("order_date").isNotNull()
