@@ -18,30 +18,25 @@ def star_edges(members: DataFrame, node: str, key: str) -> DataFrame:
     return m.join(hubs, key).filter(F.col(node) != F.col("hub")).select(F.col(node).alias("src"), F.col("hub").alias("dst"))
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
-    """Label each node with the smallest node of its component (min-label propagation).
-
-    ``edges`` has src and dst. Each round gives every node the smallest label
-    among itself and its neighbours. It is one join and one partially
-    aggregated group-by, and the rounds run until no label changes.
-    Lineage is cut with ``checkpoint()`` into the session's checkpoint folder,
-    so a lost executor never replays earlier rounds.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each node with the smallest node of its component.
+
+    ``edges`` has src and dst. In each round a node takes the smallest label
+    among its neighbours, hands it on to the node that its old label names, and
+    then takes that label's own label. Distances to the smallest node shrink by
+    a factor each round, so long chains take few rounds. Each round is cut with
+    ``checkpoint()`` into the session's checkpoint folder, so a lost executor
+    never replays earlier rounds.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
-    nearest = both.groupBy("src").agg(F.min("dst").alias("m"))
-    labels = nearest.select(F.col("src").alias("node"), F.least(F.col("m"), F.col("src")).alias("label")).checkpoint()
-    rounds = 0
+    labels = both.groupBy("src").agg(F.min("dst").alias("m")).select(F.col("src").alias("node"), F.least("m", "src").alias("label")).checkpoint()
     while True:
-        rounds += 1
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.min("label").alias("offer"))
-        nxt = (
-            labels.join(offers.withColumnRenamed("dst", "node"), "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-        )
-        if rounds % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).count()
-        labels = nxt
-        if changed == 0:
+        offers = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
+        moved = labels.join(offers, "node").filter(F.col("offer") < F.col("label")).select("node", "label", "offer").checkpoint()
+        if moved.isEmpty():
             return labels
+        handed = moved.select("node", "offer").unionByName(moved.select(F.col("label").alias("node"), "offer"))
+        nearer = labels.join(handed.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left").select("node", F.least("label", F.coalesce("offer", "label")).alias("label")).checkpoint()
+        named = nearer.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = nearer.join(named, "label").select("node", F.col("next").alias("label")).checkpoint()

@@ -37,6 +37,18 @@ def test_components_of_a_random_graph(spark):
     assert got == union_find(edges)
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    rnd = random.Random(5)
+    ids = list(range(1000))
+    rnd.shuffle(ids)
+    df = spark.createDataFrame(list(zip(ids, ids[1:], strict=False)), "src long, dst long")
+    checks = []
+    plain = type(df).isEmpty
+    monkeypatch.setattr(type(df), "isEmpty", lambda self: checks.append(1) or plain(self))
+    assert {r.label for r in connected_components(df).collect()} == {0}
+    assert len(checks) <= 15
+
+
 def test_identity_groups_match_union_find(spark, data_root):
     customers = base_table(spark, f"{data_root}/odd", CUSTOMERS)
     rows = customers.filter("customer_id IS NOT NULL").collect()
