@@ -7,11 +7,11 @@ text ``\\N`` are NULL; a quoted empty field is ''. Nothing is trimmed.
 
 Everything runs as DataFrame operations:
 
-1. A record continues onto the next line while its quotes are unbalanced. A
-   line starts a record when the quotes before it in the file are balanced.
-   That is a running parity computed as a two-level prefix sum: per block of
-   lines, then across the blocks of a file. A very large file is therefore
-   never sorted in one task.
+1. A record continues onto the next line while a quoted field is open. A quote
+   opens a field only as its first character; anywhere else in unquoted text it
+   is plain. Whether a line ends inside quotes is worked out for both ways it
+   can begin; these small tables combine within blocks of lines and then across
+   the blocks of a file, so a very large file is never sorted in one task.
 2. The lines of each record (one or two) are grouped and joined.
 3. Each record is split into fields with one regular expression, unquoted,
    and converted to the fixed schema. Records with the wrong field count or a
@@ -28,11 +28,16 @@ from shoplake.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
 
 LINES_PER_BLOCK = 65536
 
-# One field after its leading comma: a quoted field (closed before a comma or the
-# end) or unquoted text. Records are matched with a comma prepended, so every
+# Text inside quotes, where a doubled quote is one quote. Possessive, so fields of any length match without a stack.
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+# One field after its leading comma: a quoted field, with any text up to the next
+# comma, or unquoted text. Records are matched with a comma prepended, so every
 # match consumes at least that comma and an empty first field is never skipped.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"\z'
+FIELD_PATTERN = rf',("{_QUOTED}(?:"[^,]*+)?+|[^,]*+)'
+# A line's last field is quoted and stays open, if the line begins outside quotes or inside them.
+_WHOLE_FIELDS = rf'(?:(?:"{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+'
+OPEN_FROM_OUTSIDE = rf'^{_WHOLE_FIELDS}"{_QUOTED}\z'
+OPEN_FROM_INSIDE = rf'^{_QUOTED}(?:\z|"[^,]*+,{_WHOLE_FIELDS}"{_QUOTED}\z)'
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -42,8 +47,22 @@ ORDER_FILES = "landing/orders/"
 CUSTOMER_FILES = "landing/customers/"
 
 
-def _quote_parity(line: Column) -> Column:
-    return (F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2
+def _running_state(steps: Window, at: str) -> Column:
+    """Whether the lines or blocks before this one leave a quoted field open.
+
+    ``fixed`` is the state a step ends in whatever went before, if it has one;
+    ``flips`` counts steps that turn the state around. What counts is the last
+    fixed state and the flips since.
+    """
+    before = steps.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.coalesce(F.sum("flips").over(before), F.lit(0))
+    last = F.max(F.when(F.col("fixed").isNotNull(), F.struct(at, "fixed", "flips_so_far"))).over(before)
+    return F.struct(last["fixed"].alias("fixed"), (flips - F.coalesce(last["flips_so_far"], F.lit(0))).alias("flips"))
+
+
+def _ends_open(begins_open: Column, state: Column) -> Column:
+    """The state after steps summed up as ``state``, given the one before them."""
+    return (F.coalesce(state["fixed"], begins_open.cast("int")) + state["flips"]) % 2 == 1
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -56,16 +75,23 @@ def records(lines: DataFrame) -> DataFrame:
     lines = lines.dropDuplicates(["file_name", "line_no"]).withColumn(
         "block", F.floor(F.col("line_no") / LINES_PER_BLOCK)
     )
-    lines = lines.withColumn("q", _quote_parity(F.col("line")))
-    # Parity and last record start of each block, then carried across blocks.
+    outside, inside = F.col("line").rlike(OPEN_FROM_OUTSIDE).cast("int"), F.col("line").rlike(OPEN_FROM_INSIDE).cast("int")
+    lines = lines.withColumn("outside", outside).withColumn("inside", inside)
+    lines = lines.withColumn("fixed", F.when(F.col("outside") == F.col("inside"), F.col("outside"))).withColumn("flips", (F.col("outside") > F.col("inside")).cast("int"))
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.withColumn("q_before_in_block", F.coalesce(F.sum("q").over(before), F.lit(0)))
-    blocks = lines.groupBy("file_name", "block").agg(F.sum("q").alias("block_q"))
     across = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("q_carry", F.coalesce(F.sum("block_q").over(across), F.lit(0)))
-    lines = lines.join(blocks.select("file_name", "block", "q_carry"), ["file_name", "block"])
-    lines = lines.withColumn("starts", ((F.col("q_carry") + F.col("q_before_in_block")) % 2) == 0)
+    so_far = F.sum("flips").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    lines = lines.withColumn("flips_so_far", so_far).withColumn("state", _running_state(in_block, "line_no"))
+    last_fixed = F.max(F.when(F.col("fixed").isNotNull(), F.struct("line_no", "fixed", "flips_so_far")))
+    blocks = lines.groupBy("file_name", "block").agg(last_fixed.alias("last"), F.sum("flips").alias("all"))
+    blocks = blocks.select("file_name", "block", F.col("last.fixed").alias("fixed"), (F.col("all") - F.coalesce("last.flips_so_far", F.lit(0))).alias("flips"))
+    # A block with a fixed state and flips after it ends in the state these give.
+    blocks = blocks.withColumn("fixed", (F.col("fixed") + F.col("flips")) % 2).withColumn("flips", F.when(F.col("fixed").isNull(), F.col("flips")).otherwise(0))
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    blocks = blocks.withColumn("flips_so_far", F.sum("flips").over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
+    blocks = blocks.select("file_name", "block", _ends_open(F.lit(False), _running_state(in_file, "block")).alias("begins_open"))
+    lines = lines.join(blocks, ["file_name", "block"])
+    lines = lines.withColumn("starts", ~_ends_open(F.col("begins_open"), F.col("state")))
     start_no = F.when(F.col("starts"), F.col("line_no"))
     lines = lines.withColumn("start_in_block", F.max(start_no).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
     last_starts = lines.groupBy("file_name", "block").agg(F.max(start_no).alias("last_start"))
@@ -88,9 +114,9 @@ def split_fields(raw: Column) -> Column:
     tokens = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(FIELD_PATTERN), 1)
 
     def decode(t: Column) -> Column:
-        quoted = t.rlike(QUOTED_PATTERN)
-        inner = F.regexp_replace(F.substring(t, 2, F.length(t) - 2), '""', '"')
-        return F.when(quoted, inner).when((t == "") | (t == "\\N"), F.lit(None).cast("string")).otherwise(t)
+        inner = F.replace(F.regexp_extract(t, rf'^"({_QUOTED})', 1), F.lit('""'), F.lit('"'))
+        after = F.regexp_extract(t, rf'^"{_QUOTED}"([^,]*+)\z', 1)
+        return F.when(t.startswith('"'), F.concat(inner, after)).when((t == "") | (t == "\\N"), F.lit(None).cast("string")).otherwise(t)
 
     return F.transform(tokens, decode)
 

@@ -208,3 +208,24 @@ def test_csv_order_load_matches_python_parse_and_replay(spark, data_root):
             )
     got = Counter(tuple(r) for r in load_orders_from_csv(spark, odd).collect())
     assert got == brute_force(records)
+
+
+def test_odd_quotes_read_as_the_csv_module_reads_them(spark, monkeypatch):
+    rows = [
+        HEADER,
+        '1,7,2024-01-01,12" pipe lane,completed,paypal,1.00',
+        "2,7,2024-01-01,plain,completed,paypal,1.00",
+        '3,7,2024-01-01,"' + "long " * 20_000 + '",completed,paypal,1.00',
+        '4,7,2024-01-01,"open, and',
+        'a "" quote, then " closed",completed,paypal,1.00',
+        '5,7,2024-01-01,"a"b" c,completed,paypal,1.00',
+        '6,7,2024-01-01,"",completed,paypal,1.00',
+        '7,7,2024-01-01,"never closed,completed,paypal,1.00',
+        "8,7,2024-01-01,swallowed,completed,paypal,1.00",
+    ]
+    expected = [r for r in csv.reader(io.StringIO("\n".join(rows)))][1:]
+    for block in (65536, 2):
+        monkeypatch.setattr(lc, "LINES_PER_BLOCK", block)
+        recs = lc.records(lines_df(spark, {FILE: rows})).filter("not is_header").orderBy("line_no")
+        got = [[v or "" for v in r.fields] for r in recs.select(lc.split_fields(recs.raw_record).alias("fields")).collect()]
+        assert got == expected
