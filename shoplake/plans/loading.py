@@ -1,8 +1,9 @@
 """Load jobs: upsert daily feed drops into the base tables with batch lineage.
 
 ``load_entity`` is the job a scheduler runs every day. It applies every drop
-after the last committed one (one drop in steady state, all of them in a
-backfill) as one set-based Spark job. Then it writes the new base table and
+after the last complete one (one drop in steady state, all of them in a
+backfill) as one set-based Spark job. A drop whose files were still landing
+when it was committed is applied again, from the version before it. Then it writes the new base table and
 the quarantine of conflicting keys as a new version and commits it.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import upsert
 from shoplake.operators.upsert import DROP
-from shoplake.plans.store import TableStore
+from shoplake.plans.store import Commit, TableStore
 from shoplake.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
 from shoplake.session import new_run_dir
 from shoplake.sources.tables import read_feed
@@ -59,6 +60,21 @@ def base_table(spark: SparkSession, tables_dir: str, entity: Entity, through: st
     return upsert.replay(records, entity)
 
 
+def last_complete(store: TableStore, table: str, records: DataFrame) -> Commit | None:
+    """The last commit before any drop that has grown since it was loaded."""
+    history = store.history(table)
+    if not history:
+        return None
+    landed = {r[DROP]: r["count"] for r in drops_between(records, through=history[-1].last_drop).groupBy(DROP).count().collect()}
+    good = None
+    for commit in history:
+        rows = sum(n for day, n in landed.items() if (good is None or day > good.last_drop) and day <= commit.last_drop)
+        if rows > commit.rows:
+            break
+        good = commit
+    return good
+
+
 def load_entity(
     store: TableStore,
     records: DataFrame,
@@ -67,7 +83,7 @@ def load_entity(
     changed_only: bool = False,
     commit: bool = True,
 ) -> DataFrame:
-    """Apply the drops after the last committed one and commit the result.
+    """Apply the drops after the last complete one and commit the result.
 
     ``records`` holds the entity columns and ``drop_date``. ``through`` stops
     at a drop date (inclusive). ``changed_only`` keeps the batch id of rows
@@ -76,17 +92,14 @@ def load_entity(
     Returns the base table as it stands after the call.
     """
     table = entity.name
-    last = store.last_commit(table)
+    last = last_complete(store, table, records)
     after = last.last_drop if last is not None else None
     until = dt.date.fromisoformat(str(through)) if through is not None else None
     pending = drops_between(records, after, until)
     stats = pending.agg(F.min(DROP).alias("lo"), F.max(DROP).alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
+    base = records.sparkSession.read.parquet(f"{last.version}/data") if last is not None else None
     if stats["n"] == 0:
-        base = store.read(table)
-        if base is not None:
-            return base
-        return records.sparkSession.createDataFrame([], entity.base_schema)
-    base = store.read(table)
+        return base if base is not None else records.sparkSession.createDataFrame([], entity.base_schema)
     # The per-(drop, key) outcomes feed both the new base table and the
     # quarantine; keep them (spilling to disk if needed) for the two writes.
     outcomes = upsert.drop_outcomes(pending, entity).persist(StorageLevel.MEMORY_AND_DISK)

@@ -15,7 +15,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -37,6 +37,16 @@ class Commit:
     version: str
     first_drop: dt.date | None
     last_drop: dt.date | None
+    rows: int = 0
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its path isn't there, rather than for damage."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def _commit(row: Row) -> Commit:
+    return Commit(row["seq"], row["version"], row["first_drop"], row["last_drop"], row["pending_rows"])
 
 
 class TableStore:
@@ -53,18 +63,27 @@ class TableStore:
         """The commit log of a table, or None before its first commit."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self._table_dir(table)}/_commits")
-        except AnalysisException:
-            return None
+        except AnalysisException as e:
+            if is_missing(e):
+                return None
+            raise
 
     def last_commit(self, table: str) -> Commit | None:
         log = self.commit_log(table)
         if log is None:
             return None
         rows = log.orderBy(F.desc("seq")).limit(1).collect()
-        if not rows:
-            return None
-        r = rows[0]
-        return Commit(r["seq"], r["version"], r["first_drop"], r["last_drop"])
+        return _commit(rows[0]) if rows else None
+
+    def history(self, table: str) -> list[Commit]:
+        """The commits that the current version builds on, oldest first, itself last."""
+        log = self.commit_log(table)
+        newest_first = [_commit(r) for r in log.orderBy(F.desc("seq")).collect()] if log is not None else []
+        chain: list[Commit] = []
+        for c in newest_first:
+            if not chain or c.last_drop < chain[-1].first_drop:
+                chain.append(c)
+        return chain[::-1]
 
     def version_through(self, table: str, last_drop) -> str | None:
         """Folder of the committed version whose drops end at ``last_drop``."""
@@ -95,7 +114,7 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc)
         row = self.spark.createDataFrame([(seq, version, first_drop, last_drop, pending_rows, now)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self._table_dir(table)}/_commits")
-        return Commit(seq, version, first_drop, last_drop)
+        return Commit(seq, version, first_drop, last_drop, pending_rows)
 
 
 def publish_table(df: DataFrame, name: str, root: str, namespace: str | None = None) -> DataFrame:
