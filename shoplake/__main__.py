@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     daily = sub.add_parser("daily", help="load the feeds, rebuild marts, check them and log the run")
     daily.add_argument("--tables", required=True, help="folder of the landing tables")
     daily.add_argument("--root", required=True, help="folder of the base tables, marts and logs")
-    daily.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="reporting date (yyyy-mm-dd)")
+    daily.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="reporting date (yyyy-mm-dd), today in UTC by default")
     report = sub.add_parser("report", help="compute one report and write it as Parquet to a new folder")
     report.add_argument("name")
     report.add_argument("--tables", required=True)
@@ -42,8 +42,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"shoplake-{args.command}").getOrCreate()
     if args.command == "daily":
-        kwargs = {"as_of": args.as_of} if args.as_of else {}
-        log = run_daily(spark, args.tables, args.root, **kwargs)
+        now = dt.datetime.now(dt.timezone.utc)
+        log = run_daily(spark, args.tables, args.root, as_of=args.as_of or now.date(), now=now)
         log.select("unique_id", "status", "execution_time").show(100, truncate=False)
     else:
         _report(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)

@@ -14,7 +14,7 @@ from shoplake import schemas
 from shoplake.plans.loading import feed_records, load_entity
 from shoplake.plans.models import DEFAULT_AS_OF, DEFAULT_NOW, Models
 from shoplake.plans.quality_suite import default_rules, run_rules
-from shoplake.plans.runlog import append_run_log, flatten_run_results, read_run_log
+from shoplake.plans.runlog import append_run_log, flatten_run_results, not_logged, read_run_log
 from shoplake.plans.store import TableStore
 from shoplake.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from shoplake.session import new_run_dir
@@ -55,6 +55,8 @@ def run_daily(
     a new version each run (read the current one with
     ``TableStore(spark, root + "/marts").read(name)``),
     quality results are written per run, and the run log is appended to.
+    A run that fails is logged as well, up to the step that failed, before its
+    error is raised. Runs of the transformation tool are logged once.
     The four loads, and the marts of each dependency level, run as
     concurrent Spark jobs (``parallelism`` at a time).
     """
@@ -81,49 +83,52 @@ def run_daily(
         if errors:
             raise errors[0]
 
-    base: dict[str, DataFrame] = {}
+    def write_log() -> None:
+        rows = [(0, i + 1, uid, uid.split(".")[2], status, float(secs), now, batch_id) for i, (uid, status, secs) in enumerate(entries)]
+        own = spark.createDataFrame(rows, schemas.RUN_LOG).withColumn("run_id", F.lit(None).cast("long"))
+        tool = not_logged(flatten_run_results(read_run_results(spark, tables_dir)), f"{root}/run_log")
+        append_run_log(tool.unionByName(own), f"{root}/run_log")
 
-    def loader(entity):
-        def load():
-            base[entity.name] = load_entity(store, feed_records(spark, tables_dir, entity), entity)
+    try:
+        base: dict[str, DataFrame] = {}
 
-        return load
+        def loader(entity):
+            def load():
+                base[entity.name] = load_entity(store, feed_records(spark, tables_dir, entity), entity)
 
-    run_level({f"load.{PROJECT}.{e.name}": loader(e) for e in (ORDERS, ORDER_ITEMS, CUSTOMERS, PRODUCTS)})
+            return load
 
-    models = Models(spark, base, as_of=as_of, now=now)
-    models.publish_views()
-    built: dict[str, DataFrame] = {}
+        run_level({f"load.{PROJECT}.{e.name}": loader(e) for e in (ORDERS, ORDER_ITEMS, CUSTOMERS, PRODUCTS)})
 
-    marts = TableStore(spark, f"{root}/marts")
+        models = Models(spark, base, as_of=as_of, now=now)
+        models.publish_views()
+        built: dict[str, DataFrame] = {}
 
-    def builder(name):
-        def build():
-            version = marts.stage(name, {"data": getattr(models, name)})
-            marts.commit(name, version, None, None, 0)
-            built[name] = spark.read.parquet(f"{version}/data")
-            # Downstream marts read the written table instead of recomputing it.
-            setattr(models, name, built[name])
+        marts = TableStore(spark, f"{root}/marts")
 
-        return build
+        def builder(name):
+            def build():
+                version = marts.stage(name, {"data": getattr(models, name)})
+                marts.commit(name, version, None, None, 0)
+                built[name] = spark.read.parquet(f"{version}/data")
+                # Downstream marts read the written table instead of recomputing it.
+                setattr(models, name, built[name])
 
-    for level in MART_LEVELS:
-        run_level({f"model.{PROJECT}.{name}": builder(name) for name in level})
+            return build
 
-    checked = {**{n: getattr(models, n) for n in Models.STAGING}, **built}
+        for level in MART_LEVELS:
+            run_level({f"model.{PROJECT}.{name}": builder(name) for name in level})
 
-    def check():
-        run_rules(checked, default_rules(as_of)).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-            f"{root}/quality_results"
-        )
+        checked = {**{n: getattr(models, n) for n in Models.STAGING}, **built}
 
-    step(f"test.{PROJECT}.quality_suite", check)
+        def check():
+            run_rules(checked, default_rules(as_of)).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
+                f"{root}/quality_results"
+            )
 
-    logged_at = now
-    rows = [(0, i + 1, uid, uid.split(".")[2], status, float(secs), logged_at, batch_id) for i, (uid, status, secs) in enumerate(entries)]
-    own = spark.createDataFrame(rows, schemas.RUN_LOG).withColumn("run_id", F.lit(None).cast("long"))
-    tool = flatten_run_results(read_run_results(spark, tables_dir))
-    append_run_log(tool.unionByName(own), f"{root}/run_log")
+        step(f"test.{PROJECT}.quality_suite", check)
+    finally:
+        write_log()
     return read_run_log(spark, f"{root}/run_log").filter(F.col("batch_id") == batch_id)
 
 

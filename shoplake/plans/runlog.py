@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.functions.columns import drop_date_of
+from shoplake.plans.store import is_missing
 from shoplake.session import new_run_dir
 from shoplake.sources.tables import read_run_results
 
@@ -59,13 +61,24 @@ def append_run_log(log_rows: DataFrame, path: str) -> None:
     month = F.date_format(F.trunc(drop_date_of("execution_date"), "month"), "yyyy-MM")
     (
         log_rows.withColumn("run_month", month)
-        .repartition("run_month")
+        .hint("rebalance", "run_month")
         .write.mode("append")
         .partitionBy("run_month")
         .parquet(path)
     )
 
 
+def not_logged(log_rows: DataFrame, path: str) -> DataFrame:
+    """Those of ``log_rows`` whose run isn't in the log at ``path`` yet."""
+    try:
+        logged = log_rows.sparkSession.read.parquet(path).select("run_id").distinct()
+    except AnalysisException as e:
+        if is_missing(e):
+            return log_rows
+        raise
+    return log_rows.join(logged, "run_id", "left_anti").select(log_rows.columns)
+
+
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     """The run log's rows in the run-log schema."""
     return spark.read.parquet(path).select(*[f.name for f in schemas.RUN_LOG.fields])

@@ -1,7 +1,9 @@
 """The daily run end to end, and resuming the incremental mart."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from shoplake.plans import daily
 from shoplake.plans.daily import MART_LEVELS, run_daily
 from shoplake.plans.models import Models
 from shoplake.plans.store import TableStore
@@ -26,10 +28,26 @@ def test_daily_run_builds_every_mart_and_resumes(spark, small):
     store = TableStore(spark, f"{root}/base")
     seq = store.last_commit("orders").seq
     run_daily(spark, small, root, batch_id="run-2")
+    whole = spark.read.parquet(f"{root}/run_log")
+    tool = whole.filter("run_id is not null")
+    assert tool.count() == tool.select("run_id", "entry_no").distinct().count()  # each run of the tool is logged once
     assert store.last_commit("orders").seq == seq  # no new drops: nothing committed
     assert spark.read.parquet(f"{root}/quality_results").count() == 200
 
 
+def test_a_failed_run_is_logged(spark, small, monkeypatch):
+    root = new_run_dir(spark, "test-failed")
+
+    def fail(*args):
+        raise RuntimeError("no disk")
+
+    monkeypatch.setattr(daily, "load_entity", fail)
+    with pytest.raises(RuntimeError, match="no disk"):
+        run_daily(spark, small, root, batch_id="run-1")
+    own = spark.read.parquet(f"{root}/run_log").filter("batch_id = 'run-1'").collect()
+    assert own and {r.status for r in own} == {"error"}
+
+
 def test_incremental_mart_resumes_after_a_stop(spark, small):
     from shoplake.plans.incremental import drop_steps, incremental_monthly_sales, refresh_mart
     from shoplake.plans.loading import feed_records, load_entity
