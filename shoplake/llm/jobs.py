@@ -26,8 +26,7 @@ def _fold(folds: int) -> Column:
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the mix takes each document, so that the sources weigh 1, 2, 3 in turn."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(mixing.WORD)), F.lit(0)).alias("size"))
-    mixed = mixing.mix_sources(sized)
+    mixed = mixing.mix_sources(docs.select("doc_id", "source", F.regexp_count("text", F.lit(mixing.WORD)).alias("words")), size="words")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
 

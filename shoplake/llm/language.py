@@ -64,6 +64,8 @@ class LanguageModel:
 def train(texts: list[str], langs: list[str]) -> LanguageModel:
     """Count n-grams and scripts of labelled texts."""
     names = sorted(set(langs))
+    if not names:
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros((len(SCRIPTS) + 1, 0), bool))
     of_text = np.array([names.index(x) for x in langs])
     counts = np.full((len(names), BUCKETS), 0.5)
     scripts = np.zeros((len(SCRIPTS) + 1, len(names)))
@@ -131,6 +133,8 @@ def best_path(scores: np.ndarray, path: np.ndarray, switch: float = SWITCH) -> n
 
 def identify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray, list[list[tuple[str, int]]]]:
     """Per text its language, the share of its letters in that language, and its spans as (language, words)."""
+    if not model.names:
+        return ["und"] * len(texts), np.zeros(len(texts)), [[] for _ in texts]
     inked = np.zeros((len(texts), len(model.names) + 1))
     spans: list[list[tuple[str, int]]] = [[] for _ in texts]
     for words in batches(texts):
@@ -154,11 +158,9 @@ def identify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str],
 
 
 def train_on(docs: DataFrame, per_language: int = 300) -> LanguageModel:
-    """Fit on a sample of about ``per_language`` rows with text and ``lang`` for each language."""
+    """Fit on a sample of about ``per_language`` rows with text and ``lang`` for each language; without any, the model knows none."""
     labelled = docs.filter("lang is not null and text is not null").select("doc_id", "text", "lang")
     sample = sample_of_each(labelled, "lang", per_language).toPandas().sort_values(["doc_id", "text"])
-    if sample.empty:
-        raise ValueError("no row has both a text and a language to learn from")
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 
@@ -166,7 +168,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row of ``docs`` with ``lang_pred``, ``score`` and ``lang_spans``, from its whole ``text`` alone.
 
     ``score`` is the share of letters in the predicted language. A text that is
-    null or has no letter gets ``und``, 0 and no spans. Repeated rows are
+    null or has no letter gets ``und``, 0 and no spans, and so does every text
+    if the model knows no language. Repeated rows are
     labelled alike; no rows in, no rows out.
     """
     kind = "lang_pred string, score double, lang_spans array<struct<lang: string, words: int>>"

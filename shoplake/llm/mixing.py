@@ -43,17 +43,17 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], most: int) -> D
     )
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, size: str | None = None, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, seed: int = 7) -> DataFrame:
     """Every row of ``docs`` with ``size`` (its words), its source's ``source_size`` and ``target``, and ``copies``.
 
-    ``docs`` needs ``doc_id`` and ``source``, and ``text`` or a ready ``size``.
+    ``docs`` needs ``doc_id`` and ``source``, and ``text`` or a column named by ``size``.
     ``copies`` runs from 0 to ``most``. A null text has size 0. Null sources
     form one source. Repeated rows and null ids count as rows of their own. The
     same rows and seed give the same copies. No rows in, no rows out.
     """
-    size = F.col("row.size") if "size" in docs.columns else F.coalesce(F.regexp_count(F.col("row.text"), F.lit(WORD)), F.lit(0))
+    words = F.col("row")[size] if size else F.regexp_count(F.col("row.text"), F.lit(WORD))
     sized = packed(docs).select(
-        "row", F.col("row.source").alias("source"), size.cast("long").alias("size"), F.xxhash64(F.lit(seed), F.col("row.doc_id")).alias("turn")
+        "row", F.col("row.source").alias("source"), F.coalesce(words, F.lit(0)).cast("long").alias("size"), F.xxhash64(F.lit(seed), F.col("row.doc_id")).alias("turn")
     )
     placed = numbered(sized, "source", ["size", "turn"], "mix")
     targets = source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)

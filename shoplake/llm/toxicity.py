@@ -101,23 +101,28 @@ def _fit(bucket: np.ndarray, window: np.ndarray, label: np.ndarray, state: dict,
 
 
 def train(texts: list[str], toxic: list[int], seed: int = 5) -> ToxicityModel:
-    """Fit on texts labelled 0 or 1. A fifth of them only scales the scores, if that holds ``HELD_BACK`` toxic ones."""
+    """Fit on texts labelled 0 or 1; unless both occur, every text is clean. A fifth of them only scales the scores, if that holds ``HELD_BACK`` toxic ones."""
     rng = np.random.default_rng(seed)
     label = np.array(toxic)
+    if len(set(toxic)) < 2:
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, 1.0, -20.0)
     fit = rng.random(len(label)) >= 0.2
     if label[~fit].sum() < HELD_BACK:
         fit[:] = True
     own_texts, own = [t for t, f in zip(texts, fit, strict=True) if f], label[fit]
-    parts, done = [], 0
+    parts, texts_of, done = [], [], 0
+    held = np.zeros((2, BUCKETS))
     for text, bucket, window in _windows(own_texts):
-        parts.append((text, bucket.astype(np.int32), (window + done).astype(np.int32)))
+        # An n-gram counts once for each text that holds it.
+        pairs = np.unique(text[window] * np.int64(BUCKETS) + bucket)
+        for k in (0, 1):
+            held[k] += np.bincount(pairs[own[pairs // BUCKETS] == k] % BUCKETS, minlength=BUCKETS)
+        parts.append((bucket.astype(np.int32), (window + done).astype(np.int32)))
+        texts_of.append(text)
         done += len(text)
-    text, bucket, window = (np.concatenate([p[i] for p in parts]) for i in range(3))
-    size = np.maximum(np.bincount(window, minlength=done), 1)
+    text = np.concatenate(texts_of)
 
     # To begin with, an n-gram weighs as much as it is commoner in toxic texts.
-    pairs = np.unique(text[window] * np.int64(BUCKETS) + bucket)
-    held = [np.bincount(pairs[own[pairs // BUCKETS] == k] % BUCKETS, minlength=BUCKETS) for k in (0, 1)]
     weights = np.log((held[1] + 1) / (own.sum() + 2)) - np.log((held[0] + 1) / ((1 - own).sum() + 2))
     weights = np.where(held[0] + held[1] >= 5, weights, 0)
     usual = held[0] + held[1] >= COMMON
@@ -128,15 +133,21 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> ToxicityModel:
     }
     bias = 0.0
     for _ in range(ROUNDS):
-        odds = np.bincount(window, weights[bucket], done) / size
+        odds = np.zeros(done)
+        for bucket, window in parts:
+            first, last = window.min(), window.max() + 1
+            sums = np.bincount(window - first, weights[bucket], last - first)
+            odds[first:last] = sums / np.maximum(np.bincount(window - first, minlength=last - first), 1)
         order = np.lexsort((-odds, text))
         rank = np.arange(done) - np.searchsorted(text[order], text[order])
         calm = own[text[order]] == 0
         chosen = order[np.where(calm, (rank < 6) | (rng.random(done) < 0.1), rank < 1)]
         slot = np.full(done, -1)
         slot[chosen] = np.arange(len(chosen))
-        inside = (slot[window] >= 0) & usual[bucket]
-        _fit(bucket[inside], slot[window[inside]], own[text[chosen]], state, rng)
+        inside = [(slot[window] >= 0) & usual[bucket] for bucket, window in parts]
+        bucket = np.concatenate([b[i] for (b, _), i in zip(parts, inside, strict=True)])
+        window = np.concatenate([slot[w[i]] for (_, w), i in zip(parts, inside, strict=True)])
+        _fit(bucket, window, own[text[chosen]], state, rng)
         weights = state["embedding"] @ (state["softmax"][:, 1] - state["softmax"][:, 0])
         bias = float(state["bias"][1] - state["bias"][0])
     rest = np.ones(len(fit), bool) if fit.all() else ~fit
@@ -164,8 +175,6 @@ def train_on(docs: DataFrame, labels: DataFrame, per_label: int = 700) -> Toxici
     chosen = sample_of_each(labels, "toxic", per_label).toPandas().drop_duplicates("doc_id")
     of_doc = dict(zip(chosen["doc_id"].tolist(), chosen["toxic"].astype(int).tolist(), strict=True))
     found = docs.filter(F.col("doc_id").isin(list(of_doc)) & F.col("text").isNotNull()).select("doc_id", "text").toPandas() if of_doc else chosen
-    if found.empty:
-        raise ValueError("no row has both a text and a toxicity label to learn from")
     found = found.sort_values("doc_id")
     return train(found["text"].tolist(), [of_doc[i] for i in found["doc_id"]])
 
