@@ -25,12 +25,16 @@ SHINGLE = 5
 #: Two sets link if ``PERCENT`` of their union is common to both.
 PERCENT = 75
 #: Shingles that this many texts of one batch hold are common; signatures of such shingles alone come last.
-COMMON_TEXTS = 8
+COMMON_TEXTS = 3
 #: Common shingles that are looked at, most frequent first. They only set the order of signatures, not what links.
 COMMON_SHINGLES = 1 << 20
+#: Parts of the domain for each signature that the largest sets of a band need.
+PARTS = 2.0
 #: Texts that one task compares with a text at most.
 FAN = 128
 _BITS = 1 << 23
+#: Places by which sets are counted to rule out pairs without their texts.
+_BINS = 64
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,6 +73,17 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * both >= PERCENT * (len(a) + len(b) - both)
 
 
+def tally(own: np.ndarray) -> bytes:
+    """Shingles by their first bits, 255 at most each. Two sets differ by at least what their tallies differ."""
+    return np.minimum(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=_BINS), 255).astype(np.uint8).tobytes()
+
+
+def may_link(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+    """Whether tallies of two sets, with ``sizes`` shingles in all, are near enough for a link."""
+    x, y = (np.frombuffer(b"".join(t), np.uint8).reshape(len(t), _BINS).astype(np.int16) for t in (a, b))
+    return pd.Series((100 + PERCENT) * np.abs(x - y).sum(axis=1) <= (100 - PERCENT) * sizes.to_numpy())
+
+
 def signatures(own: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The signatures of a set; sets that link share one.
 
@@ -86,7 +101,7 @@ def signatures(own: np.ndarray, common: np.ndarray) -> np.ndarray:
     band, last = size.bit_length(), (size * 100 // PERCENT).bit_length()
     out = []
     for b in range(band, last + 1):
-        parts = np.uint64(int(1.3 * (1 << b) / 3) + 2)
+        parts = np.uint64(int(PARTS * (1 << b) / 3) + 2)
         part = (own >> np.uint64(32)) * parts >> np.uint64(32)
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         found = _mix(np.add.reduceat(content, starts) + np.uint64(b)) >> np.uint64(8)
@@ -116,7 +131,7 @@ def _common(texts: DataFrame) -> np.ndarray:
 
 
 def _describe(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """(doc_id, n_shingles, set_id, signatures); of equal sets, a task gives the signatures once."""
+    """(doc_id, n_shingles, set_id, signatures, tally); of equal sets, a task gives the last two once."""
     bits = texts.sparkSession.sparkContext.broadcast(np.packbits(common))
 
     def describe(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,31 +142,31 @@ def _describe(texts: DataFrame, common: np.ndarray) -> DataFrame:
             for text in part["text"]:
                 own = shingles(text)
                 key = set_id(own)
-                rows.append((len(own), key, None if key is None or key in seen else signatures(own, known)))
+                new = key is not None and key not in seen
+                rows.append((len(own), key, signatures(own, known) if new else None, tally(own) if new else None))
                 if key is not None:
                     seen.add(key)
-            sizes, keys, found = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": sizes, "set_id": pd.array(keys, "Int64"), "signatures": found})
+            sizes, keys, found, tallies = zip(*rows, strict=True) if rows else ((), (), (), ())
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": sizes, "set_id": pd.array(keys, "Int64"), "signatures": found, "tally": tallies})
 
-    return texts.select("doc_id", "text").mapInPandas(describe, "doc_id long, n_shingles long, set_id long, signatures array<long>")
+    return texts.select("doc_id", "text").mapInPandas(describe, "doc_id long, n_shingles long, set_id long, signatures array<long>, tally binary")
 
 
-def _texts_of(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """(set_id, text) of the ``sets``, and of few others: a table of bits of fixed size rules most of these out."""
-    places = sets.select(F.pmod("set_id", F.lit(_BITS)).cast("int").alias("place")).distinct().toPandas()["place"].to_numpy(np.int64)
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, text) of the ``wanted`` documents, and of few others: a table of bits of fixed size rules most of these out before any text moves."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_BITS)).cast("int").alias("place")
+    places = wanted.select(place).distinct().toPandas()["place"].to_numpy(np.int64)
     bits = np.zeros(_BITS, bool)
     bits[places] = True
-    wanted = texts.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    sent = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
-    def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = np.unpackbits(wanted.value).astype(bool)
-        seen: set[int] = set()
-        for part in parts:
-            keys = [set_id(shingles(t)) for t in part["text"]]
-            new = [k is not None and bool(known[k % _BITS]) and k not in seen and not seen.add(k) for k in keys]
-            yield pd.DataFrame({"set_id": [k for k, n in zip(keys, new, strict=True) if n], "text": part["text"][new].tolist()}).astype({"set_id": "int64"})
+    @F.pandas_udf("boolean")
+    def known(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = np.unpackbits(sent.value).astype(bool)
+        for places_ in parts:
+            yield pd.Series(own[places_.to_numpy(np.int64)])
 
-    return texts.select("text").mapInPandas(find, "set_id long, text string").groupBy("set_id").agg(F.any_value("text").alias("text"))
+    return docs.filter("doc_id is not null").filter(known(place)).select("doc_id", "text")
 
 
 def _compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,22 +175,32 @@ def _compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
         found = []
         for a, b, text in zip(part["src"], part["dst"], part["text"], strict=True):
-            if a == b:
-                center, own = a, shingles(text)
-            elif a == center and linked(own, shingles(text)):
-                found.append((a, b))
+            if a == b or a == center:
+                other = shingles(text)
+                if set_id(other) != b:  # another text under the same id
+                    continue
+                if a == b:
+                    center, own = a, other
+                elif linked(own, other):
+                    found.append((a, b))
         yield pd.DataFrame(found, columns=["src", "dst"]).astype("int64")
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` (src, dst) of sets that link. A set with many pairs is compared in several tasks."""
-    sets = pairs.select(F.col("src").alias("set_id")).unionByName(pairs.select(F.col("dst").alias("set_id"))).distinct()
-    found = stored(_texts_of(texts, sets), "near-duplicate-texts")
-    fans = pairs.groupBy("src").agg(F.ceil(F.count("*") / FAN).alias("fans"))
-    dealt = pairs.join(fans, "src").withColumn("fan", F.pmod(F.xxhash64("dst"), "fans"))
-    members = dealt.join(found.withColumnRenamed("set_id", "dst"), "dst").select("src", "fan", "dst", "text")
-    centers = fans.withColumn("fan", F.explode(F.sequence(F.lit(0), F.col("fans") - 1))).join(found.withColumnRenamed("set_id", "src"), "src")
-    rows = centers.select("src", "fan", F.col("src").alias("dst"), "text").unionByName(members)
+def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` (src, dst) of sets that link. A set with many pairs is compared in several tasks.
+
+    ``sets`` has one document for each set. A text moves once to meet the list
+    of its comparisons, and then once for each center it is compared with.
+    """
+    src, dst = (sets.select(F.col("set_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("tally").alias(f"tally_{c}")) for c in ("src", "dst"))
+    near = (F.least("n_src", "n_dst") * 100 >= F.greatest("n_src", "n_dst") * PERCENT) & F.pandas_udf(may_link, "boolean")("tally_src", "tally_dst", F.col("n_src") + F.col("n_dst"))
+    pairs = stored(pairs.join(src, "src").join(dst, "dst").filter(near).select("src", "dst"), "near-duplicate-compared")
+    fans = pairs.groupBy("src").agg(F.ceil(F.count("*") / FAN).cast("int").alias("fans"))
+    members = pairs.join(fans, "src").select("src", F.pmod(F.xxhash64("dst"), "fans").cast("int").alias("fan"), "dst")
+    centers = fans.select("src", F.explode(F.sequence(F.lit(0), F.col("fans") - 1)).alias("fan"), F.col("src").alias("dst"))
+    places = members.unionByName(centers).join(sets.select(F.col("set_id").alias("dst"), F.col("first").alias("doc_id")), "dst")
+    places = stored(places.select("doc_id", "src", "fan", "dst"), "near-duplicate-places")
+    rows = _texts_of(docs, places).join(places, "doc_id").select("src", "fan", "dst", "text")
     rows = rows.repartition("src", "fan").sortWithinPartitions("src", "fan", F.col("src") != F.col("dst"))
     return rows.select("src", "dst", "text").mapInPandas(_compare, "src long, dst long")
 
@@ -184,38 +209,59 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links).select(F.col("node").alias("set_id"), F.col("label").alias("group"))
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` (src, dst) in different groups, with ``own``, the group of dst."""
+    pairs = pairs.join(groups.select(F.col("set_id").alias("src"), F.col("group").alias("center")), "src", "left")
+    pairs = pairs.join(groups.select(F.col("set_id").alias("dst"), F.col("group").alias("own")), "dst", "left")
+    return pairs.select("src", "dst", F.coalesce("own", "dst").alias("own"), F.coalesce("center", "src").alias("center")).filter("own != center").drop("center")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with ``n_shingles`` and ``component_id``, the smallest ``doc_id`` it can reach by links.
+    """(doc_id, n_shingles, component_id) for every row of ``docs``; the last is the smallest ``doc_id`` it can reach by links.
 
     Texts are compared whole. One without words links with nothing, and its
-    component is its own id. Equal sets link, so copies share a component. A
-    null id takes part like any other but is never a component's smallest.
+    component is its own id. Equal sets link, so copies share a component. A row
+    without ``doc_id`` can join the component of an equal text only.
     """
     texts = docs.select("doc_id", "text")
-    sets = stored(_describe(texts, _common(texts)), "near-duplicate-sets")
-    first = Window.partitionBy("signature").orderBy("set_id")
-    shared = sets.select(F.explode("signatures").alias("signature"), "set_id").withColumn("src", F.first("set_id").over(first))
-    shared = stored(shared.filter("src != set_id").select("signature", "src", F.col("set_id").alias("dst")), "near-duplicate-signatures")
-    pairs = stored(shared.select("src", "dst").distinct(), "near-duplicate-pairs")
-    links = stored(_links(pairs, texts), "near-duplicate-links")
-    groups = _components(links)
-
-    # Sets of one signature that the first of them doesn't link are compared with the rest, unless they are in one group already.
-    apart = pairs.join(groups.select(F.col("set_id").alias("src"), F.col("group").alias("g")), "src", "left").join(groups.select(F.col("set_id").alias("dst"), F.col("group").alias("h")), "dst", "left")
-    group_of = F.coalesce("h", "dst")
-    apart = apart.select("src", "dst", group_of.alias("group"), (F.coalesce("g", "src") != group_of).alias("apart"))
-    members = stored(shared.join(apart, ["src", "dst"]).select("signature", F.col("dst").alias("set_id"), "group", "apart"), "near-duplicate-members")
-    lone = members.filter("apart").select("signature", F.col("set_id").alias("one"), F.col("group").alias("own"))
-    rest = lone.join(members, "signature").filter("own != group").select(F.least("one", "set_id").alias("src"), F.greatest("one", "set_id").alias("dst")).distinct()
-    rest = stored(rest.join(pairs, ["src", "dst"], "left_anti"), "near-duplicate-rest")
-    if not rest.isEmpty():
-        more = stored(_links(rest, texts), "near-duplicate-more")
-        if not more.isEmpty():
-            groups = _components(links.unionByName(more))
-
-    of_set = sets.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles")).filter("set_id is not null").join(groups, "set_id", "left")
-    of_set = of_set.withColumn("group", F.coalesce("group", "set_id"))
+    described = stored(_describe(texts, _common(texts)), "near-duplicate-sets")
+    sets = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"), F.max("tally").alias("tally"))
+    sets = stored(sets, "near-duplicate-distinct")
+    in_order = Window.partitionBy("signature").orderBy("set_id")
+    shared = described.select(F.explode("signatures").alias("signature"), "set_id")
+    beside = (F.lag("set_id").over(in_order) != F.col("set_id")) | (F.lead("set_id").over(in_order) != F.col("set_id"))
+    shared = stored(shared.withColumn("shared", beside).filter("shared").select("signature", "set_id"), "near-duplicate-signatures")
+
+    # The set that shares most is the center of each signature: edited copies differ more from each other than from what they were made of.
+    sizes = shared.groupBy("signature").agg(F.count("*").alias("n"))
+    weights = shared.join(sizes, "signature").groupBy("set_id").agg(F.sum("n").alias("weight"))
+    weighed = stored(shared.join(weights, "set_id"), "near-duplicate-weights")
+    centers = weighed.groupBy("signature").agg(F.max(F.struct("weight", "set_id")).alias("center"))
+    stars = weighed.join(centers, "signature").filter("set_id != center.set_id").select("signature", F.col("set_id").alias("dst"), "center")
+    stars = stored(stars, "near-duplicate-stars")
+
+    # First each set is compared with one center, then with all others that are still in another group.
+    tried = stored(stars.groupBy("dst").agg(F.max("center").alias("center")).select(F.col("center.set_id").alias("src"), "dst"), "near-duplicate-pairs")
+    links = stored(_links(tried, sets, texts), "near-duplicate-links")
+    groups = stored(_components(links), "near-duplicate-groups")
+    stars = stars.select("signature", F.col("center.set_id").alias("src"), "dst")
+    apart = _apart(stars.select("src", "dst").distinct(), groups)
+    tried_next = stored(apart.select("src", "dst").join(tried, ["src", "dst"], "left_anti"), "near-duplicate-pairs")
+    links = stored(links.unionByName(_links(tried_next, sets, texts)), "near-duplicate-links")
+    groups = stored(_components(links), "near-duplicate-groups")
+
+    # What no center links is compared with all sets of its signatures that are in other groups.
+    lone = stars.join(stored(_apart(stars.select("src", "dst").distinct(), groups), "near-duplicate-apart"), ["src", "dst"]).select("signature", F.col("dst").alias("one"), "own").distinct()
+    others = shared.join(lone.select("signature").distinct(), "signature").join(groups.withColumnRenamed("group", "other"), "set_id", "left")
+    others = others.select("signature", "set_id", F.coalesce("other", "set_id").alias("other"))
+    rest = lone.join(others, "signature").filter("own != other").select(F.least("one", "set_id").alias("src"), F.greatest("one", "set_id").alias("dst")).distinct()
+    known = tried.unionByName(tried_next).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    more = stored(_links(rest.join(known, ["src", "dst"], "left_anti"), sets, texts), "near-duplicate-more")
+    if not more.isEmpty():
+        groups = stored(_components(links.unionByName(more)), "near-duplicate-groups")
+
+    of_set = sets.join(groups, "set_id", "left").select("set_id", "first", F.coalesce("group", "set_id").alias("group"))
     smallest = of_set.groupBy("group").agg(F.min("first").alias("component"))
     of_set = of_set.join(smallest, "group").select("set_id", "component")
-    found = sets.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left")
+    found = described.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
