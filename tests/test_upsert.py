@@ -108,16 +108,16 @@ def test_incremental_loads_and_an_unfinished_write_give_the_full_result(spark):
 def test_files_that_land_late_for_a_committed_drop_are_loaded(spark):
     records = random_records(4)
     late = [r for i, r in enumerate(records) if r[0] in (D(2024, 1, 3), D(2024, 1, 6)) and i % 2]
-    early = frame(spark, [r for r in records if r not in late])
+    early = to_df(spark, [r for r in records if r not in late])
     store = TableStore(spark, new_run_dir(spark, "test-late"))
     load_entity(store, early, ORDERS, through=D(2024, 1, 2))
     load_entity(store, early, ORDERS, through=D(2024, 1, 4))
     load_entity(store, early, ORDERS)
-    whole = frame(spark, records)
+    whole = to_df(spark, records)
     assert collect(load_entity(store, whole, ORDERS)) == brute_force(records)
-    seq = store.last_commit("orders").seq
+    seq = store.last_commit(ORDERS.name).seq
     assert collect(load_entity(store, whole, ORDERS)) == brute_force(records)
-    assert store.last_commit("orders").seq == seq
+    assert store.last_commit(ORDERS.name).seq == seq
 
 
 def test_incremental_changed_only_matches_the_loop(spark):
