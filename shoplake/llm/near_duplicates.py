@@ -3,13 +3,14 @@
 Signatures follow the PartEnum idea. The domain of all shingles is cut into as
 many parts as sets of one size band need; a set's signatures are the contents
 of its parts. Two sets that differ in few shingles must agree on some part that
-one of them counts among its first, in an order common to all sets. Sets that
+both count among their first, in an order common to all sets. Sets that
 share a signature are then compared in full, so the links are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -24,12 +25,15 @@ from shoplake.operators.graph import connected_components
 SHINGLE = 5
 #: Two sets link if ``PERCENT`` of their union is common to both.
 PERCENT = 75
-#: Shingles that this many texts of one batch hold are common; signatures of such shingles alone come last.
+#: Shingles that this many texts of one batch hold are common; signatures of such shingles come last.
 COMMON_TEXTS = 3
 #: Common shingles that are looked at, most frequent first. They only set the order of signatures, not what links.
 COMMON_SHINGLES = 1 << 20
-#: Parts of the domain for each signature that the largest sets of a band need.
-PARTS = 2.0
+#: Parts of the domain for each shingle in which linked sets of a band can differ.
+PARTS = 1.4
+#: Sizes of the smaller set of a pair at which bands begin, each about ``BAND`` times the one before.
+BAND = 1.6
+_BANDS = np.array(list(accumulate(range(64), lambda size, _: max(size + 1, int(size * BAND)), initial=1)))
 #: Texts that one task compares with a text at most.
 FAN = 128
 _BITS = 1 << 23
@@ -87,31 +91,36 @@ def may_link(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
 def signatures(own: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The signatures of a set; sets that link share one.
 
-    Linked sets of a and b shingles differ in (a + b) / 7 at most, which is at
-    most a third of either. Each difference spoils one part, so among the first
-    a third and one of a set's parts that hold anything, one is equal in both.
-    Bands double in size; a set near the end of its band is in the next, too.
-    Should a set fill too few parts, its single shingles serve as well: the
-    first quarter in order meets that of any set it links with.
+    Linked sets differ in a third of the smaller one's shingles at most, and
+    each difference spoils one part. So among a third and one of a set's parts,
+    taken in an order that depends on their contents only, one is equal in both.
+    Parts with many rare shingles come first: texts that have no more than a
+    passage in common hardly ever agree on one of these.
+
+    A pair meets in the band of its smaller set, so a set has signatures for its
+    own band and for those of all smaller sets it can link with. Should a set
+    fill too few parts, its single shingles serve as well: the first quarter in
+    order meets that of any set it links with.
     """
     size = len(own)
-    need = size // 3 + 1
-    rare = ~common[(own & np.uint64(_BITS - 1)).astype(np.int64)]
+    least = (PERCENT * size + 99) // 100
+    weight = np.where(common[(own & np.uint64(_BITS - 1)).astype(np.int64)], 1, 8)
     content = _mix(own + np.uint64(1))
-    band, last = size.bit_length(), (size * 100 // PERCENT).bit_length()
+    first, last = np.searchsorted(_BANDS, [least, size], "right") - 1
     out = []
-    for b in range(band, last + 1):
-        parts = np.uint64(int(PARTS * (1 << b) / 3) + 2)
-        part = (own >> np.uint64(32)) * parts >> np.uint64(32)
+    for band in range(first, last + 1):
+        most = (int(_BANDS[band + 1]) - 1) * (100 - PERCENT) // PERCENT
+        need = min(size * (100 - PERCENT) // PERCENT, most) + 1
+        part = (own >> np.uint64(32)) * np.uint64(int(PARTS * most) + 2) >> np.uint64(32)
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-        found = _mix(np.add.reduceat(content, starts) + np.uint64(b)) >> np.uint64(8)
-        found |= (~np.logical_or.reduceat(rare, starts)).astype(np.uint64) << np.uint64(56)
+        rank = np.uint64(255) - np.minimum(np.add.reduceat(weight, starts), 255).astype(np.uint64)
+        found = _mix(np.add.reduceat(content, starts) + np.uint64(band)) >> np.uint64(8) | rank << np.uint64(56)
         if len(found) > need:
             found = np.partition(found, need - 1)[:need]
         elif len(found) < need:
-            out.append(_mix(own[: size - (PERCENT * size + 99) // 100 + 1]) >> np.uint64(8) | np.uint64(1 << 57))
+            out.append(_mix(own[: size - least + 1]))
         out.append(found)
-    return np.unique(np.concatenate(out)).astype(np.int64)
+    return np.unique(np.concatenate(out)).view(np.int64)
 
 
 def _common(texts: DataFrame) -> np.ndarray:
