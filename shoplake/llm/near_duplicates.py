@@ -225,6 +225,13 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.select("src", "dst", F.coalesce("own", "dst").alias("own"), F.coalesce("center", "src").alias("center")).filter("own != center").drop("center")
 
 
+def _once(shared: DataFrame) -> DataFrame:
+    """The rows of one signature for each group of sets: signatures that the very same sets share pair up nothing new."""
+    members = [F.count("*"), F.bit_xor(F.xxhash64("set_id")), F.bit_xor(F.xxhash64("set_id", F.lit(1)))]
+    groups = shared.groupBy("signature").agg(F.struct(*[m.alias(f"m{i}") for i, m in enumerate(members)]).alias("members"))
+    return shared.join(groups.groupBy("members").agg(F.min("signature").alias("signature")).select("signature"), "signature", "left_semi")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``; the last is the smallest ``doc_id`` it can reach by links.
 
@@ -240,6 +247,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = described.select(F.explode("signatures").alias("signature"), "set_id")
     beside = (F.lag("set_id").over(in_order) != F.col("set_id")) | (F.lead("set_id").over(in_order) != F.col("set_id"))
     shared = stored(shared.withColumn("shared", beside).filter("shared").select("signature", "set_id"), "near-duplicate-signatures")
+    shared = stored(_once(shared.distinct()).join(sets.select("set_id", "n_shingles"), "set_id"), "near-duplicate-signatures")
 
     # The set that shares most is the center of each signature: edited copies differ more from each other than from what they were made of.
     sizes = shared.groupBy("signature").agg(F.count("*").alias("n"))
@@ -261,9 +269,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # What no center links is compared with all sets of its signatures that are in other groups.
     lone = stars.join(stored(_apart(stars.select("src", "dst").distinct(), groups), "near-duplicate-apart"), ["src", "dst"]).select("signature", F.col("dst").alias("one"), "own").distinct()
+    lone = lone.join(sets.select(F.col("set_id").alias("one"), F.col("n_shingles").alias("n_one")), "one")
     others = shared.join(lone.select("signature").distinct(), "signature").join(groups.withColumnRenamed("group", "other"), "set_id", "left")
-    others = others.select("signature", "set_id", F.coalesce("other", "set_id").alias("other"))
-    rest = lone.join(others, "signature").filter("own != other").select(F.least("one", "set_id").alias("src"), F.greatest("one", "set_id").alias("dst")).distinct()
+    others = others.select("signature", "set_id", "n_shingles", F.coalesce("other", "set_id").alias("other"))
+    near = F.least("n_one", "n_shingles") * 100 >= F.greatest("n_one", "n_shingles") * PERCENT
+    rest = lone.join(others, "signature").filter((F.col("own") != F.col("other")) & near).select(F.least("one", "set_id").alias("src"), F.greatest("one", "set_id").alias("dst")).distinct()
     known = tried.unionByName(tried_next).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     more = stored(_links(rest.join(known, ["src", "dst"], "left_anti"), sets, texts), "near-duplicate-more")
     if not more.isEmpty():
