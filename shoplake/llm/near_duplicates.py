@@ -10,12 +10,13 @@ share a signature are then compared in full, so the links are exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.common import stored
@@ -37,8 +38,8 @@ _BANDS = np.array(list(accumulate(range(64), lambda size, _: max(size + 1, int(s
 #: Texts that one task compares with a text at most.
 FAN = 128
 _BITS = 1 << 23
-#: Places by which sets are counted to rule out pairs without their texts.
-_BINS = 64
+#: Bits of the sketch that rules out pairs without their texts, as words of 64 bits.
+_SKETCH = 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,15 +78,26 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * both >= PERCENT * (len(a) + len(b) - both)
 
 
-def tally(own: np.ndarray) -> bytes:
-    """Shingles by their first bits, 255 at most each. Two sets differ by at least what their tallies differ."""
-    return np.minimum(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=_BINS), 255).astype(np.uint8).tobytes()
+def sketch(own: np.ndarray) -> np.ndarray:
+    """For each of many places, whether an odd number of shingles falls there.
+
+    A shingle that only one of two sets has turns one bit, so sets differ in at
+    least as many shingles as their sketches differ in bits.
+    """
+    odd = np.bincount((own >> np.uint64(32)) * np.uint64(64 * _SKETCH) >> np.uint64(32), minlength=64 * _SKETCH) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_link(a: str, b: str) -> Column:
+    """Whether sizes and sketches of two sets, in columns that end in ``a`` and ``b``, are near enough for a link."""
+    n_a, n_b = F.col(f"n_{a}"), F.col(f"n_{b}")
+    differ = reduce(Column.__add__, [F.bit_count(F.col(f"sketch_{a}")[i].bitwiseXOR(F.col(f"sketch_{b}")[i])) for i in range(_SKETCH)])
+    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * PERCENT) & (differ * (100 + PERCENT) <= (n_a + n_b) * (100 - PERCENT))
 
 
-def may_link(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
-    """Whether tallies of two sets, with ``sizes`` shingles in all, are near enough for a link."""
-    x, y = (np.frombuffer(b"".join(t), np.uint8).reshape(len(t), _BINS).astype(np.int16) for t in (a, b))
-    return pd.Series((100 + PERCENT) * np.abs(x - y).sum(axis=1) <= (100 - PERCENT) * sizes.to_numpy())
+def _with_sketch(rows: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+    """Add size and sketch of the set in column ``name``."""
+    return rows.join(sets.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}")), name)
 
 
 def signatures(own: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -140,7 +152,7 @@ def _common(texts: DataFrame) -> np.ndarray:
 
 
 def _describe(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """(doc_id, n_shingles, set_id, signatures, tally); of equal sets, a task gives the last two once."""
+    """(doc_id, n_shingles, set_id, signatures, sketch); of equal sets, a task gives the last two once."""
     bits = texts.sparkSession.sparkContext.broadcast(np.packbits(common))
 
     def describe(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,13 +164,13 @@ def _describe(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 own = shingles(text)
                 key = set_id(own)
                 new = key is not None and key not in seen
-                rows.append((len(own), key, signatures(own, known) if new else None, tally(own) if new else None))
+                rows.append((len(own), key, signatures(own, known) if new else None, sketch(own) if new else None))
                 if key is not None:
                     seen.add(key)
-            sizes, keys, found, tallies = zip(*rows, strict=True) if rows else ((), (), (), ())
-            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": sizes, "set_id": pd.array(keys, "Int64"), "signatures": found, "tally": tallies})
+            sizes, keys, found, sketches = zip(*rows, strict=True) if rows else ((), (), (), ())
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": sizes, "set_id": pd.array(keys, "Int64"), "signatures": found, "sketch": sketches})
 
-    return texts.select("doc_id", "text").mapInPandas(describe, "doc_id long, n_shingles long, set_id long, signatures array<long>, tally binary")
+    return texts.select("doc_id", "text").mapInPandas(describe, "doc_id long, n_shingles long, set_id long, signatures array<long>, sketch array<long>")
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -201,9 +213,8 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     ``sets`` has one document for each set. A text moves once to meet the list
     of its comparisons, and then once for each center it is compared with.
     """
-    src, dst = (sets.select(F.col("set_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("tally").alias(f"tally_{c}")) for c in ("src", "dst"))
-    near = (F.least("n_src", "n_dst") * 100 >= F.greatest("n_src", "n_dst") * PERCENT) & F.pandas_udf(may_link, "boolean")("tally_src", "tally_dst", F.col("n_src") + F.col("n_dst"))
-    pairs = stored(pairs.join(src, "src").join(dst, "dst").filter(near).select("src", "dst"), "near-duplicate-compared")
+    pairs = _with_sketch(_with_sketch(pairs, sets, "src"), sets, "dst").filter(_may_link("src", "dst"))
+    pairs = stored(pairs.select("src", "dst"), "near-duplicate-compared")
     fans = pairs.groupBy("src").agg(F.ceil(F.count("*") / FAN).cast("int").alias("fans"))
     members = pairs.join(fans, "src").select("src", F.pmod(F.xxhash64("dst"), "fans").cast("int").alias("fan"), "dst")
     centers = fans.select("src", F.explode(F.sequence(F.lit(0), F.col("fans") - 1)).alias("fan"), F.col("src").alias("dst"))
@@ -241,13 +252,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     described = stored(_describe(texts, _common(texts)), "near-duplicate-sets")
-    sets = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"), F.max("tally").alias("tally"))
+    sets = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch"))
     sets = stored(sets, "near-duplicate-distinct")
     in_order = Window.partitionBy("signature").orderBy("set_id")
     shared = described.select(F.explode("signatures").alias("signature"), "set_id")
     beside = (F.lag("set_id").over(in_order) != F.col("set_id")) | (F.lead("set_id").over(in_order) != F.col("set_id"))
     shared = stored(shared.withColumn("shared", beside).filter("shared").select("signature", "set_id"), "near-duplicate-signatures")
-    shared = stored(_once(shared.distinct()).join(sets.select("set_id", "n_shingles"), "set_id"), "near-duplicate-signatures")
+    shared = stored(_once(shared.distinct()), "near-duplicate-signatures")
 
     # The set that shares most is the center of each signature: edited copies differ more from each other than from what they were made of.
     sizes = shared.groupBy("signature").agg(F.count("*").alias("n"))
@@ -269,11 +280,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # What no center links is compared with all sets of its signatures that are in other groups.
     lone = stars.join(stored(_apart(stars.select("src", "dst").distinct(), groups), "near-duplicate-apart"), ["src", "dst"]).select("signature", F.col("dst").alias("one"), "own").distinct()
-    lone = lone.join(sets.select(F.col("set_id").alias("one"), F.col("n_shingles").alias("n_one")), "one")
     others = shared.join(lone.select("signature").distinct(), "signature").join(groups.withColumnRenamed("group", "other"), "set_id", "left")
-    others = others.select("signature", "set_id", "n_shingles", F.coalesce("other", "set_id").alias("other"))
-    near = F.least("n_one", "n_shingles") * 100 >= F.greatest("n_one", "n_shingles") * PERCENT
-    rest = lone.join(others, "signature").filter((F.col("own") != F.col("other")) & near).select(F.least("one", "set_id").alias("src"), F.greatest("one", "set_id").alias("dst")).distinct()
+    others = others.select("signature", F.col("set_id").alias("two"), F.coalesce("other", "set_id").alias("other"))
+    lone, others = _with_sketch(lone, sets, "one"), _with_sketch(others, sets, "two")
+    rest = lone.join(others, "signature").filter((F.col("own") != F.col("other")) & _may_link("one", "two"))
+    rest = rest.select(F.least("one", "two").alias("src"), F.greatest("one", "two").alias("dst")).distinct()
     known = tried.unionByName(tried_next).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     more = stored(_links(rest.join(known, ["src", "dst"], "left_anti"), sets, texts), "near-duplicate-more")
     if not more.isEmpty():

@@ -49,6 +49,15 @@ def test_signatures_meet_for_all_linked_sets():
             assert near.linked(a, b) and set(near.signatures(a, common)) & set(near.signatures(b, common))
 
 
+def test_sketches_differ_by_no_more_than_their_sets():
+    rng = np.random.default_rng(11)
+    for size, changes in ((1, 0), (1, 1), (30, 7), (300, 40), (300, 300), (9000, 2000)):
+        a = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        b = np.unique(np.r_[a[changes:], rng.integers(0, 2**64, changes, dtype=np.uint64)])
+        bits = np.bitwise_count(near.sketch(a) ^ near.sketch(b)).sum()
+        assert bits <= len(np.setxor1d(a, b)) and (bits > 0) == (changes > 0)
+
+
 def test_odd_and_missing_documents(odd_docs, no_docs):
     got = near.near_duplicates(odd_docs).collect()
     assert len(got) == odd_docs.count()
