@@ -121,14 +121,14 @@ def int_customer_order_summary(customers: DataFrame, orders: DataFrame, items: D
     """One row per staged customer and completed order, with that order's item totals.
 
     A customer without orders keeps one row with NULL order columns. Lines are
-    totalled per order before joining, so the join sees one row per order.
+    totalled per order and joined to the orders first: customers without orders
+    would all meet in one task of a join on ``order_id``.
     """
     cust = customers.select(*CUSTOMER_KEYS)
     ords = orders.select(
         "customer_id", "order_id", "order_date", "order_status", "payment_method", "total_amount", "order_category"
     )
-    joined = left_join_many(cust, ords, "customer_id")
-    with_items = joined.join(order_item_totals(items), "order_id", "left")
+    with_items = left_join_many(cust, ords.join(order_item_totals(items), "order_id", "left"), "customer_id")
     return with_items.select(
         *CUSTOMER_KEYS,
         "order_id",
@@ -405,13 +405,14 @@ def geographical_performance(orders: DataFrame, customers: DataFrame) -> DataFra
     )
 
 
-def customer_retention_churn(orders: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Per activity month: new and returning active customers and the previous row's total.
+def customer_retention_churn(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per activity month: new and returning active staged customers and the previous row's total.
 
     The previous row is the previous month present, NULL month last.
     """
     pairs = orders.select(month_start("order_date").alias("activity_month"), "customer_id").distinct()
-    first = metrics.select("customer_id", "first_order_date")
+    first = orders.filter(F.col("order_category") == "successful").groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
+    first = customers.select("customer_id").join(first, "customer_id")
     tagged = pairs.join(first, "customer_id", "inner").withColumn(
         "is_new", F.coalesce(month_start("first_order_date") == F.col("activity_month"), F.lit(False))
     )
@@ -539,7 +540,7 @@ class Models:
 
     @cached_property
     def customer_retention_churn(self) -> DataFrame:
-        return customer_retention_churn(self.stg_orders, self.customer_metrics)
+        return customer_retention_churn(self.stg_orders, self.stg_customers)
 
     STAGING = ("stg_customers", "stg_orders", "stg_order_items", "stg_products")
     MARTS = (
