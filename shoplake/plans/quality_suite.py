@@ -19,6 +19,8 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 
 from shoplake.operators import quality
 from shoplake.plans.models import DEFAULT_AS_OF, Models
+from shoplake.schemas import CUSTOMERS
+from shoplake.sources.tables import table_path
 
 # Accepted address pattern; \z anchors at the very end, so a trailing line break fails.
 EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z"
@@ -378,10 +380,14 @@ def email_format_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_type_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether the staged registration date has a date or timestamp type (no data read)."""
-    stg = Models.from_feeds(spark, tables_dir).stg_customers
-    name = quality.column_type_name(stg, "registration_date")
-    status = "pass" if quality.check_type(stg, "registration_date") else "fail"
+    """Whether the staged registration date has a date or timestamp type.
+
+    Staging keeps the column's type, so the type is that of the delivered feed
+    file. Only the file's schema is read, no rows.
+    """
+    delivered = spark.read.parquet(table_path(tables_dir, CUSTOMERS.feed))
+    name = quality.column_type_name(delivered, "registration_date")
+    status = "pass" if quality.check_type(delivered, "registration_date") else "fail"
     return spark.createDataFrame(
         [("stg_customers", "registration_date", name, status)],
         "model string, column_name string, data_type string, status string",

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from shoplake.operators import quality
-from shoplake.plans.quality_suite import EMAIL_PATTERN, Rule, default_rules, run_rules
+from shoplake.plans.quality_suite import EMAIL_PATTERN, Rule, column_type_check, default_rules, run_rules
 
 
 def test_not_null_and_range(spark):
@@ -36,3 +36,11 @@ def test_warn_rules_warn(spark):
 
 def test_suite_has_one_hundred_rules():
     assert len(default_rules()) == 100
+
+
+def test_type_of_the_delivered_registration_date(spark, tmp_path):
+    for kind, status in (("date", "pass"), ("timestamp", "pass"), ("string", "fail")):
+        feed = spark.createDataFrame([("2024-01-02",)], "registration_date string").selectExpr(f"cast(registration_date as {kind}) as registration_date")
+        feed.write.parquet(str(tmp_path / kind / "customer_feed.parquet"))
+        row = column_type_check(spark, str(tmp_path / kind)).first()
+        assert (row.data_type, row.status) == (kind, status)
