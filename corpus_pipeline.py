@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import decontamination, language, mixing, near_duplicates, sharding
-from shoplake.llm.common import stored
+from shoplake.llm.common import packed, stored
 
 #: Share of its letters that a text must have in one language.
 LANGUAGE_SHARE = 0.4
@@ -28,9 +28,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    found = stored(near_duplicates.near_duplicates(docs), "near-duplicate-groups")
-    return docs.join(found.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, one row: that with the smallest id.
+
+    Rows are told apart by a key of their own, since ids can be null or repeated.
+    """
+    rows = stored(packed(docs).withColumn("key", F.monotonically_increasing_id()), "near-duplicate-rows")
+    found = near_duplicates.near_duplicates(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    members = found.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", F.col("row.doc_id").alias("doc_id")), "key")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first"))
+    return rows.join(first.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from shoplake.llm import near_duplicates as near
 from shoplake.llm.vector_search import integer_vectors, top_k
 
@@ -65,6 +66,16 @@ def test_odd_and_missing_documents(odd_docs, no_docs):
     assert near.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up texts: repeated rows, rows without id, and two texts under one id."""
+    a, b, c = ("the old mill by the river turns " + w for w in ("slowly in the summer", "fast when it rains", "no more since the war"))
+    rows = [(5, a), (5, a), (None, a), (2, b), (7, b), (7, c), (None, "one text without id"), (None, "one text without id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = keep_one_of_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(5, a), (2, b), (7, c), (None, "one text without id")], key=str)
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(10)
     rows = [(i, [float(x) for x in rng.normal(0, 0.3, 8)]) for i in range(700)]
