@@ -25,50 +25,116 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Sentences that usually state a license, by its label.
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    """The notices of a GNU license: a short statement, the grant alone, and the grant with its disclaimer."""
+    grants = [
+        f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, {which}"
+        for what in ("program", "library")
+        for which in (f"either version {version} of the License, or (at your option) any later version.", f"version {version} of the License.")
+    ]
+    rest = (
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY"
+        f" or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."
+        f" You should have received a copy of the GNU {name} along with this program. If not, see <https://www.gnu.org/licenses/>."
+    )
+    return [f"licensed under the GNU {name}, version {version}", *grants, f"{grants[0]} {rest}"]
+
+
+def _creative_commons(terms: str) -> list[str]:
+    """The notices of all versions of a Creative Commons license."""
+    versions = ("4.0 International", "3.0 Unported", "2.5 Generic", "2.0 Generic", "1.0 Generic")
+    return [f"This work is licensed under a Creative Commons {terms} {v} License" for v in versions]
+
+
+_AS_IS = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,'
+    " FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER"
+    " LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+#: Sentences that usually state a license, and standard notices in full, by its label.
 TEMPLATES = {
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal"
+        " in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies"
+        " of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this"
+        f" permission notice shall be included in all copies or substantial portions of the Software. {_AS_IS}",
     ],
     "apache-2": [
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the'
+        " License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is"
+        ' distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing'
+        " permissions and limitations under the License.",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+        " Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+        " Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation"
+        " and/or other materials provided with the distribution.",
+    ],
+    "cc-by": _creative_commons("Attribution"),
+    "cc-by-nc": _creative_commons("Attribution-NonCommercial"),
+    "cc-by-sa": _creative_commons("Attribution-ShareAlike"),
+    "cc-by-nd": _creative_commons("Attribution-NoDerivatives") + _creative_commons("Attribution-NoDerivs"),
+    "cc-by-nc-sa": _creative_commons("Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nc-nd": _creative_commons("Attribution-NonCommercial-NoDerivatives") + _creative_commons("Attribution-NonCommercial-NoDerivs"),
+    "gpl-2": _gnu("General Public License", "2"),
+    "gpl-3": _gnu("General Public License", "3"),
+    "lgpl-2": _gnu("Library General Public License", "2"),
+    "lgpl-2.1": _gnu("Lesser General Public License", "2.1"),
+    "lgpl-3": _gnu("Lesser General Public License", "3"),
+    "agpl-3": _gnu("Affero General Public License", "3"),
+    "mpl-2": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file,"
+        " You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],
-    "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "cc-by-nc": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "cc-by-sa": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "gpl-2": ["licensed under the GNU General Public License, version 2"],
-    "gpl-3": ["licensed under the GNU General Public License, version 3"],
-    "mpl-2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
 #: Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.9
-#: Words of a block; blocks begin every half block, so a notice of up to half a block stands whole in one.
+#: Least words of a block. Blocks begin every half block and are doubled until half a block holds the template, so its notice stands whole in one.
 BLOCK = 48
 
 
+def _half_block(size: int) -> int:
+    half = BLOCK // 2
+    while half < size:
+        half *= 2
+    return half
+
+
+def _pairs(words: list) -> set[tuple]:
+    return set(zip(words, words[1:], strict=False))
+
+
 class Notices:
     """Templates ready for the join; ``held`` says in how many texts each word occurs."""
 
     def __init__(self, templates: dict[str, list[str]], held: dict[bytes, int]):
-        self.templates = []
-        for label, texts in templates.items():
-            for words in {frozenset(plain_words(t)) for t in texts} - {frozenset()}:
-                order = sorted(words, key=lambda w: (held.get(w, 0), w))
-                self.templates.append((label, order, math.ceil(CONTAINMENT * len(order))))
+        texts = [(label, words) for label, own in templates.items() for words in {tuple(plain_words(t)): None for t in own} if words]
         phrases = [(p.encode().split(), label) for p, label in PHRASES.items()]
-        vocabulary = sorted({w for _, order, _ in self.templates for w in order} | {w for p, _ in phrases for w in p})
+        vocabulary = sorted({w for _, words in texts for w in words} | {w for p, _ in phrases for w in p})
         self.ids = {w: i + 1 for i, w in enumerate(vocabulary)}
-        self.templates = [(label, [self.ids[w] for w in order], need) for label, order, need in self.templates]
         self.phrases = [(np.array([self.ids[w] for w in p]), label) for p, label in phrases]
-        self.starts: dict[int, list[tuple[int, int]]] = {}  # word: templates that have it among their first words, and where
-        for k, (_, order, need) in enumerate(self.templates):
-            for at, w in enumerate(order[: len(order) - need + 1]):
-                self.starts.setdefault(w, []).append((k, at))
-        self.rare = np.array([False] + [i + 1 in self.starts for i in range(len(vocabulary))])
+        texts = [(label, [self.ids[w] for w in words]) for label, words in texts]
+        self.templates = []
+        for label, words in texts:
+            order = sorted(set(words), key=lambda w: (held.get(vocabulary[w - 1], 0), w))
+            need = math.ceil(CONTAINMENT * len(order))
+            # Another license's notice may hold enough of these words, such as one of another version: word pairs that it lacks tell them apart.
+            alike = [_pairs(words) - _pairs(other) for name, other in texts if name != label and len(set(words) & set(other)) >= need]
+            self.templates.append((label, order, need, [pairs for pairs in alike if pairs]))
+        self.sizes: dict[int, tuple[dict[int, list[int]], np.ndarray]] = {}  # half a block: templates by each of their first words, and which words these are
+        for k, (_, order, need, _) in enumerate(self.templates):
+            starts, rare = self.sizes.setdefault(_half_block(len(texts[k][1])), ({}, np.zeros(len(vocabulary) + 1, bool)))
+            for w in order[: len(order) - need + 1]:
+                starts.setdefault(w, []).append(k)
+                rare[w] = True
 
     def scan(self, text: str | None) -> dict:
         """Stated phrases and matching templates of a whole text."""
@@ -82,17 +148,19 @@ class Notices:
             if fits.any():
                 base.add(label)
                 places += np.flatnonzero(fits).tolist()
-        labels, score, half = set(base), 1.0 if base else 0.0, BLOCK // 2
-        last = max(0, (len(ids) - 1) // half - 1)
-        near = np.flatnonzero(self.rare[ids]) // half
-        for block in np.unique(np.r_[near, near - 1]):
-            if 0 <= block <= last:
-                own = set(ids[block * half : block * half + BLOCK].tolist()) - {0}
-                for k in {(k) for w in own if w in self.starts for k, at in self.starts[w] if len(self.templates[k][1]) - at >= self.templates[k][2]}:
-                    label, order, need = self.templates[k]
-                    if len(own) >= need and (n := sum(w in own for w in order)) >= need:
-                        labels.add(label)
-                        score = max(score, n / len(order))
+        labels, score = set(base), 1.0 if base else 0.0
+        for half, (starts, rare) in self.sizes.items():
+            last = max(0, (len(ids) - 1) // half - 1)
+            near = np.flatnonzero(rare[ids]) // half
+            for block in np.unique(np.r_[near, near - 1]):
+                if 0 <= block <= last:
+                    line = ids[block * half : (block + 2) * half].tolist()
+                    own = set(line) - {0}
+                    for k in {k for w in own if w in starts for k in starts[w]}:
+                        label, order, need, alike = self.templates[k]
+                        if len(own) >= need and (n := sum(w in own for w in order)) >= need and (not alike or all(map(_pairs(line).intersection, alike))):
+                            labels.add(label)
+                            score = max(score, n / len(order))
         return {
             "n_words": len(words),
             "n_base": len(places),

@@ -97,6 +97,22 @@ def test_license_notices(spark, odd_docs):
     assert with_licenses(odd_docs).count() == odd_docs.count()
 
 
+def test_standard_license_notices_in_full(spark):
+    grant = "under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    own = " ".join(f"term{i}" for i in range(70))
+    notices = {
+        "gpl-3": "This program is free software: you can redistribute it and/or modify it " + grant.format("General", 3),
+        "gpl-2": "This program is free software; you can redistribute it and/or modify it " + grant.format("General", 2),
+        "lgpl-2.1": "This library is free software; you can redistribute it and/or modify it " + grant.format("Lesser General", 2.1),
+        "cc-by": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+        "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.",
+    }
+    docs = spark.createDataFrame([(k, "x " * before + v + " x" * 90) for k, v in notices.items() for before in (0, 13, 37, 90)], "label string, text string")
+    assert {(r.label, r.labels) for r in with_licenses(docs).collect()} == {(k, k) for k in notices}
+    docs = spark.createDataFrame([("x " * before + own + " x" * 90,) for before in (0, 23, 71, 200)], "text string")
+    assert {r.labels for r in with_licenses(docs, {"own": [own]}).collect()} == {"own"}
+
+
 def test_main_text_leaves_out_what_is_around_an_article(odd_docs):
     page = """<html><head><title>T</title><script>var a = "</p><p>no";</script></head><body><header>Site</header><nav><ul><li><a href=x>Home</a></ul></nav>
     <div class="content"><h1>Title &amp; more</h1><p>First,&nbsp; long <b>bold
