@@ -3,11 +3,14 @@
 Each paragraph gives points for its length and commas, less its share of links,
 to the elements around it: all to its parent, half to the next, and so on. The
 element with the most points holds the article; siblings that score well too
-belong to it. Elements that never hold an article are left out from the start.
+belong to it. Elements that never hold an article are left out from the start;
+those that only their class or id marks as something else, and forms, are left
+out unless the page's article stands in them.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -23,12 +26,16 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements within a line of text; all others begin a block of their own.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 #: Elements that are no part of an article.
-LEFT_OUT = set("aside audio button canvas dialog footer form head header iframe input menu nav noscript object script select style svg template textarea video".split())
-#: Words in an element's class, id or role that mark it as no part of an article.
+LEFT_OUT = set("aside audio button canvas dialog footer head header iframe input menu nav noscript object script select style svg template textarea video".split())
+#: Words in an element's class, id or role that mark it as no part of an article, unless it is a wrapper around one.
 MARKS = re.compile(
     r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+#: Marks of elements that can hold more text than the article itself; "no-comments" or "comments-open" says something about a wrapper.
+LONG = re.compile(r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(comments?|disqus|related|replies)(?=$|[\s_-])(?![_-](?:open|closed|off)\b)", re.I)
+#: Share of the page's points from which a marked element is a wrapper around the article, and the same for ``LONG`` marks.
+WRAPPER, LONG_WRAPPER = 0.5, 0.9
 #: Opening one of these ends an open element of the same row.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: An open element is not ended from within these.
@@ -36,19 +43,34 @@ SCOPES = set("table ul ol dl select body article section div main".split())
 
 
 class Element:
-    __slots__ = ("name", "parent", "children", "out", "points", "chars", "linked")
+    __slots__ = ("name", "parent", "children", "out", "points", "chars", "linked", "mark", "article")
 
     def __init__(self, name: str, parent: Element | None, out: bool):
         self.name, self.parent, self.out = name, parent, out
         self.children: list[Element | str] = []
         self.points = 0.0
         self.chars = self.linked = 0
+        self.mark = parent.mark if parent is not None else 0  # number of the nearest marked element around it, 0 for none
+        self.article = name in ("article", "main") or (parent is not None and parent.article)  # whether it is, or stands in, such an element
+
+
+class _Marked:
+    """An element that may have to go, or the whole page: the marked element around it, and what stands in it."""
+
+    __slots__ = ("element", "outer", "share", "own", "whole", "article", "articles", "inner")
+
+    def __init__(self, element: Element, outer: int, share: float):
+        self.element, self.outer, self.share = element, outer, share
+        self.own = self.whole = 0.0  # points outside of further marked elements, and all
+        self.article = self.articles = False  # the same for article and main elements
+        self.inner: list[int] = []
 
 
 class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.here = Element("html", None, False)
+        self.marked = [_Marked(self.root, 0, 0.0)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -59,8 +81,12 @@ class _Tree(HTMLParser):
                 self._end_open(ENDS[tag], SCOPES - {tag})
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs)
-        out = self.here.out or tag in LEFT_OUT or hidden or (bool(marks) and tag not in ("article", "main") and bool(MARKS.search(marks)))
-        new = Element(tag, self.here, out)
+        new = Element(tag, self.here, self.here.out or tag in LEFT_OUT or hidden)
+        if tag in ("article", "main"):
+            self.marked[new.mark].article |= not new.out
+        elif not new.out and (tag == "form" or (marks and MARKS.search(marks))):
+            self.marked.append(_Marked(new, new.mark, LONG_WRAPPER if LONG.search(marks) else WRAPPER))
+            new.mark = len(self.marked) - 1
         self.here.children.append(new)
         if tag not in VOID:
             self.here = new
@@ -127,17 +153,54 @@ def _blocks(top: Element) -> list[tuple[Element, str, int]]:
     return blocks
 
 
+def _points(text: str, linked: int) -> float:
+    return (min(len(text) / 100, 10) + text.count(",") + 0.1) * (1 - min(1, linked / len(text)))
+
+
+def _leave_out_marked(marked: list[_Marked], blocks: list[tuple[Element, str, int]]) -> None:
+    """Leave out each marked element but those that hold the page's article.
+
+    These are the ones with an article or main element, and those with most of
+    the points, next to the text that is kept anyway. If an article stands
+    elsewhere, points count only within one, and comments go in any case. Outer
+    elements come before inner ones, those with articles and larger ones first.
+    """
+    for element, text, linked in blocks:
+        marked[element.mark].own += _points(text, linked)
+    for k in range(len(marked) - 1, -1, -1):
+        m = marked[k]
+        m.whole, m.articles = m.whole + m.own, m.articles or m.article
+        if k:
+            outer = marked[m.outer]
+            outer.whole, outer.articles = outer.whole + m.whole, outer.articles or m.articles
+            outer.inner.append(k)
+    kept, found, waiting = 0.0, False, [(False, 0.0, 0)]
+    while waiting:
+        _, _, k = heapq.heappop(waiting)
+        m = marked[k]
+        most = m.whole > 0 and m.whole >= m.share * (m.whole + kept) and (m.element.article or not found)
+        if k and (not (m.articles or most) or (found and m.share == LONG_WRAPPER)):
+            m.element.out = True
+            continue
+        kept, found = kept + m.own, found or m.article
+        for i in m.inner:
+            heapq.heappush(waiting, (not marked[i].articles, i if marked[i].articles else -marked[i].whole, i))
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block; empty if the page has no text."""
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
     blocks = _blocks(tree.root)
+    if len(tree.marked) > 1:
+        _leave_out_marked(tree.marked, blocks)
+        blocks = _blocks(tree.root)
     if not blocks:
         return ""
     scored: dict[int, Element] = {}
     for element, text, linked in blocks:
-        points = (min(len(text) / 100, 10) + text.count(",") + 0.1) * (1 - min(1, linked / len(text)))
+        points = _points(text, linked)
         share, at = 1.0, element.parent if element.name != "html" and element.parent is not None and element.name not in ("article", "main", "section", "div") else element
         while at is not None and share > 0.05:
             at.points += points * share

@@ -123,6 +123,18 @@ def test_main_text_leaves_out_what_is_around_an_article(odd_docs):
     assert with_main_text(odd_docs.withColumnRenamed("text", "html")).filter("text is null").count() == 0
 
 
+def test_main_text_keeps_wrappers_around_an_article():
+    text = "A long paragraph, with commas, of the article itself, and some more."
+    comments = f"<div class='comments'><article><p>{'Well, ' * 90}</article></div>"
+    for wrapper in ("div class='content-sidebar-wrap'", "div class='site has-sidebar'", "div class='page no-comments'", "form id=aspnetForm"):
+        end = f"</{wrapper.split()[0]}>"
+        for inner in (f"<article><p>{text}</p></article>", f"<main><p>{text}</p></main>", f"<div><p>{text}</p><p>{text}</p></div>"):
+            page = f"<{wrapper}><div class=sidebar><p>Side, side</div>{inner}<form>Mail: <input></form>{end}"
+            assert set(main_text(page).split("\n")) == {text}
+            if "<div>" not in inner:
+                assert main_text(page.replace(end, comments + end)) == main_text(page + comments) == text
+
+
 def test_personal_data(odd_docs):
     text = "Mail a.b@c.de or @x, 1.2.3.4 not 300.1.1.1, card 4111 1111 1111 1111 or 4111 1111 1111 1112, +1 (555) 010-9999."
     assert [(kind, text[a:b]) for a, kind, b in strict_spans(text)] == [("email", "a.b@c.de"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
