@@ -2,8 +2,8 @@
 
 Each paragraph gives points for its length and commas, less its share of links,
 to the elements around it: all to its parent, half to the next, and so on. The
-element with the most points holds the article; siblings that score well too
-belong to it. Elements that never hold an article are left out from the start;
+element with the most points holds the article; siblings that score well too,
+and headings and text beside it that are not mostly links, belong to it. Elements that never hold an article are left out from the start;
 those that only their class or id marks as something else, and forms, are left
 out unless the page's article stands in them.
 """
@@ -36,6 +36,11 @@ MARKS = re.compile(
 LONG = re.compile(r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(comments?|disqus|related|replies)(?=$|[\s_-])(?![_-](?:open|closed|off)\b)", re.I)
 #: Share of the page's points from which a marked element is a wrapper around the article, and the same for ``LONG`` marks.
 WRAPPER, LONG_WRAPPER = 0.5, 0.9
+#: Elements that hold sections of a page. Beside an article's container they belong to it from this share of its points.
+SECTIONS = set("article center div fieldset form main section table tbody td th tr".split())
+SECTION = 0.2
+#: Share of letters in links up to which other text beside the container belongs to the article.
+LINKED = 0.33
 #: Opening one of these ends an open element of the same row.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: An open element is not ended from within these.
@@ -213,10 +218,28 @@ def main_text(html: str | None) -> str:
             best = at
             break
         at = at.parent
-    kept = [best]
-    if best.parent is not None:
-        kept = [e for e in best.parent.children if isinstance(e, Element) and (e is best or e.points >= max(5, 0.2 * best.points) and e.name == best.name)]
-    return "\n".join(text for e in kept for _, text, _ in _blocks(e))
+    if best.parent is None:
+        return "\n".join(text for _, text, _ in blocks)
+    if best.name in ("article", "main"):
+        kept = [e for e in best.parent.children if isinstance(e, Element) and (e is best or (e.points >= SECTION * best.points and e.name == best.name))]
+        return "\n".join(text for e in kept for _, text, _ in _blocks(e))
+    return "\n".join(_with_text_beside(best))
+
+
+def _with_text_beside(best: Element) -> Iterator[str]:
+    """The blocks of ``best`` and of what belongs to it beside it, in page order."""
+    around, beside = best.parent, []
+    for child in around.children:  # text and elements within a line make blocks together
+        if isinstance(child, str) or (child.name in INLINE and child is not best):
+            if not beside or beside[-1].name != "span":
+                beside.append(Element("span", None, False))
+            beside[-1].children.append(child)
+        else:
+            beside.append(child)
+    for e in beside:
+        found = _blocks(e)
+        if e is best or (e.points >= SECTION * best.points if e.name in SECTIONS else sum(n for _, _, n in found) <= LINKED * sum(len(text) for _, text, _ in found)):
+            yield from (text for _, text, _ in found)
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

@@ -135,6 +135,13 @@ def test_main_text_keeps_wrappers_around_an_article():
                 assert main_text(page.replace(end, comments + end)) == main_text(page + comments) == text
 
 
+def test_main_text_keeps_what_belongs_to_an_article_beside_its_container():
+    body, short = "Many, many, words, of, the, body, " * 3 + "end.", "word " * 79 + "last."
+    page = f"""<div><h1>Headline</h1><p>A lead paragraph.</p><a href=x>Home</a> | <a href=y>About us</a><div><p>{body}</p></div>
+    By <b>someone</b><ul><li><a href=z>More</a></ul><section><p>{short}</p></section><div><p>Tiny</p></div></div>"""
+    assert main_text(page) == f"Headline\nA lead paragraph.\n{body}\nBy someone\n{short}"
+
+
 def test_personal_data(odd_docs):
     text = "Mail a.b@c.de or @x, 1.2.3.4 not 300.1.1.1, card 4111 1111 1111 1111 or 4111 1111 1111 1112, +1 (555) 010-9999."
     assert [(kind, text[a:b]) for a, kind, b in strict_spans(text)] == [("email", "a.b@c.de"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
