@@ -26,15 +26,39 @@ SCRIPTS = {
     "cyrillic": [(0x400, 0x52F)],
     "armenian": [(0x530, 0x58F)],
     "hebrew": [(0x590, 0x5FF)],
-    "arabic": [(0x600, 0x77F)],
-    "devanagari": [(0x900, 0x97F)],
+    "arabic": [(0x600, 0x6FF), (0x750, 0x77F), (0x8A0, 0x8FF), (0xFB50, 0xFDFF), (0xFE70, 0xFEFF)],
+    "syriac": [(0x700, 0x74F), (0x860, 0x86F)],
+    "thaana": [(0x780, 0x7BF)],
+    "nko": [(0x7C0, 0x7FF)],
+    "devanagari": [(0x900, 0x97F), (0xA8E0, 0xA8FF)],
     "bengali": [(0x980, 0x9FF)],
+    "gurmukhi": [(0xA00, 0xA7F)],
+    "gujarati": [(0xA80, 0xAFF)],
+    "odia": [(0xB00, 0xB7F)],
     "tamil": [(0xB80, 0xBFF)],
+    "telugu": [(0xC00, 0xC7F)],
+    "kannada": [(0xC80, 0xCFF)],
+    "malayalam": [(0xD00, 0xD7F)],
+    "sinhala": [(0xD80, 0xDFF)],
     "thai": [(0xE00, 0xE7F)],
-    "georgian": [(0x10A0, 0x10FF)],
-    "hangul": [(0x1100, 0x11FF), (0xAC00, 0xD7AF)],
-    "kana": [(0x3040, 0x30FF)],
-    "han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF)],
+    "lao": [(0xE80, 0xEFF)],
+    "tibetan": [(0xF00, 0xFFF)],
+    "burmese": [(0x1000, 0x109F), (0xA9E0, 0xA9FF), (0xAA60, 0xAA7F)],
+    "georgian": [(0x10A0, 0x10FF), (0x1C90, 0x1CBF), (0x2D00, 0x2D2F)],
+    "hangul": [(0x1100, 0x11FF), (0x3130, 0x318F), (0xAC00, 0xD7AF)],
+    "ethiopic": [(0x1200, 0x139F), (0x2D80, 0x2DDF), (0xAB00, 0xAB2F)],
+    "cherokee": [(0x13A0, 0x13FF), (0xAB70, 0xABBF)],
+    "canadian": [(0x1400, 0x167F), (0x18B0, 0x18FF)],
+    "khmer": [(0x1780, 0x17FF)],
+    "mongolian": [(0x1800, 0x18AF)],
+    "ol chiki": [(0x1C50, 0x1C7F)],
+    "tifinagh": [(0x2D30, 0x2D7F)],
+    "kana": [(0x3040, 0x30FF), (0x31F0, 0x31FF)],
+    "bopomofo": [(0x3100, 0x312F), (0x31A0, 0x31BF)],
+    "han": [(0x3005, 0x3007), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)],
+    "yi": [(0xA000, 0xA4CF)],
+    "javanese": [(0xA980, 0xA9DF)],
+    "meitei": [(0xAAE0, 0xAAFF), (0xABC0, 0xABFF)],
 }
 SIZES = (3, 4, 5)
 BUCKETS = 1 << 18
@@ -45,7 +69,7 @@ PATH = 2048
 
 
 def script_of(chars: np.ndarray) -> np.ndarray:
-    """The number of each character's script in ``SCRIPTS``, or their count if it has none of them."""
+    """The number of each character's script in ``SCRIPTS``, or their count if it has none of them; all further scripts count as one."""
     ranges = sorted((first, last, i) for i, own in enumerate(SCRIPTS.values()) for first, last in own)
     first, last, script = map(np.array, zip(*ranges, strict=True))
     at = np.maximum(np.searchsorted(first, chars, side="right") - 1, 0)
@@ -77,7 +101,6 @@ def train(texts: list[str], langs: list[str]) -> LanguageModel:
             counts += np.bincount(lang[word] * BUCKETS + bucket, minlength=counts.size).reshape(counts.shape)
     scores = np.log(counts / counts.sum(axis=1, keepdims=True)).T
     uses = scripts >= np.maximum(1, 0.01 * scripts.sum(axis=0))
-    uses[-1] = False
     return LanguageModel(names, (scores / len(SIZES)).astype(np.float32), uses)
 
 

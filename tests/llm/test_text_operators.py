@@ -29,6 +29,13 @@ def test_language_labels_spans(spark, odd_docs, no_docs):
     assert {r.lang_pred for r in language.with_language(odd_docs, language.train_on(no_docs)).collect()} == {"und"}
 
 
+def test_languages_of_less_common_scripts():
+    texts = {"te": "తెలుగు భాష చాలా అందమైనది", "gu": "ગુજરાતી ભાષા ખૂબ સુંદર છે", "am": "አማርኛ በጣም ቆንጆ ቋንቋ ነው", "vai": "ꕙꔤ ꕙꔤ ꕙꔤ", "en": ENGLISH}
+    model = language.train(list(texts.values()), list(texts))
+    names, share, _ = language.identify(model, [*texts.values(), "ភាសាខ្មែរ"])
+    assert names[:-1] == list(texts) and (share[:-1] == 1).all() and share[-1] == 0
+
+
 def test_best_path_equals_a_plain_search():
     rng = np.random.default_rng(2)
     scores, path = rng.normal(0, 3, (40, 3)), np.repeat([0, 1, 5], [12, 1, 27])
