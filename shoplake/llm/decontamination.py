@@ -4,12 +4,16 @@ Test items are the documents of an inverted index over word pairs, with BM25
 weights as shares of what an item scores against itself. Every passage of every
 training text is a query: block-max WAND skips items whose upper bound stays
 under the threshold and returns all others. An item counts as leaked if its
-question and its answer both stand in the text around the passage.
+question and its answer both stand in the text around the passage. Scripts that
+leave no space between words are read character by character.
 """
 
 from __future__ import annotations
 
 import math
+import re
+import sys
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import repeat
@@ -34,9 +38,31 @@ BLOCK = 32
 K1, B = 1.2, 0.75
 
 
+#: Characters of Thai, Lao, Burmese, Khmer, kana and Han, which are words of their own here.
+_ALONE = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af]")
+#: Signs and white space beyond ASCII.
+_SIGN = re.compile(f"[{''.join(c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c)[0] in 'PZ')}]")
+#: Ends of sentences.
+_END = re.compile(r"[.?] |[\n。？｡។။]")
+
+
+def split_words(text: str | None) -> list[bytes]:
+    """The words of ``text``; they end at signs of any script, and each character of a script without spaces is one."""
+    if text and not text.isascii():
+        chars = "".join(set(text))
+        for kind, new in ((_SIGN, " "), (_ALONE, r" \g<0> ")):
+            held = kind.findall(chars)
+            if len(held) > 16:
+                text = kind.sub(new, text)
+            else:  # faster for the few signs of most texts
+                for c in held:
+                    text = text.replace(c, new.replace(r"\g<0>", c))
+    return plain_words(text)
+
+
 def split_item(text: str) -> tuple[list[bytes], list[bytes]]:
     """Question and answer: the last sentence or line with words is the answer; a single one is both."""
-    parts = [w for line in text.replace(". ", "\n").replace("? ", "\n").split("\n") if (w := plain_words(line))]
+    parts = [w for line in _END.split(text) if (w := split_words(line))]
     whole = [w for part in parts for w in part]
     return (whole[: -len(parts[-1])], parts[-1]) if len(parts) > 1 else (whole, whole)
 
@@ -55,7 +81,7 @@ class ItemIndex:
     """BM25 postings of test items, with the largest weight of each term in each block of entries."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = {i: split_item(text) for i, text in items if plain_words(text)}
+        self.items = {i: split_item(text) for i, text in items if split_words(text)}
         entries = []  # an item longer than half a passage has several
         for i, (question, answer) in self.items.items():
             words = question if question is answer else question + answer
@@ -66,7 +92,7 @@ class ItemIndex:
         for _, words in entries:
             for w in words:
                 self.word_ids.setdefault(w, len(self.word_ids) + 1)
-        terms = [Counter(self._pairs(np.array([self.word_ids[w] for w in words]))) for _, words in entries]
+        terms = [Counter(self._terms(np.array([self.word_ids[w] for w in words]))) for _, words in entries]
         held = Counter(t for own in terms for t in own)
         usual = sum(map(len, terms)) / max(1, len(terms))
         postings = defaultdict(list)
@@ -81,24 +107,32 @@ class ItemIndex:
         self.most = np.array([max(w for _, w in p) for p in self.postings] + [0.0])
         self.block_most = [{b: max(w for k, w in p if k // BLOCK == b) for b in {k // BLOCK for k, _ in p}} for p in self.postings]
 
-    def _pairs(self, ids: np.ndarray) -> np.ndarray:
-        """Codes of neighbouring words; a lone word pairs with nothing."""
+    def _terms(self, ids: np.ndarray) -> np.ndarray:
+        """Codes of an entry's neighbouring words, or of its only word."""
         ids = ids.astype(np.int64)
-        return ids[:-1] << 32 | ids[1:] if len(ids) > 1 else ids << 32
+        return ids[:-1] << 32 | ids[1:] if len(ids) > 1 else -ids
+
+    def _slots(self, codes: np.ndarray) -> np.ndarray:
+        """The places of ``codes`` among the terms, -1 for others."""
+        at = np.minimum(np.searchsorted(self.terms, codes), len(self.terms) - 1)
+        return np.where(self.terms[at] == codes, at, -1)
 
     def passages(self, words: list[bytes]) -> Iterator[tuple[int, list[int]]]:
         """(first word, terms) of the passages whose terms could reach the threshold with some item."""
         if not len(self.terms) or not words:
             return
         ids = np.fromiter(map(self.word_ids.get, words, repeat(0)), np.int64, len(words))
-        pairs = self._pairs(ids)
-        at = np.minimum(np.searchsorted(self.terms, pairs), len(self.terms) - 1)
-        slot = np.where(self.terms[at] == pairs, at, -1)
-        sums = np.r_[0, np.cumsum(self.most[slot])]
+        slot = self._slots(ids << 32 | np.r_[ids[1:], 0])
+        most = self.most[slot]
+        alone = self._slots(-ids) if self.terms[0] < 0 else None  # only if an entry has a single word
+        if alone is not None:
+            most = most + self.most[alone]
+        sums = np.r_[0, np.cumsum(most)]
         starts = np.arange(0, max(1, len(words) - PASSAGE // 2), PASSAGE // 2)
         ends = np.minimum(starts + PASSAGE, len(slot))
         for i in np.flatnonzero(sums[ends] - sums[starts] >= THRESHOLD - 1e-9):
-            own = np.unique(slot[starts[i] : ends[i]])
+            own = slot[starts[i] : ends[i]]
+            own = np.unique(own if alone is None else np.r_[own, alone[starts[i] : ends[i]]])
             yield int(starts[i]), own[own >= 0].tolist()
 
     def search(self, terms: list[int]) -> dict[int, float]:
@@ -132,7 +166,7 @@ class ItemIndex:
 
     def leaks(self, text: str | None) -> list[dict]:
         """The items that ``text`` holds, each once, with its best passage."""
-        words = plain_words(text)
+        words = split_words(text)
         best: dict[int, dict] = {}
         for start, terms in self.passages(words):
             for entry, score in self.search(terms).items():

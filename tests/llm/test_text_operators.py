@@ -91,6 +91,15 @@ def test_leaks_need_question_and_answer(spark, odd_docs, no_docs):
     assert find_leaks(docs, no_docs.selectExpr("doc_id item_id", "text")).filter("size(leaks) > 0").count() == 0
 
 
+def test_leaks_in_scripts_without_spaces_and_of_one_word(spark):
+    items = {1: "这条河流经过哪座古老的城市？它流过北方的旧都。", 2: "日本で一番高い山はどれですか。富士山です。", 3: "แม่น้ำสายใดไหลผ่านเมืองเก่า", 4: "photosynthesis"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    docs = [(i, f"今天天气很好，我们去散步“{t}”然后回家吃饭。 วันนี้{t}อากาศดี") for i, t in items.items() if i < 4]
+    docs += [(4, "the river and photosynthesis photosynthesis"), (5, "photosynthesis of plants"), (6, "今天天气很好，我们去河边散步。"), (7, "these photosynthesis, as said")]
+    got = {r.doc_id: [x.item_id for x in r.leaks] for r in find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert got == {1: [1], 2: [2], 3: [3], 4: [4], 5: [4], 6: [], 7: [4]}
+
+
 def test_license_notices(spark, odd_docs):
     texts = [
         "Released UNDER the MIT license, and again under the MIT-license.",
