@@ -1,10 +1,11 @@
 """Link near-duplicate texts by an exact Jaccard join over word shingles.
 
-Signatures follow the PartEnum idea. The domain of all shingles is cut into as
-many parts as sets of one size band need; a set's signatures are the contents
-of its parts. Two sets that differ in few shingles must agree on some part that
-both count among their first, in an order common to all sets. Sets that
-share a signature are then compared in full, so the links are exact.
+Signatures are those of a prefix filter over parts of sets. The domain of all
+shingles is cut into as many parts as sets of one size band need; a set's
+signatures are the contents of its parts. Two sets that differ in few shingles
+must agree on some part that both count among their first, in an order common to
+all sets. Sets that share a signature are then compared in full, so the links
+are exact.
 """
 
 from __future__ import annotations
