@@ -17,7 +17,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.common import stored
@@ -237,6 +237,12 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.select("src", "dst", F.coalesce("own", "dst").alias("own"), F.coalesce("center", "src").alias("center")).filter("own != center").drop("center")
 
 
+def _of_several_sets(rows: DataFrame) -> DataFrame:
+    """The ``rows`` (signature, set_id) of signatures that more than one set has; each task counts its own rows first."""
+    ends = rows.groupBy("signature").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
+    return rows.join(ends.filter("least != most").select("signature"), "signature", "left_semi")
+
+
 def _once(shared: DataFrame) -> DataFrame:
     """The rows of one signature for each group of sets: signatures that the very same sets share pair up nothing new."""
     members = [F.count("*"), F.bit_xor(F.xxhash64("set_id")), F.bit_xor(F.xxhash64("set_id", F.lit(1)))]
@@ -255,10 +261,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = stored(_describe(texts, _common(texts)), "near-duplicate-sets")
     sets = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch"))
     sets = stored(sets, "near-duplicate-distinct")
-    in_order = Window.partitionBy("signature").orderBy("set_id")
     shared = described.select(F.explode("signatures").alias("signature"), "set_id")
-    beside = (F.lag("set_id").over(in_order) != F.col("set_id")) | (F.lead("set_id").over(in_order) != F.col("set_id"))
-    shared = stored(shared.withColumn("shared", beside).filter("shared").select("signature", "set_id"), "near-duplicate-signatures")
+    shared = stored(_of_several_sets(shared), "near-duplicate-signatures")
     shared = stored(_once(shared.distinct()), "near-duplicate-signatures")
 
     # The set that shares most is the center of each signature: edited copies differ more from each other than from what they were made of.

@@ -50,6 +50,13 @@ def test_signatures_meet_for_all_linked_sets():
             assert near.linked(a, b) and set(near.signatures(a, common)) & set(near.signatures(b, common))
 
 
+def test_shared_signatures_are_found_without_sorting_them_in_one_task(spark):
+    rows = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (2, 6), (3, 7)], "signature long, set_id long")
+    found = near._of_several_sets(rows)
+    assert sorted(map(tuple, found.collect())) == [(2, 5), (2, 6)]
+    assert "Window" not in found._jdf.queryExecution().toString()
+
+
 def test_sketches_differ_by_no_more_than_their_sets():
     rng = np.random.default_rng(11)
     for size, changes in ((1, 0), (1, 1), (30, 7), (300, 40), (300, 300), (9000, 2000)):
