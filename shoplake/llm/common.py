@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,3 +82,10 @@ def numbered(df: DataFrame, group: str, order: list[str], label: str) -> DataFra
     )
     here = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of"))
     return part.join(starts, here).withColumn("place", F.col("_at") - F.col("_first") + F.col("_before")).drop("_part", "_at", "_group", "_of", "_first", "_n", "_before")
+
+
+def slices(parts: Iterator[pd.DataFrame], rows: int = 512) -> Iterator[pd.DataFrame]:
+    """Frames of ``rows`` rows at most, so that a task's own work needs little memory beside its input."""
+    for part in parts:
+        for at in range(0, len(part), rows):
+            yield part.iloc[at : at + rows]

@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import decontamination, extraction, language, licenses, mixing, near_duplicates, personal_data, sharding, toxicity, vector_search
+from shoplake.llm import (
+    decontamination,
+    extraction,
+    filter_audit,
+    language,
+    lexical_search,
+    licenses,
+    minhash_dedup,
+    mixing,
+    near_duplicates,
+    personal_data,
+    sharding,
+    toxicity,
+    vector_search,
+)
 
 SHARDS = 8
 
@@ -87,3 +101,20 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     sharded = sharding.shard_rows(docs, SHARDS)
     return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item's words best."""
+    return lexical_search.top_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=20)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text filter removes from every source, for all orders of the five filters."""
+    failures = filter_audit.text_failures(_table(spark, tables_dir, "documents"))
+    marks = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    return filter_audit.audit_filters(failures.join(marks, "doc_id", "left"), filter_audit.TEXT_FILTERS, ["good", "toxic"])
+
+
+def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's component of near copies found by MinHash, and whether it is the one to keep."""
+    return minhash_dedup.near_copies(_table(spark, tables_dir, "documents"))

@@ -16,11 +16,11 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.common import stored
+from shoplake.llm.shingling import mixed, overlap_reaches, set_id, texts_of, word_shingles
 from shoplake.operators.graph import connected_components
 
 #: Words of a shingle.
@@ -42,41 +42,14 @@ _BITS = 1 << 23
 #: Bits of the sketch that rules out pairs without their texts, as words of 64 bits.
 _SKETCH = 16
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(29))) * _ODD
-    return x ^ (x >> np.uint64(32))
-
 
 def shingles(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct shingles of a text; its whole sequence if it is shorter than one."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    n = min(SHINGLE, len(words))
-    out = np.full(len(words) - n + 1, n, np.uint64)
-    for i in range(n):
-        out = out * _ODD + hashed[i : i + len(out)]
-    return np.unique(_mix(out))
-
-
-def set_id(own: np.ndarray) -> int | None:
-    """One number for equal sets, None for the empty set."""
-    return int(_mix(_mix(own).sum(keepdims=True) + np.uint64(len(own))).view(np.int64)[0]) if len(own) else None
+    """The set of a text."""
+    return word_shingles(text, SHINGLE)
 
 
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
-    if len(a) > len(b):
-        a, b = b, a
-    if 100 * len(a) < PERCENT * len(b):
-        return False
-    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-    both = int((b[at] == a).sum())
-    return 100 * both >= PERCENT * (len(a) + len(b) - both)
+    return overlap_reaches(a, b, PERCENT)
 
 
 def sketch(own: np.ndarray) -> np.ndarray:
@@ -118,7 +91,7 @@ def signatures(own: np.ndarray, common: np.ndarray) -> np.ndarray:
     size = len(own)
     least = (PERCENT * size + 99) // 100
     weight = np.where(common[(own & np.uint64(_BITS - 1)).astype(np.int64)], 1, 8)
-    content = _mix(own + np.uint64(1))
+    content = mixed(own + np.uint64(1))
     first, last = np.searchsorted(_BANDS, [least, size], "right") - 1
     out = []
     for band in range(first, last + 1):
@@ -127,11 +100,11 @@ def signatures(own: np.ndarray, common: np.ndarray) -> np.ndarray:
         part = (own >> np.uint64(32)) * np.uint64(int(PARTS * most) + 2) >> np.uint64(32)
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         rank = np.uint64(255) - np.minimum(np.add.reduceat(weight, starts), 255).astype(np.uint64)
-        found = _mix(np.add.reduceat(content, starts) + np.uint64(band)) >> np.uint64(8) | rank << np.uint64(56)
+        found = mixed(np.add.reduceat(content, starts) + np.uint64(band)) >> np.uint64(8) | rank << np.uint64(56)
         if len(found) > need:
             found = np.partition(found, need - 1)[:need]
         elif len(found) < need:
-            out.append(_mix(own[: size - least + 1]))
+            out.append(mixed(own[: size - least + 1]))
         out.append(found)
     return np.unique(np.concatenate(out)).view(np.int64)
 
@@ -174,23 +147,6 @@ def _describe(texts: DataFrame, common: np.ndarray) -> DataFrame:
     return texts.select("doc_id", "text").mapInPandas(describe, "doc_id long, n_shingles long, set_id long, signatures array<long>, sketch array<long>")
 
 
-def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, text) of the ``wanted`` documents, and of few others: a table of bits of fixed size rules most of these out before any text moves."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(_BITS)).cast("int").alias("place")
-    places = wanted.select(place).distinct().toPandas()["place"].to_numpy(np.int64)
-    bits = np.zeros(_BITS, bool)
-    bits[places] = True
-    sent = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
-
-    @F.pandas_udf("boolean")
-    def known(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = np.unpackbits(sent.value).astype(bool)
-        for places_ in parts:
-            yield pd.Series(own[places_.to_numpy(np.int64)])
-
-    return docs.filter("doc_id is not null").filter(known(place)).select("doc_id", "text")
-
-
 def _compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links of rows in order: each center, then the sets to compare it with."""
     center, own = None, np.zeros(0, np.uint64)
@@ -221,7 +177,7 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     centers = fans.select("src", F.explode(F.sequence(F.lit(0), F.col("fans") - 1)).alias("fan"), F.col("src").alias("dst"))
     places = members.unionByName(centers).join(sets.select(F.col("set_id").alias("dst"), F.col("first").alias("doc_id")), "dst")
     places = stored(places.select("doc_id", "src", "fan", "dst"), "near-duplicate-places")
-    rows = _texts_of(docs, places).join(places, "doc_id").select("src", "fan", "dst", "text")
+    rows = texts_of(docs, places).join(places, "doc_id").select("src", "fan", "dst", "text")
     rows = rows.repartition("src", "fan").sortWithinPartitions("src", "fan", F.col("src") != F.col("dst"))
     return rows.select("src", "dst", "text").mapInPandas(_compare, "src long, dst long")
 
