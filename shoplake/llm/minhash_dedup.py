@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.common import slices, stored
-from shoplake.llm.shingling import mixed, overlap_reaches, set_id, texts_of, word_shingles
+from shoplake.llm.shingling import mixed, overlap_reaches, parities, set_id, texts_of, word_shingles
 from shoplake.operators.graph import connected_components
 
 #: Words of a shingle.
@@ -29,8 +29,10 @@ PERCENT = 80
 #: Bands and the places of each: a pair at 80 % shares no bucket once in 130,000 times, one at 50 % shares one in 5.
 BANDS, ROWS = 64, 8
 PLACES = BANDS * ROWS
-#: Places on whose last bit two sketches may differ. At 80 % overlap 51 do on average; over 92 once in a billion times.
-MOST_DIFFERENT = 92
+#: Places on whose last bit two sketches may differ. At 80 % overlap 51 do on average; over 82 once in 100,000 times.
+MOST_DIFFERENT = 82
+#: Words of 64 parities, which tell sets of up to some thousand shingles apart far more sharply.
+PARITY_WORDS = 16
 #: Texts that one task compares with a text at most, and members of a bucket that meet in one task.
 FAN, CELL = 128, 1024
 
@@ -77,18 +79,23 @@ def _describe(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own = word_shingles(text, SHINGLE)
             key = set_id(own)
             sketch = places(own) if key is not None and key not in seen else None
-            rows.append((len(own), key, None if sketch is None else buckets(sketch), None if sketch is None else last_bits(sketch)))
+            given = (None, None, None) if sketch is None else (buckets(sketch), last_bits(sketch), parities(own, PARITY_WORDS))
+            rows.append((len(own), key, *given))
             if key is not None:
                 seen.add(key)
-        sizes, keys, found, bits = zip(*rows, strict=True) if rows else ((), (), (), ())
-        yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_shingles": sizes, "set_id": pd.array(keys, "Int64"), "buckets": found, "bits": bits})
+        sizes, keys, found, bits, odd = zip(*rows, strict=True) if rows else ((), (), (), (), ())
+        yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_shingles": sizes, "set_id": pd.array(keys, "Int64"), "buckets": found, "bits": bits, "odd": odd})
+
+
+def _differing(a: str, b: str, words: int) -> Column:
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(words)), F.lit(0))
 
 
 def _near(a: str, b: str) -> Column:
-    """Whether sizes and sketches of two sets, in structs ``a`` and ``b``, allow a link."""
+    """Whether sizes, parities and sketches of two sets, in structs ``a`` and ``b``, allow a link."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differ = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(PLACES // 64)), F.lit(0))
-    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * PERCENT) & (differ <= MOST_DIFFERENT)
+    alike = _differing(f"{a}.odd", f"{b}.odd", PARITY_WORDS) * (100 + PERCENT) <= (n_a + n_b) * (100 - PERCENT)
+    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * PERCENT) & alike & (_differing(f"{a}.bits", f"{b}.bits", PLACES // 64) <= MOST_DIFFERENT)
 
 
 def _compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,7 +153,7 @@ def pairs_apart(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataF
     told = stored(told, "minhash-members")
     several = told.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.ceil(F.count("*") / CELL).cast("int").alias("cells"))
     rows = told.join(several.filter("least != most").select("bucket", "cells"), "bucket")
-    rows = rows.join(sets.select("set_id", F.struct(F.col("n_shingles").alias("n"), "bits").alias("own")), "set_id")
+    rows = rows.join(sets.select("set_id", F.struct(F.col("n_shingles").alias("n"), "bits", "odd").alias("own")), "set_id")
     rows = stored(rows.withColumn("cell", F.pmod(F.xxhash64("set_id"), "cells").cast("int")), "minhash-apart")
     every = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
     a = rows.select("bucket", F.col("cell").alias("i"), every.alias("j"), F.col("set_id").alias("src"), F.col("group").alias("group_a"), F.col("own").alias("a"))
@@ -165,15 +172,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     gives an empty result.
     """
     texts = docs.select("doc_id", "text")
-    described = stored(texts.mapInPandas(_describe, "doc_id long, n_shingles long, set_id long, buckets array<long>, bits array<long>"), "minhash-sketches")
-    sets = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"), F.max("bits").alias("bits"))
+    described = stored(texts.mapInPandas(_describe, "doc_id long, n_shingles long, set_id long, buckets array<long>, bits array<long>, odd array<long>"), "minhash-sketches")
+    sets = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"), F.max("bits").alias("bits"), F.max("odd").alias("odd"))
     sets = stored(sets, "minhash-sets")
 
     rows = described.select(F.explode("buckets").alias("bucket"), "set_id")
     shared = rows.groupBy("bucket").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).filter("least != most")
     members = stored(rows.join(shared.select("bucket"), "bucket", "left_semi").distinct(), "minhash-buckets")
 
-    of_set = sets.select("set_id", F.struct(F.col("n_shingles").alias("n"), "bits").alias("own"))
+    of_set = sets.select("set_id", F.struct(F.col("n_shingles").alias("n"), "bits", "odd").alias("own"))
     stars = stored(star_edges(members), "minhash-stars")
     near = stars.join(of_set.select(F.col("set_id").alias("src"), F.col("own").alias("a")), "src")
     near = near.join(of_set.select(F.col("set_id").alias("dst"), F.col("own").alias("b")), "dst").filter(_near("a", "b")).select("src", "dst")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.common import stored
-from shoplake.llm.shingling import mixed, overlap_reaches, set_id, texts_of, word_shingles
+from shoplake.llm.shingling import mixed, overlap_reaches, parities, set_id, texts_of, word_shingles
 from shoplake.operators.graph import connected_components
 
 #: Words of a shingle.
@@ -53,13 +53,7 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def sketch(own: np.ndarray) -> np.ndarray:
-    """For each of many places, whether an odd number of shingles falls there.
-
-    A shingle that only one of two sets has turns one bit, so sets differ in at
-    least as many shingles as their sketches differ in bits.
-    """
-    odd = np.bincount((own >> np.uint64(32)) * np.uint64(64 * _SKETCH) >> np.uint64(32), minlength=64 * _SKETCH) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64)
+    return parities(own, _SKETCH)
 
 
 def _may_link(a: str, b: str) -> Column:

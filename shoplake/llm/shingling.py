@@ -44,6 +44,16 @@ def set_id(own: np.ndarray) -> int | None:
     return int(mixed(mixed(own).sum(keepdims=True) + np.uint64(len(own))).view(np.int64)[0]) if len(own) else None
 
 
+def parities(own: np.ndarray, words: int) -> np.ndarray:
+    """For each bit of ``words`` 64-bit words, whether an odd number of hashes falls there.
+
+    A hash that only one of two sets has turns one bit, so sets differ in at
+    least as many hashes as their parities differ in bits.
+    """
+    odd = np.bincount((own >> np.uint64(32)) * np.uint64(64 * words) >> np.uint64(32), minlength=64 * words) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def overlap_reaches(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether ``percent`` of the union of two sorted sets is common to both."""
     if len(a) > len(b):
