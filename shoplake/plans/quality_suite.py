@@ -340,27 +340,33 @@ def accepted_values_violations(spark: SparkSession, tables_dir: str) -> DataFram
     return _pass_fail(out.select("model", "column_name", "violations"))
 
 
+#: References between base tables, beside those of the models: child, column, parent, its key.
+BASE_REFERENCES = [
+    ("orders", "customer_id", "customer", "customer_id"),
+    ("order_items", "order_id", "orders", "order_id"),
+    ("order_items", "product_id", "products", "product_id"),
+]
+MODEL_REFERENCES = [
+    ("customers_summary", "customer_id", "stg_customers", "customer_id"),
+    ("customer_metrics", "customer_id", "stg_customers", "customer_id"),
+]
+
+
+def base_tables(models: Models) -> dict[str, DataFrame]:
+    """The base tables under the names that rules and reports use."""
+    return {"orders": models.base["orders"], "order_items": models.base["order_items"], "customer": models.base["customers"], "products": models.base["products"]}
+
+
+def reference_rules() -> list[Rule]:
+    return [Rule(child, col, "relationship", {"parent": parent, "field": key}) for child, col, parent, key in BASE_REFERENCES]
+
+
 def relationship_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Child rows whose non-null reference is missing from the parent."""
     models = Models.from_feeds(spark, tables_dir)
-    tables = {
-        "customers_summary": models.customers_summary,
-        "customer_metrics": models.customer_metrics,
-        "stg_customers": models.stg_customers,
-        "orders": models.base["orders"],
-        "order_items": models.base["order_items"],
-        "customer": models.base["customers"],
-        "products": models.base["products"],
-    }
-    specs = [
-        ("customers_summary", "customer_id", "stg_customers", "customer_id"),
-        ("customer_metrics", "customer_id", "stg_customers", "customer_id"),
-        ("orders", "customer_id", "customer", "customer_id"),
-        ("order_items", "order_id", "orders", "order_id"),
-        ("order_items", "product_id", "products", "product_id"),
-    ]
+    tables = base_tables(models) | _models(models, ("customers_summary", "customer_metrics", "stg_customers"))
     parts = []
-    for child, col, parent, fld in specs:
+    for child, col, parent, fld in MODEL_REFERENCES + BASE_REFERENCES:
         orphans = quality.check_relationship(tables[child].select(col), col, tables[parent], fld)
         parts.append(
             orphans.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
@@ -373,6 +379,19 @@ def relationship_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pass_fail(out)
 
 
+def mart_rules(as_of: dt.date = DEFAULT_AS_OF) -> list[Rule]:
+    """The suite's not-null and range rules that none of the reports above covers."""
+    told = {(m, c, "not_null") for m, cols in NOT_NULL_RULES for c in cols} | {(m, c, "range") for m, c, *_ in RANGE_RULES}
+    return [r for r in default_rules(as_of) if r.kind in ("not_null", "range") and (r.model, r.column, r.kind) not in told]
+
+
+def mart_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs and out-of-range values of the sales, product, payment, region and retention marts, and of the remaining customer metrics."""
+    models = Models.from_feeds(spark, tables_dir)
+    rules = mart_rules(models.as_of)
+    return run_rules(_models(models, {r.model for r in rules}), rules)
+
+
 def email_format_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged customers whose non-null email does not match the accepted pattern."""
     stg = Models.from_feeds(spark, tables_dir).stg_customers

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.functions.columns import drop_date_of
+from shoplake.operators import series
 from shoplake.plans.store import is_missing
 from shoplake.session import new_run_dir
 from shoplake.sources.tables import read_run_results
@@ -160,16 +161,42 @@ def data_freshness(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFA
 
 
 def model_duration_trend(spark: SparkSession, tables_dir: str, window: int = 7) -> DataFrame:
-    """Each timed model run with the mean over that model's last ``window`` timed runs."""
+    """Each timed model run with the mean over that model's last ``window`` timed runs.
+
+    A model's runs spread over several tasks, however many it has.
+    """
     log = _models_only(run_log(spark, tables_dir)).filter(F.col("execution_time").isNotNull())
-    w = Window.partitionBy("model_name").orderBy("execution_date", "run_id", "entry_no").rowsBetween(-(window - 1), 0)
-    return log.select(
+    rows = series.numbered(log, "model_name", drop_date_of("execution_date"), ["execution_date", "run_id", "entry_no"])
+    last = Window.partitionBy("model_name", "group").orderBy("number").rowsBetween(-(window - 1), 0)
+    rows = series.grouped(rows, look_back=window - 1).withColumn("rolling_avg_7", F.avg("execution_time").over(last)).filter("own")
+    return rows.select("run_id", "entry_no", "model_name", "execution_date", "execution_time", "rolling_avg_7")
+
+
+def quality_results_history(spark: SparkSession, tables_dir: str, group_rows: int = series.GROUP_ROWS) -> DataFrame:
+    """Pass or fail of each quality rule in every run, with regressions and since when the rule has been failing.
+
+    A rule fails in a run if any of its entries failed or ended in an error, and
+    passes if any passed or warned; a run in which it was only skipped has no
+    row. ``failing_since`` is the first run of the unbroken series of failures.
+    """
+    log = run_log(spark, tables_dir).filter(F.col("unique_id").startswith("test.") & (F.size(F.split("unique_id", r"\.", -1)) >= 3))
+    failed, passed = F.bool_or(F.col("status").isin("fail", "error")), F.bool_or(F.col("status").isin("pass", "warn"))
+    results = log.groupBy(F.col("model_name").alias("rule"), "run_id", F.col("execution_date").alias("run_at")).agg(
+        F.when(failed, F.lit("fail")).when(passed, F.lit("pass")).alias("result")
+    )
+    rows = series.numbered(results.filter("result is not null"), "rule", drop_date_of("run_at"), ["run_at", "run_id"])
+    before = F.lag("result").over(Window.partitionBy("rule", "group").orderBy("number"))
+    rows = series.grouped(rows, look_back=1, size=group_rows).withColumn("previous_result", before).filter("own")
+    began = F.when((F.col("result") == "fail") & ~F.col("previous_result").eqNullSafe("fail"), F.col("run_at"))
+    rows = series.last_so_far(rows, "rule", began, "began")
+    return rows.select(
+        "rule",
         "run_id",
-        "entry_no",
-        "model_name",
-        "execution_date",
-        "execution_time",
-        F.avg("execution_time").over(w).alias("rolling_avg_7"),
+        "run_at",
+        "result",
+        "previous_result",
+        ((F.col("result") == "fail") & F.col("previous_result").eqNullSafe("pass")).alias("is_regression"),
+        F.when(F.col("result") == "fail", F.col("began")).alias("failing_since"),
     )
 
 
