@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.upsert import DROP
+from shoplake.plans.daily import ENTITIES, run_records, step_counts
 from shoplake.plans.loading import load_entity
-from shoplake.plans.store import TableStore
+from shoplake.plans.store import TableStore, write_counted
 from shoplake.schemas import ORDERS
 from shoplake.session import new_run_dir
 from shoplake.sources import landing_csv as csv
@@ -61,3 +64,29 @@ def load_orders_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = csv.kept(parsed, csv.ORDER_SCHEMA).withColumn(DROP, csv.drop_date_from_path(F.col("file_name")))
     records = good.select(DROP, *ORDERS.columns)
     return load_entity(TableStore(spark, f"{root}/base"), records, ORDERS)
+
+
+#: The name under which reports show each entity's files.
+FILES = {"orders": "orders", "order_items": "order_items", "customers": "customer", "products": "products"}
+
+
+def run_from_files(spark: SparkSession, lines: DataFrame, root: str, as_of: dt.date | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """The whole daily run from the CSV landing files of all four entities: (phase, step, row_count).
+
+    ``lines`` has the files' physical lines, in folders landing/<entity>/<date>/.
+    Records are parsed once with the entity's fixed schema. Malformed ones go to
+    the table ``root``/rejects/<entity>, with their reason; the others of one date
+    form one drop, which is loaded as if it came from the feeds. The result has
+    the rejected records of each entity and the rows of every base table and model.
+    """
+    records, rejects = {}, []
+    for entity in ENTITIES:
+        parsed_path = f"{root}/parsed/{entity.name}"
+        csv.parse_files(lines, f"landing/{entity.name}/", entity.record_schema).write.parquet(parsed_path)
+        parsed = spark.read.parquet(parsed_path)
+        rejects.append(("reject", FILES[entity.name], write_counted(csv.rejected(parsed), f"{root}/rejects/{entity.name}")))
+        good = csv.kept(parsed, entity.record_schema).withColumn(DROP, csv.drop_date_from_path(F.col("file_name")))
+        records[entity.name] = good.select(DROP, *entity.columns)
+    run_records(spark, records, root, as_of, now)
+    counts = step_counts(spark, root, ("load", "model")).select("phase", "step", "row_count")
+    return spark.createDataFrame(rejects, "phase string, step string, row_count long").unionByName(counts)

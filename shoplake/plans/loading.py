@@ -10,6 +10,7 @@ the quarantine of conflicting keys as a new version and commits it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,7 @@ def last_complete(store: TableStore, table: str, records: DataFrame) -> Commit |
     good = None
     for commit in history:
         rows = sum(n for day, n in landed.items() if (good is None or day > good.last_drop) and day <= commit.last_drop)
-        if rows > commit.rows:
+        if rows > commit.pending_rows:
             break
         good = commit
     return good
@@ -82,6 +83,7 @@ def load_entity(
     through: str | dt.date | None = None,
     changed_only: bool = False,
     commit: bool = True,
+    before_commit: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Apply the drops after the last complete one and commit the result.
 
@@ -89,6 +91,8 @@ def load_entity(
     at a drop date (inclusive). ``changed_only`` keeps the batch id of rows
     re-sent unchanged. With ``commit=False`` the version is written but not
     committed, which is what a job stopped before its commit leaves behind.
+    ``before_commit`` is called between the two; an error there leaves the table
+    as it was.
     Returns the base table as it stands after the call.
     """
     table = entity.name
@@ -112,6 +116,8 @@ def load_entity(
         version = store.stage(table, {"data": new_base, "quarantine": held})
     finally:
         outcomes.unpersist()
+    if before_commit is not None:
+        before_commit()
     if commit:
         store.commit(table, version, stats["lo"], stats["hi"], stats["n"])
     return records.sparkSession.read.parquet(f"{version}/data")

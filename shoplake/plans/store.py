@@ -15,7 +15,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -27,6 +27,7 @@ COMMIT_SCHEMA = StructType(
         StructField("last_drop", DateType()),
         StructField("pending_rows", LongType()),
         StructField("committed_at", TimestampType()),
+        StructField("rows", LongType()),
     ]
 )
 
@@ -37,7 +38,9 @@ class Commit:
     version: str
     first_drop: dt.date | None
     last_drop: dt.date | None
-    rows: int = 0
+    pending_rows: int = 0
+    #: Rows of the version's table.
+    rows: int | None = None
 
 
 def is_missing(error: AnalysisException) -> bool:
@@ -45,8 +48,15 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
+def write_counted(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
+    """Write ``df`` as Parquet and return its row count, taken in the same pass."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return seen.get.get("rows", 0)
+
+
 def _commit(row: Row) -> Commit:
-    return Commit(row["seq"], row["version"], row["first_drop"], row["last_drop"], row["pending_rows"])
+    return Commit(row["seq"], row["version"], row["first_drop"], row["last_drop"], row["pending_rows"], row["rows"])
 
 
 class TableStore:
@@ -55,6 +65,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._rows: dict[str, int] = {}
 
     def _table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -101,10 +112,15 @@ class TableStore:
         return self.spark.read.parquet(f"{c.version}/{part}")
 
     def stage(self, table: str, parts: dict[str, DataFrame]) -> str:
-        """Write a new, not yet visible version; returns its folder."""
+        """Write a new, not yet visible version; returns its folder.
+
+        The rows of its part ``data`` are counted while they are written.
+        """
         version = f"{self._table_dir(table)}/v-{uuid.uuid4().hex}"
         for name, df in parts.items():
-            df.write.mode("errorifexists").parquet(f"{version}/{name}")
+            written = write_counted(df, f"{version}/{name}")
+            if name == "data":
+                self._rows[version] = written
         return version
 
     def commit(self, table: str, version: str, first_drop, last_drop, pending_rows: int) -> Commit:
@@ -112,24 +128,43 @@ class TableStore:
         last = self.last_commit(table)
         seq = 1 if last is None else last.seq + 1
         now = dt.datetime.now(dt.timezone.utc)
-        row = self.spark.createDataFrame([(seq, version, first_drop, last_drop, pending_rows, now)], COMMIT_SCHEMA)
+        rows = self._rows.get(version)
+        row = self.spark.createDataFrame([(seq, version, first_drop, last_drop, pending_rows, now, rows)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self._table_dir(table)}/_commits")
-        return Commit(seq, version, first_drop, last_drop, pending_rows)
+        return Commit(seq, version, first_drop, last_drop, pending_rows, rows)
+
+
+def register_table(spark: SparkSession, name: str, path: str, namespace: str | None = None, root: str | None = None) -> None:
+    """Make the Parquet files under ``path`` the catalog table ``<namespace>.<name>``.
+
+    ``namespace`` is trimmed; without one the table lands in ``default``. A new
+    namespace keeps its folder under ``root``. The table only points at the
+    files: registering another version leaves those of the last one in place.
+    """
+    ns = namespace_name(namespace)
+    if ns != "default":
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`" + (f" LOCATION '{root.rstrip('/')}/{ns}'" if root else ""))
+    spark.sql(f"DROP TABLE IF EXISTS `{ns}`.`{name}`")
+    spark.catalog.createTable(f"`{ns}`.`{name}`", path=path, source="parquet")
+
+
+def namespace_name(namespace: str | None) -> str:
+    return namespace.strip() if namespace and namespace.strip() else "default"
 
 
 def publish_table(df: DataFrame, name: str, root: str, namespace: str | None = None) -> DataFrame:
     """Rebuild a model in full as a new version under ``root``/<namespace>/<name>.
 
-    ``namespace`` is trimmed; without one the model lands in ``default``. The
-    version is committed in the namespace's table store (earlier versions are
-    left in place) and registered as a temporary view ``<namespace>_<name>``
-    (and ``name`` itself) for SQL users of the session.
+    The version is committed in the namespace's table store (earlier versions are
+    left in place) and becomes the catalog table ``<namespace>.<name>`` and, for
+    the session, the temporary views ``<namespace>_<name>`` and ``name``.
     """
-    ns = namespace.strip() if namespace and namespace.strip() else "default"
-    store = TableStore(df.sparkSession, f"{root.rstrip('/')}/{ns}")
+    spark, ns = df.sparkSession, namespace_name(namespace)
+    store = TableStore(spark, f"{root.rstrip('/')}/{ns}")
     version = store.stage(name, {"data": df})
     store.commit(name, version, None, None, 0)
-    published = df.sparkSession.read.parquet(f"{version}/data")
+    register_table(spark, name, f"{version}/data", ns, root)
+    published = spark.read.parquet(f"{version}/data")
     published.createOrReplaceTempView(f"{ns}_{name}")
     published.createOrReplaceTempView(name)
     return published

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StructType
+from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, StringType, StructType
 
 from shoplake.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
 
@@ -41,7 +41,7 @@ OPEN_FROM_INSIDE = rf'^{_QUOTED}(?:\z|"[^,]*+,{_WHOLE_FIELDS}"{_QUOTED}\z)'
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+BOOLEAN_PATTERN = r"^(true|false)\z"
 
 ORDER_FILES = "landing/orders/"
 CUSTOMER_FILES = "landing/customers/"
@@ -129,7 +129,9 @@ def _convert(value: Column, dtype) -> tuple[Column, Column]:
         parsed = F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date")
         out = F.when(value.rlike(DATE_PATTERN) & (F.year(parsed) >= 1), parsed)
     elif isinstance(dtype, DecimalType):
-        out = F.when(value.rlike(AMOUNT_PATTERN), value.try_cast(dtype))
+        out = F.when(value.rlike(rf"^[+-]?[0-9]+(\.[0-9]{{1,{dtype.scale}}})?\z"), value.try_cast(dtype))
+    elif isinstance(dtype, BooleanType):
+        out = F.when(value.rlike(BOOLEAN_PATTERN), value.try_cast(dtype))
     else:
         return value, F.lit(True)
     return out, value.isNull() | out.isNotNull()
@@ -194,3 +196,29 @@ def read_csv(spark, paths, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """(well-formed records, rejects) of CSV landing files with a header line."""
     parsed = parse(records(read_landing_files(spark, paths)), schema).filter(~F.col("is_header"))
     return kept(parsed, schema), rejected(parsed)
+
+
+def to_record(schema: StructType) -> Column:
+    """The CSV record of a row: text quoted, NULL as nothing, so that parsing gives back each value exactly."""
+    fields = []
+    for f in schema.fields:
+        quoted = F.concat(F.lit('"'), F.replace(F.col(f.name), F.lit('"'), F.lit('""')), F.lit('"'))
+        fields.append(F.coalesce(quoted if isinstance(f.dataType, StringType) else F.col(f.name).cast("string"), F.lit("")))
+    return F.concat_ws(",", *fields)
+
+
+def to_landing_lines(records: DataFrame, folder: str, schema: StructType, drop: str, rows_per_file: int = 5000) -> DataFrame:
+    """The physical lines of landing files that hold ``records``: one folder per value of the date column ``drop``.
+
+    Each drop is dealt into files of about ``rows_per_file`` records, with a
+    header each. Values can hold line breaks, so a record can span lines.
+    """
+    files = records.groupBy(F.col(drop).alias("_of")).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    rows = records.join(files, F.col(drop) == F.col("_of")).withColumn("record", to_record(schema))
+    name = F.concat(F.lit(f"landing/{folder}/"), F.date_format(drop, "yyyy-MM-dd"), F.lit("/feed-"), F.pmod(F.xxhash64("record"), F.col("_files")), F.lit(".csv"))
+    rows = rows.select(name.alias("file_name"), "record", F.split("record", "\n", -1).alias("lines"))
+    before = Window.partitionBy("file_name").orderBy("record").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("before", F.coalesce(F.sum(F.size("lines")).over(before), F.lit(0)))
+    body = rows.select("file_name", "before", F.posexplode("lines").alias("at", "line")).select("file_name", (F.col("before") + F.col("at") + 2).alias("line_no"), "line")
+    header = rows.select("file_name").distinct().select("file_name", F.lit(1).cast("long").alias("line_no"), F.lit(",".join(schema.fieldNames())).alias("line"))
+    return header.unionByName(body)

@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from shoplake.plans import daily
 from shoplake.plans.daily import MART_LEVELS, run_daily
-from shoplake.plans.models import Models
+from shoplake.plans.models import DEFAULT_AS_OF, DEFAULT_NOW, Models
+from shoplake.plans.quality_suite import base_tables, default_rules, reference_rules, relationship_violations
+from shoplake.plans.runlog import flatten_run_results
 from shoplake.plans.store import TableStore
+from shoplake.operators.upsert import replay, with_drop_date
+from shoplake.schemas import ORDERS
 from shoplake.session import new_run_dir
+from shoplake.sources.tables import read_feed, read_run_results
 from tests.sql_compare import same_frames
 
 
 def test_daily_run_builds_every_mart_and_resumes(spark, small):
     root = new_run_dir(spark, "test-daily")
-    log = run_daily(spark, small, root, batch_id="run-1")
+    log = run_daily(spark, small, root, DEFAULT_AS_OF, DEFAULT_NOW, batch_id="run-1")
     assert log.filter(F.col("status") != "success").count() == 0
     assert {r.model_name for r in log.collect()} >= set(sum(MART_LEVELS, []))
     expected = Models.from_feeds(spark, small)
@@ -24,28 +29,58 @@ def test_daily_run_builds_every_mart_and_resumes(spark, small):
     ok, why = same_frames(stored.customer_metrics, expected.customer_metrics)
     assert ok, why
     quality = spark.read.parquet(f"{root}/quality_results")
-    assert quality.count() == 100
+    rules = len(default_rules()) + len(reference_rules())
+    assert quality.count() == rules
     store = TableStore(spark, f"{root}/base")
     seq = store.last_commit("orders").seq
-    run_daily(spark, small, root, batch_id="run-2")
+    run_daily(spark, small, root, DEFAULT_AS_OF, DEFAULT_NOW, batch_id="run-2")
     whole = spark.read.parquet(f"{root}/run_log")
     tool = whole.filter("run_id is not null")
     assert tool.count() == tool.select("run_id", "entry_no").distinct().count()  # each run of the tool is logged once
     assert store.last_commit("orders").seq == seq  # no new drops: nothing committed
-    assert spark.read.parquet(f"{root}/quality_results").count() == 200
+    assert spark.read.parquet(f"{root}/quality_results").count() == 2 * rules
 
 
 def test_a_failed_run_is_logged(spark, small, monkeypatch):
     root = new_run_dir(spark, "test-failed")
 
-    def fail(*args):
+    def fail(*args, **options):
         raise RuntimeError("no disk")
 
     monkeypatch.setattr(daily, "load_entity", fail)
     with pytest.raises(RuntimeError, match="no disk"):
         run_daily(spark, small, root, batch_id="run-1")
     own = spark.read.parquet(f"{root}/run_log").filter("batch_id = 'run-1'").collect()
-    assert own and {r.status for r in own} == {"error"}
+    status = {r.unique_id: r.status for r in own}
+    assert {u for u, s in status.items() if s == "error"} == {f"load.shoplake.{n}" for n in ("orders", "order_items", "customers", "products")}
+    assert all(s == "skipped" for u, s in status.items() if not u.startswith("load."))
+
+
+def test_summary_counts_every_table_and_rule(spark, small):
+    got = {(r.phase, r.step): r.row_count for r in daily.daily_run_summary(spark, small).collect()}
+    models = Models.from_feeds(spark, small)
+    for name in (*Models.STAGING, *Models.MARTS):
+        assert got["model", name] == getattr(models, name).count(), name
+    for name, df in base_tables(models).items():
+        assert got["load", name] == df.count(), name
+    for r in relationship_violations(spark, small).collect():
+        assert got["relationship", f"{r.child}.{r.column_name}"] == r.violations
+    assert got["log", "run_results"] == flatten_run_results(read_run_results(spark, small)).count()
+    assert len(got) == 4 + 14 + 1 + len(default_rules()) + len(reference_rules())
+    assert spark.table("default.monthly_sales_summary").count() == got["model", "monthly_sales_summary"]
+
+
+def test_second_run_repairs_a_failed_one(spark, small):
+    """The last drop is still landing in the first run, whose product load fails."""
+    runs = {(r.run_no, r.step): (r.status, r.row_count) for r in daily.daily_run_recovery(spark, small).collect()}
+    assert runs[1, "products"] == ("error", 0)
+    assert {runs[1, n] for n in (*Models.STAGING, *Models.MARTS)} == {("skipped", None)}
+    early = read_feed(spark, small, ORDERS).filter("loaded_at < timestamp '2025-08-01 23:00:00+00:00'")
+    assert runs[1, "orders"] == ("success", replay(with_drop_date(early), ORDERS).count())
+    models = Models.from_feeds(spark, small)
+    for name in (*Models.STAGING, *Models.MARTS):
+        assert runs[2, name] == ("success", getattr(models, name).count()), name
+    assert runs[2, "products"] == ("success", models.base["products"].count())
 
 
 def test_incremental_mart_resumes_after_a_stop(spark, small):

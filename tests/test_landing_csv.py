@@ -5,6 +5,11 @@ import datetime as dt
 import io
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from shoplake.operators.upsert import DROP
+from shoplake.plans.daily import ENTITIES
+from shoplake.plans.loading import feed_records
 from shoplake.sources import landing_csv as lc
 
 HEADER = "order_id,customer_id,order_date,shipping_address,order_status,payment_method,total_amount"
@@ -229,3 +234,14 @@ def test_odd_quotes_read_as_the_csv_module_reads_them(spark, monkeypatch):
         recs = lc.records(lines_df(spark, {FILE: rows})).filter("not is_header").orderBy("line_no")
         got = [[v or "" for v in r.fields] for r in recs.select(lc.split_fields(recs.raw_record).alias("fields")).collect()]
         assert got == expected
+
+
+def test_written_files_give_back_every_value(spark, data_root):
+    """All feeds, with their quotes, line breaks, empty texts and nulls."""
+    for entity in ENTITIES:
+        records = feed_records(spark, f"{data_root}/odd", entity).select(DROP, *entity.columns)
+        lines = lc.to_landing_lines(records, entity.name, entity.record_schema, DROP, rows_per_file=300)
+        parsed = lc.parse_files(lines, f"landing/{entity.name}/", entity.record_schema)
+        assert lc.rejected(parsed).count() == 0
+        back = lc.kept(parsed, entity.record_schema).withColumn(DROP, lc.drop_date_from_path(F.col("file_name"))).select(DROP, *entity.columns)
+        assert back.exceptAll(records).count() == 0 and records.exceptAll(back).count() == 0, entity.name
