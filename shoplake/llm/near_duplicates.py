@@ -16,10 +16,10 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import stored
+from shoplake.llm.common import slices, stored
 from shoplake.llm.shingling import mixed, overlap_reaches, parities, set_id, texts_of, word_shingles
 from shoplake.operators.graph import connected_components
 
@@ -38,6 +38,8 @@ BAND = 1.6
 _BANDS = np.array(list(accumulate(range(64), lambda size, _: max(size + 1, int(size * BAND)), initial=1)))
 #: Texts that one task compares with a text at most.
 FAN = 128
+#: A signature is hot if so many sets of a sample, one of each ``HOT_SAMPLE``, have it; the most frequent ones count.
+HOT_SAMPLE, HOT_SETS, HOT_SIGNATURES = 32, 64, 1 << 16
 _BITS = 1 << 23
 #: Bits of the sketch that rules out pairs without their texts, as words of 64 bits.
 _SKETCH = 16
@@ -105,11 +107,17 @@ def signatures(own: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 def _common(texts: DataFrame) -> np.ndarray:
     """A table of bits: whether shingles with these last bits are common."""
+    last = np.uint64(_BITS - 1)
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             held = [shingles(t) for t in part["text"]]
-            found, n = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0, int))
+            seen = np.zeros(_BITS, np.uint8)  # counts shingles roughly, never too low, so that few are left to count exactly
+            for own in held:
+                at = own & last
+                seen[at] += seen[at] < COMMON_TEXTS
+            often = [own[seen[own & last] >= COMMON_TEXTS] for own in held]
+            found, n = np.unique(np.concatenate(often), return_counts=True) if often else (np.zeros(0, np.uint64), np.zeros(0, int))
             yield pd.DataFrame({"shingle": found[n >= COMMON_TEXTS].view(np.int64), "texts": n[n >= COMMON_TEXTS]})
 
     found = texts.mapInPandas(count, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
@@ -126,7 +134,7 @@ def _describe(texts: DataFrame, common: np.ndarray) -> DataFrame:
     def describe(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = np.unpackbits(bits.value).astype(bool)
         seen: set[int] = set()
-        for part in parts:
+        for part in slices(parts):
             rows = []
             for text in part["text"]:
                 own = shingles(text)
@@ -136,7 +144,7 @@ def _describe(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 if key is not None:
                     seen.add(key)
             sizes, keys, found, sketches = zip(*rows, strict=True) if rows else ((), (), (), ())
-            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": sizes, "set_id": pd.array(keys, "Int64"), "signatures": found, "sketch": sketches})
+            yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_shingles": sizes, "set_id": pd.array(keys, "Int64"), "signatures": found, "sketch": sketches})
 
     return texts.select("doc_id", "text").mapInPandas(describe, "doc_id long, n_shingles long, set_id long, signatures array<long>, sketch array<long>")
 
@@ -187,10 +195,22 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.select("src", "dst", F.coalesce("own", "dst").alias("own"), F.coalesce("center", "src").alias("center")).filter("own != center").drop("center")
 
 
+def _hot_signatures(rows: DataFrame) -> DataFrame:
+    """At most ``HOT_SIGNATURES`` signatures that very many sets have, found from a sample of the sets."""
+    sample = rows.filter(F.pmod(F.xxhash64("set_id", F.lit(5)), F.lit(HOT_SAMPLE)) == 0).distinct()
+    return sample.groupBy("signature").count().filter(F.col("count") >= HOT_SETS).orderBy(F.desc("count"), "signature").limit(HOT_SIGNATURES).select("signature")
+
+
 def _of_several_sets(rows: DataFrame) -> DataFrame:
-    """The ``rows`` (signature, set_id) of signatures that more than one set has; each task counts its own rows first."""
-    ends = rows.groupBy("signature").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
-    return rows.join(ends.filter("least != most").select("signature"), "signature", "left_semi")
+    """The ``rows`` (signature, set_id) of signatures that more than one set has.
+
+    All rows are shuffled once. Those of hot signatures, known to have many
+    sets, stay out of it, so no task gets a large part of all rows.
+    """
+    hot = F.broadcast(stored(_hot_signatures(rows), "near-duplicate-hot"))
+    of_one = Window.partitionBy("signature")
+    rest = rows.join(hot, "signature", "left_anti").withColumn("least", F.min("set_id").over(of_one)).withColumn("most", F.max("set_id").over(of_one))
+    return rest.filter("least != most").select("signature", "set_id").unionByName(rows.join(hot, "signature", "left_semi"))
 
 
 def _once(shared: DataFrame) -> DataFrame:

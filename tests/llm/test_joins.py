@@ -50,11 +50,14 @@ def test_signatures_meet_for_all_linked_sets():
             assert near.linked(a, b) and set(near.signatures(a, common)) & set(near.signatures(b, common))
 
 
-def test_shared_signatures_are_found_without_sorting_them_in_one_task(spark):
-    rows = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (2, 6), (3, 7)], "signature long, set_id long")
-    found = near._of_several_sets(rows)
-    assert sorted(map(tuple, found.collect())) == [(2, 5), (2, 6)]
-    assert "Window" not in found._jdf.queryExecution().toString()
+def test_shared_signatures_are_found_and_hot_ones_are_not_gathered(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (2, 6), (3, 7), *[(9, i) for i in range(300)]], "signature long, set_id long")
+    expected = sorted([(2, 5), (2, 6), *[(9, i) for i in range(300)]])
+    assert near._hot_signatures(rows).count() == 0
+    assert sorted(map(tuple, near._of_several_sets(rows).collect())) == expected
+    monkeypatch.setattr(near, "HOT_SETS", 4)
+    assert [r.signature for r in near._hot_signatures(rows).collect()] == [9]
+    assert sorted(map(tuple, near._of_several_sets(rows).collect())) == expected
 
 
 def test_sketches_differ_by_no_more_than_their_sets():
