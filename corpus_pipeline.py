@@ -21,10 +21,25 @@ LANGUAGE_SHARE = 0.4
 SHARDS = 8
 
 
+#: Columns that the stages read; any others are only carried along.
+_READ = ("doc_id", "text", "lang", "source")
+
+
+def _set_aside(docs: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with other names for the columns no stage reads, and the way back to ``docs``' own columns.
+
+    A stage can then add columns of any name without replacing one of the input.
+    """
+    names = {c: c if c in _READ else f"_carried_{i}" for i, c in enumerate(docs.columns)}
+    renamed = docs.select(*[F.col(f"`{c}`").alias(new) for c, new in names.items()])
+    return renamed, lambda found: found.select(*[F.col(new).alias(c) for c, new in names.items()])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with most of their letters in one of the languages that ``lang`` names."""
+    docs, restored = _set_aside(docs)
     found = language.with_language(docs, language.train_on(docs))
-    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= LANGUAGE_SHARE)).select(docs.columns)
+    return restored(found.filter((F.col("lang_pred") != "und") & (F.col("score") >= LANGUAGE_SHARE)))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,13 +56,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    docs, restored = _set_aside(docs)
     found = decontamination.find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return found.filter(F.size("leaks") == 0).select(docs.columns)
+    return restored(found.filter(F.size("leaks") == 0))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents as often as their source's weight asks for."""
-    return mixing.take_copies(mixing.mix_sources(docs)).select(docs.columns)
+    docs, restored = _set_aside(docs)
+    return restored(mixing.take_copies(mixing.mix_sources(docs)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
