@@ -147,39 +147,45 @@ def write_versions(write_rows: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def replay_changed_only(
+def changed_rows(
     records: DataFrame, entity: Entity, base: DataFrame | None = None, outcomes: DataFrame | None = None
 ) -> DataFrame:
-    """Like :func:`apply_to_base`, but a re-sent unchanged record writes nothing.
+    """The rows that drops insert or change, with the drop that last did as batch id.
 
-    A row keeps the batch id of the drop that last changed or first inserted
-    it. With an existing base, each touched key's base row takes part as the
-    first version, carrying its own batch id.
+    A re-sent record equal to the row it would replace writes nothing. With an
+    existing base, each touched key's base row takes part as the first version.
     """
     key = entity.key
     if outcomes is None:
         outcomes = drop_outcomes(records, entity)
-    new_writes = writes(outcomes, entity).withColumn("base_batch", F.lit(None).cast("string"))
+    new_writes = writes(outcomes, entity).withColumn("in_base", F.lit(False))
     nulls = _stamp(null_key_inserts(records, entity), entity, F.col(DROP))
     if base is not None:
         touched = new_writes.select(key).distinct()
         base_rows = base.filter(F.col(key).isNotNull()).join(touched, key, "left_semi")
-        as_writes = base_rows.select(
-            F.to_date("batch_id").alias(DROP), key, _row(entity).alias("row"), F.col("batch_id").alias("base_batch")
-        )
+        as_writes = base_rows.select(F.to_date("batch_id").alias(DROP), key, _row(entity).alias("row"), F.lit(True).alias("in_base"))
         new_writes = new_writes.unionByName(as_writes)
     versions = write_versions(new_writes, entity)
     last = versions.groupBy(key).agg(
         F.max(F.struct(DROP, "row")).alias("w"),
-        F.max(F.when(F.col("changed"), F.struct(DROP, "base_batch"))).alias("c"),
+        F.max(F.when(F.col("changed"), F.struct(DROP, "in_base"))).alias("c"),
     )
-    batch = F.coalesce(F.col("c.base_batch"), F.date_format(F.col(f"c.{DROP}"), "yyyy-MM-dd"))
-    keyed = last.select(F.col("w.row.*"), batch.alias("batch_id"))
-    out = keyed.unionByName(nulls)
-    if base is not None:
-        kept = base.join(new_writes.select(key).distinct(), key, "left_anti").select(*entity.columns, "batch_id")
-        out = kept.unionByName(out)
-    return out
+    written = last.filter(~F.col("c.in_base"))
+    return written.select(F.col("w.row.*"), F.date_format(F.col(f"c.{DROP}"), "yyyy-MM-dd").alias("batch_id")).unionByName(nulls)
+
+
+def replay_changed_only(
+    records: DataFrame, entity: Entity, base: DataFrame | None = None, outcomes: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`apply_to_base`, but a re-sent unchanged record writes nothing.
+
+    A row keeps the batch id of the drop that last changed or first inserted it.
+    """
+    changes = changed_rows(records, entity, base, outcomes)
+    if base is None:
+        return changes
+    kept = base.join(changes.filter(F.col(entity.key).isNotNull()).select(entity.key), entity.key, "left_anti")
+    return kept.select(*entity.columns, "batch_id").unionByName(changes)
 
 
 def change_counts(records: DataFrame, entity: Entity, base: DataFrame | None = None) -> DataFrame:

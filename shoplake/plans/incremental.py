@@ -16,19 +16,25 @@ from shoplake.schemas import ORDERS
 from shoplake.session import new_run_dir
 
 
-def touched_months(old_base: DataFrame | None, new_base: DataFrame, after: dt.date | None) -> DataFrame:
-    """Months (NULL included) whose staged orders may differ between two base versions.
+def touched_months(store: TableStore, old_version: str | None, new_version: str) -> DataFrame:
+    """Months (NULL included) whose orders may differ between two versions of the base orders.
 
-    Rows of the new version stamped by a drop after ``after`` (the old
-    version's last drop) are the written rows; their month and the month of
-    the row each replaced are touched.
+    If the new version builds on the old one, these are the months of the rows
+    written since, and of the rows they replaced. After a drop was loaded anew,
+    the versions are compared as a whole.
     """
-    written = new_base if after is None else new_base.filter(F.col("batch_id") > F.lit(after.isoformat()))
-    months = written.select(month_start("order_date").alias("month"))
-    if old_base is not None:
-        old = old_base.join(written.select("order_id").filter(F.col("order_id").isNotNull()), "order_id", "left_semi")
-        months = months.unionByName(old.select(month_start("order_date").alias("month")))
-    return months.distinct()
+    month = month_start("order_date").alias("month")
+    if old_version is None:
+        return store.open(ORDERS.name, new_version).select(month).distinct()
+    old = store.open(ORDERS.name, old_version)
+    written = store.changes_since(ORDERS.name, old_version, new_version)
+    if written is not None:
+        replaced = old.join(written.select("order_id").filter("order_id is not null"), "order_id", "left_semi")
+    else:
+        new = store.open(ORDERS.name, new_version).select(ORDERS.columns)
+        old = old.select(ORDERS.columns)
+        written, replaced = new.exceptAll(old), old.exceptAll(new)
+    return written.select(month).unionByName(replaced.select(month)).distinct()
 
 
 def refresh_monthly_sales(mart: DataFrame | None, new_base: DataFrame, months: DataFrame) -> DataFrame:
@@ -43,11 +49,10 @@ def refresh_monthly_sales(mart: DataFrame | None, new_base: DataFrame, months: D
     return kept.unionByName(fresh).orderBy(F.asc_nulls_last("month"))
 
 
-def drop_steps(records: DataFrame, months_per_step: int) -> list[dt.date]:
-    """Last drop date of each step of ``months_per_step`` calendar months of drops."""
-    step = F.floor((F.year(DROP) * 12 + F.month(DROP) - 1) / months_per_step)
-    rows = records.groupBy(step.alias("s")).agg(F.max(DROP).alias("last")).orderBy("s").collect()
-    return [r["last"] for r in rows]
+def drop_steps(records: DataFrame, single: int) -> list[dt.date]:
+    """Where to stop a replay: once before the last ``single`` drops, then after each of them."""
+    last = [r[DROP] for r in records.select(DROP).distinct().orderBy(F.desc(DROP)).limit(single + 1).collect()]
+    return last[::-1]
 
 
 MART = "monthly_sales_summary"
@@ -56,43 +61,33 @@ MART = "monthly_sales_summary"
 def refresh_mart(store: TableStore) -> None:
     """Bring the monthly mart up to the committed orders, recomputing only touched months.
 
-    The mart has its own commit log in the store; its last drop names the
-    orders version it was built from, which gives the "before" side.
+    The mart's commit names the very version of the orders it was made from, which
+    gives the "before" side, also when a drop has been loaded anew since.
     """
-    spark = store.spark
-    base_commit = store.last_commit(ORDERS.name)
-    mart_commit = store.last_commit(MART)
-    if base_commit is None:
+    base, mart = store.last_commit(ORDERS.name), store.last_commit(MART)
+    if base is None or (mart is not None and mart.source == base.version):
         return
-    if mart_commit is not None and mart_commit.last_drop == base_commit.last_drop:
-        return
-    old_version = store.version_through(ORDERS.name, mart_commit.last_drop) if mart_commit else None
-    old = spark.read.parquet(f"{old_version}/data") if old_version else None
-    new = store.read(ORDERS.name)
-    mart = store.read(MART)
-    after = mart_commit.last_drop if mart_commit else None
-    fresh = refresh_monthly_sales(mart, new, touched_months(old, new, after))
+    months = touched_months(store, mart.source if mart else None, base.version)
+    fresh = refresh_monthly_sales(store.read(MART), store.open(ORDERS.name, base.version), months)
     version = store.stage(MART, {"data": fresh})
-    store.commit(MART, version, after, base_commit.last_drop, 0)
+    store.commit(MART, version, base.first_drop, base.last_drop, 0, source=base.version)
 
 
-def incremental_monthly_sales(
-    spark: SparkSession, tables_dir: str, months_per_step: int = 6, root: str | None = None
-) -> DataFrame:
-    """Load order drops step by step, refreshing only the touched months of the mart after each step.
+def incremental_monthly_sales(spark: SparkSession, tables_dir: str, single_drops: int = 5, root: str | None = None) -> DataFrame:
+    """Load order drops one by one, refreshing only the touched months of the mart after each.
 
-    In daily operation a step is one drop; replaying the history here groups
-    ``months_per_step`` months of drops per step. Pass the ``root`` of an
-    earlier run to resume it: committed steps are skipped and a mart left
-    behind by a stop is caught up first. The result equals the mart rebuilt
-    in full over the final base table.
+    The history before the last ``single_drops`` drops is loaded as one backfill.
+    Pass the ``root`` of an earlier run to resume it: committed drops are skipped,
+    drops that have grown since are loaded anew, and a mart left behind by a stop
+    is caught up first. The result equals the mart rebuilt in full.
     """
     store = TableStore(spark, root or f"{new_run_dir(spark, 'incremental-sales')}/store")
     records = feed_records(spark, tables_dir, ORDERS)
     refresh_mart(store)
-    for last in drop_steps(records, months_per_step):
+    steps = drop_steps(records, single_drops)
+    for last in steps:
         done = store.last_commit(ORDERS.name)
-        if done is not None and done.last_drop is not None and done.last_drop >= last:
+        if last != steps[-1] and done is not None and done.last_drop is not None and done.last_drop >= last:
             continue
         load_entity(store, records, ORDERS, through=last)
         refresh_mart(store)

@@ -3,8 +3,9 @@
 ``load_entity`` is the job a scheduler runs every day. It applies every drop
 after the last complete one (one drop in steady state, all of them in a
 backfill) as one set-based Spark job. A drop whose files were still landing
-when it was committed is applied again, from the version before it. Then it writes the new base table and
-the quarantine of conflicting keys as a new version and commits it.
+when it was committed is applied again, from the version before it. Then it
+writes the changed rows and the quarantine of conflicting keys as a new version
+and commits it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import upsert
 from shoplake.operators.upsert import DROP
-from shoplake.plans.store import Commit, TableStore
+from shoplake.plans.store import MOST_CHANGES, Commit, TableStore, merged
 from shoplake.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
 from shoplake.session import new_run_dir
 from shoplake.sources.tables import read_feed
@@ -89,7 +90,8 @@ def load_entity(
 
     ``records`` holds the entity columns and ``drop_date``. ``through`` stops
     at a drop date (inclusive). ``changed_only`` keeps the batch id of rows
-    re-sent unchanged. With ``commit=False`` the version is written but not
+    re-sent unchanged, writes no row for these, and stores how many keys each drop
+    added, changed or left as they were (part ``counts``). With ``commit=False`` the version is written but not
     committed, which is what a job stopped before its commit leaves behind.
     ``before_commit`` is called between the two; an error there leaves the table
     as it was.
@@ -101,26 +103,31 @@ def load_entity(
     until = dt.date.fromisoformat(str(through)) if through is not None else None
     pending = drops_between(records, after, until)
     stats = pending.agg(F.min(DROP).alias("lo"), F.max(DROP).alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
-    base = records.sparkSession.read.parquet(f"{last.version}/data") if last is not None else None
+    base = store.open(table, last.version) if last is not None else None
     if stats["n"] == 0:
         return base if base is not None else records.sparkSession.createDataFrame([], entity.base_schema)
-    # The per-(drop, key) outcomes feed both the new base table and the
-    # quarantine; keep them (spilling to disk if needed) for the two writes.
+    whole = last is None or len(store.lineage(table, last.version)) > MOST_CHANGES
+    # The per-(drop, key) outcomes feed both the new rows and the quarantine;
+    # keep them (spilling to disk if needed) for the two writes.
     outcomes = upsert.drop_outcomes(pending, entity).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        changes = upsert.changed_rows(pending, entity, base, outcomes) if changed_only else upsert.replay(pending, entity, outcomes)
+        parts = {"quarantine": upsert.quarantined(outcomes, entity)}
         if changed_only:
-            new_base = upsert.replay_changed_only(pending, entity, base, outcomes)
+            parts["counts"] = upsert.change_counts(pending, entity, base)
+        if whole:
+            parts["data"] = changes if base is None else merged(base, changes, entity.key)
         else:
-            new_base = upsert.apply_to_base(base, pending, entity, outcomes)
-        held = upsert.quarantined(outcomes, entity)
-        version = store.stage(table, {"data": new_base, "quarantine": held})
+            parts["changes"] = changes
+        version = store.stage(table, parts)
     finally:
         outcomes.unpersist()
     if before_commit is not None:
         before_commit()
     if commit:
-        store.commit(table, version, stats["lo"], stats["hi"], stats["n"])
-    return records.sparkSession.read.parquet(f"{version}/data")
+        store.commit(table, version, stats["lo"], stats["hi"], stats["n"], None if whole else last.version, None if whole else entity.key)
+    written = records.sparkSession.read.parquet(f"{version}/{'data' if whole else 'changes'}")
+    return written if whole else merged(base, written, entity.key)
 
 
 def _load_job(spark: SparkSession, tables_dir: str, entity: Entity, changed_only: bool = False) -> DataFrame:

@@ -1,8 +1,9 @@
 """Versioned base tables with a commit log.
 
-Each load writes the complete new base table, and the quarantine of its drops,
-into a fresh version folder. Only then does it append one row to the table's
-commit log. Readers resolve the base table through the last commit, so a load
+Each load writes the rows it changes, and the quarantine of its drops, into a
+fresh version folder; now and then it writes the whole table instead. Only then
+does it append one row to the table's commit log. Readers put the changes over
+the table they build on, so a daily load writes in proportion to its drop. Readers resolve the base table through the last commit, so a load
 that stops half way leaves the committed state untouched. A restarted load
 picks up after the last committed drop. The design assumes one writer per
 table.
@@ -19,6 +20,9 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+#: Versions that may build on each other before the whole table is written again.
+MOST_CHANGES = 7
+
 COMMIT_SCHEMA = StructType(
     [
         StructField("seq", IntegerType()),
@@ -28,6 +32,9 @@ COMMIT_SCHEMA = StructType(
         StructField("pending_rows", LongType()),
         StructField("committed_at", TimestampType()),
         StructField("rows", LongType()),
+        StructField("parent", StringType()),
+        StructField("key", StringType()),
+        StructField("source", StringType()),
     ]
 )
 
@@ -41,6 +48,11 @@ class Commit:
     pending_rows: int = 0
     #: Rows of the version's table.
     rows: int | None = None
+    #: The version that this one changes, and the key of the rows it replaces; None for a whole table.
+    parent: str | None = None
+    key: str | None = None
+    #: The version of another table that this one was made from.
+    source: str | None = None
 
 
 def is_missing(error: AnalysisException) -> bool:
@@ -48,6 +60,16 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
+def merged(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """``base`` with ``changes`` in place of the rows of their keys; rows without key are added.
+
+    One day's changes are few, so adaptive execution sends them to the base
+    table's tasks instead of shuffling it.
+    """
+    kept = base.join(changes.filter(F.col(key).isNotNull()).select(key), key, "left_anti")
+    return kept.select(changes.columns).unionByName(changes)
+
+
 def write_counted(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
     """Write ``df`` as Parquet and return its row count, taken in the same pass."""
     seen = Observation()
@@ -56,7 +78,7 @@ def write_counted(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
 
 
 def _commit(row: Row) -> Commit:
-    return Commit(row["seq"], row["version"], row["first_drop"], row["last_drop"], row["pending_rows"], row["rows"])
+    return Commit(row["seq"], row["version"], row["first_drop"], row["last_drop"], row["pending_rows"], row["rows"], row["parent"], row["key"], row["source"])
 
 
 class TableStore:
@@ -96,20 +118,45 @@ class TableStore:
                 chain.append(c)
         return chain[::-1]
 
-    def version_through(self, table: str, last_drop) -> str | None:
-        """Folder of the committed version whose drops end at ``last_drop``."""
+    def commits(self, table: str) -> dict[str, Commit]:
+        """All commits of a table by their version."""
         log = self.commit_log(table)
-        if log is None or last_drop is None:
-            return None
-        rows = log.filter(F.col("last_drop") == F.lit(last_drop)).orderBy(F.desc("seq")).limit(1).collect()
-        return rows[0]["version"] if rows else None
+        return {} if log is None else {r["version"]: _commit(r) for r in log.collect()}
+
+    def lineage(self, table: str, version: str | None) -> list[Commit]:
+        """The commits a version consists of: itself, and those it changes, back to a whole table."""
+        known, chain = self.commits(table), []
+        while version is not None:
+            chain.append(known[version])
+            version = known[version].parent
+        return chain
+
+    def open(self, table: str, version: str) -> DataFrame:
+        """The table as of a committed version."""
+        *changes, whole = self.lineage(table, version)
+        df = self.spark.read.parquet(f"{whole.version}/data")
+        for c in reversed(changes):
+            df = merged(df, self.spark.read.parquet(f"{c.version}/changes"), c.key)
+        return df
+
+    def changes_since(self, table: str, old: str, new: str) -> DataFrame | None:
+        """The rows written between two versions, or None if ``new`` doesn't build on ``old``."""
+        found = None
+        for c in self.lineage(table, new):
+            if c.version == old:
+                return found
+            if c.parent is None:
+                return None
+            part = self.spark.read.parquet(f"{c.version}/changes")
+            found = part if found is None else found.unionByName(part)
+        return None
 
     def read(self, table: str, part: str = "data") -> DataFrame | None:
         """The committed state of a table (or its quarantine), None if never committed."""
         c = self.last_commit(table)
         if c is None:
             return None
-        return self.spark.read.parquet(f"{c.version}/{part}")
+        return self.open(table, c.version) if part == "data" else self.spark.read.parquet(f"{c.version}/{part}")
 
     def stage(self, table: str, parts: dict[str, DataFrame]) -> str:
         """Write a new, not yet visible version; returns its folder.
@@ -123,15 +170,17 @@ class TableStore:
                 self._rows[version] = written
         return version
 
-    def commit(self, table: str, version: str, first_drop, last_drop, pending_rows: int) -> Commit:
+    def commit(
+        self, table: str, version: str, first_drop, last_drop, pending_rows: int, parent: str | None = None, key: str | None = None, source: str | None = None
+    ) -> Commit:
         """Make a staged version the current one by appending to the commit log."""
         last = self.last_commit(table)
         seq = 1 if last is None else last.seq + 1
         now = dt.datetime.now(dt.timezone.utc)
         rows = self._rows.get(version)
-        row = self.spark.createDataFrame([(seq, version, first_drop, last_drop, pending_rows, now, rows)], COMMIT_SCHEMA)
+        row = self.spark.createDataFrame([(seq, version, first_drop, last_drop, pending_rows, now, rows, parent, key, source)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self._table_dir(table)}/_commits")
-        return Commit(seq, version, first_drop, last_drop, pending_rows, rows)
+        return Commit(seq, version, first_drop, last_drop, pending_rows, rows, parent, key, source)
 
 
 def register_table(spark: SparkSession, name: str, path: str, namespace: str | None = None, root: str | None = None) -> None:

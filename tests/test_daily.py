@@ -98,3 +98,27 @@ def test_incremental_mart_resumes_after_a_stop(spark, small):
     resumed = incremental_monthly_sales(spark, small, root=root)
     ok, why = same_frames(resumed, Models.from_feeds(spark, small).monthly_sales_summary)
     assert ok, why
+
+
+def test_incremental_mart_follows_late_files(spark):
+    """Made-up orders: one lands late for the last drop, one changes month, and one loses its only month."""
+    import datetime as dt
+
+    from shoplake.plans.incremental import MART, refresh_mart
+    from shoplake.plans.loading import load_entity
+    from shoplake.plans.models import monthly_sales_summary, stg_orders
+    from shoplake.schemas import ORDERS
+
+    def row(drop, key, month, amount=5, status="completed"):
+        return (dt.date(2024, 6, drop), key, 1, dt.date(2024, month, 3), "a", status, "paypal", amount)
+
+    days = [[row(1, 1, 1), row(1, 2, 2), row(1, None, 2)], [row(2, 3, 3)], [row(2, 4, 5)], [row(3, 1, 4), row(3, 2, 2, status="returned")], [row(4, 3, 3)]]
+    store, landed = TableStore(spark, f"{new_run_dir(spark, 'test-late')}/store"), []
+    for new in days:
+        landed += new
+        records = spark.createDataFrame(landed, "drop_date date, order_id long, customer_id long, order_date date, shipping_address string, order_status string, payment_method string, total_amount int")
+        records = records.withColumn("total_amount", F.col("total_amount").cast("decimal(18,2)"))
+        load_entity(store, records, ORDERS)
+        refresh_mart(store)
+        ok, why = same_frames(store.read(MART), monthly_sales_summary(stg_orders(replay(records, ORDERS))))
+        assert ok, why
