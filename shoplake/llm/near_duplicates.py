@@ -19,9 +19,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import slices, stored
+from shoplake.llm.common import discard, slices, stored
 from shoplake.llm.shingling import mixed, overlap_reaches, parities, set_id, texts_of, word_shingles
 from shoplake.operators.graph import connected_components
+from shoplake.session import new_run_dir
 
 #: Words of a shingle.
 SHINGLE = 5
@@ -228,11 +229,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     without ``doc_id`` can join the component of an equal text only.
     """
     texts = docs.select("doc_id", "text")
-    described = stored(_describe(texts, _common(texts)), "near-duplicate-sets")
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicate-sets")
+    _describe(texts, _common(texts)).write.parquet(path)
+    described = spark.read.parquet(path)
     sets = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch"))
     sets = stored(sets, "near-duplicate-distinct")
     shared = described.select(F.explode("signatures").alias("signature"), "set_id")
     shared = stored(_of_several_sets(shared), "near-duplicate-signatures")
+    # Most signatures are in one set only; the table that holds them all is as large as the texts.
+    described = stored(described.select("doc_id", "n_shingles", "set_id"), "near-duplicate-documents")
+    discard(spark, path)
     shared = stored(_once(shared.distinct()), "near-duplicate-signatures")
 
     # The set that shares most is the center of each signature: edited copies differ more from each other than from what they were made of.
