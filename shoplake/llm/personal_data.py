@@ -27,6 +27,8 @@ from shoplake.llm.common import packed, unpacked
 KINDS = ("email", "ip", "card", "phone", "contact", "address", "credential")
 #: Precision that accepted proposals must have on held-back examples.
 PRECISION = 0.99
+#: Proposals judged at once.
+JUDGED = 1 << 14
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
@@ -75,7 +77,8 @@ def strict_spans(text: str) -> list[tuple[int, str, int]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 
 
-def _proposed(text: str) -> Iterator[tuple[int, str, int]]:
+def proposed_spans(text: str) -> Iterator[tuple[int, str, int]]:
+    """(start, kind, end) of everything that may be personal data; spans of different kinds may overlap."""
     for kind, pattern in _PROPOSED.items():
         for m in pattern.finditer(text):
             own = m.group()
@@ -137,7 +140,7 @@ def _examples(rng: np.random.Generator, n: int) -> tuple[np.ndarray, np.ndarray]
         before, own, label = makes[int(rng.integers(0, 6))]()
         text = f"{filler} {before}{own}{pick(' ', '. ', chr(34) + ' ')}{filler}"
         at = len(filler) + 1 + len(before)
-        for start, kind, end in _proposed(text):
+        for start, kind, end in proposed_spans(text):
             if start < at + len(own) and end > at:
                 x.append(features(text, start, kind, end))
                 y.append(label)
@@ -156,22 +159,40 @@ def judge(seed: int = 17, examples: int = 2400) -> tuple[BoostedTrees, float]:
     return trees, float(odds[order][np.flatnonzero(right >= PRECISION)[-1]])
 
 
+def _odds(trees: BoostedTrees, texts: list[str | None], proposed: list[tuple[int, tuple[int, str, int]]]) -> np.ndarray:
+    """What the trees say of each (text, span), judged some thousands at a time: a log file may hold a million."""
+    parts = [proposed[k : k + JUDGED] for k in range(0, len(proposed), JUDGED)]
+    return np.concatenate([trees.odds(np.array([features(texts[i], *s) for i, s in part])) for part in parts])
+
+
 def find_spans(texts: list[str | None], trees: BoostedTrees, threshold: float) -> list[tuple[list[tuple[int, str, int]], list[tuple[int, str, int]]]]:
-    """Per text, the spans in a strict format, and these with the accepted proposals."""
+    """Per text, the spans in a strict format, and these with the accepted proposals.
+
+    A proposal counts if no span in a strict format and no likelier proposal
+    overlaps it. The characters taken so far are marked, so the time needed
+    follows the length of a text, not the pairs of its spans.
+    """
     strict = [strict_spans(t or "") for t in texts]
-    proposed = [(i, s) for i, t in enumerate(texts) for s in _proposed(t or "") if not any(a < s[2] and s[0] < b for a, _, b in strict[i])]
+    taken: dict[int, bytearray] = {}
+    proposed: list[tuple[int, tuple[int, str, int]]] = []
+    for i, text in enumerate(texts):
+        own = list(proposed_spans(text or ""))
+        if own:
+            marks = taken[i] = bytearray(len(text))
+            for start, _, end in strict[i]:
+                marks[start:end] = b"\1" * (end - start)
+            proposed += [(i, s) for s in own if marks.find(1, s[0], s[2]) < 0]
     found = [list(s) for s in strict]
     if proposed:
-        odds = trees.odds(np.array([features(texts[i], *s) for i, s in proposed]))
-        taken: dict[int, list[tuple[int, str, int]]] = {}
+        odds = _odds(trees, texts, proposed)
         for k in np.argsort(-odds, kind="stable"):
-            i, s = proposed[k]
+            i, (start, kind, end) = proposed[k]
             if odds[k] < threshold:
                 break
-            if not any(a < s[2] and s[0] < b for a, _, b in taken.setdefault(i, [])):
-                taken[i].append(s)
-        for i, own in taken.items():
-            found[i] = sorted(found[i] + own, key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
+            if taken[i].find(1, start, end) < 0:
+                taken[i][start:end] = b"\1" * (end - start)
+                found[i].append((start, kind, end))
+        found = [sorted(s, key=lambda s: (s[0], KINDS.index(s[1]), s[2])) for s in found]
     return list(zip(strict, found, strict=True))
 
 
@@ -182,21 +203,22 @@ def joined(spans: list[tuple[int, str, int]]) -> str:
 def with_personal_data(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with the personal data of its whole text.
 
-    Adds ``spans`` (kind:start:end in code points, in order, joined by commas),
-    ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` (spans in a strict format)
-    and ``base_sha256``, a digest of those spans alone. A null text counts as
-    empty and has no spans. Repeated rows are read alike.
+    Adds ``spans`` (kind:start:end in code points, in order, joined by commas)
+    and their count ``n_spans``, ``n_email``, ``n_ip``, ``n_card`` and
+    ``n_phone`` (spans in a strict format) and ``base_sha256``, a digest of
+    those spans alone. A null text counts as empty and has no spans. Repeated
+    rows are read alike; no rows in, no rows out.
     """
     trees, threshold = judge()
-    columns = ["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"]
+    columns = ["n_email", "n_ip", "n_card", "n_phone", "n_spans", "base_sha256", "spans"]
 
-    @F.pandas_udf("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
+    @F.pandas_udf("n_email long, n_ip long, n_card long, n_phone long, n_spans long, base_sha256 string, spans string")
     def find(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in parts:
             rows = []
             for strict, spans in find_spans(texts.tolist(), trees, threshold):
                 count = Counter(kind for _, kind, _ in strict)
-                rows.append([*(count[k] for k in KINDS[:4]), hashlib.sha256(joined(strict).encode()).hexdigest(), joined(spans)])
+                rows.append([*(count[k] for k in KINDS[:4]), len(spans), hashlib.sha256(joined(strict).encode()).hexdigest(), joined(spans)])
             yield pd.DataFrame(rows, columns=columns)
 
     return unpacked(packed(docs).withColumn("found", find(F.col("row.text"))).select("row", "found.*"), *columns)

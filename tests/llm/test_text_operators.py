@@ -8,7 +8,7 @@ from shoplake.llm import language, toxicity
 from shoplake.llm.decontamination import ItemIndex, find_leaks
 from shoplake.llm.extraction import main_text, with_main_text
 from shoplake.llm.licenses import with_licenses
-from shoplake.llm.personal_data import judge, redacted, strict_spans, with_personal_data
+from shoplake.llm.personal_data import features, find_spans, judge, proposed_spans, redacted, strict_spans, with_personal_data
 
 ENGLISH = "the weather was fine and they walked along the river with their dog before going home to have dinner"
 FRENCH = "le temps était beau et ils marchaient au bord de la rivière avec leur chien avant de rentrer pour dîner"
@@ -158,12 +158,40 @@ def test_main_text_keeps_what_belongs_to_an_article_beside_its_container():
     assert main_text(page) == f"Headline\nA lead paragraph.\n{body}\nBy someone\n{short}"
 
 
-def test_personal_data(odd_docs):
+def test_main_text_of_broken_pages_in_time_that_follows_their_length():
+    for markup in ("<div>", "<p><table>", "<li><b>", "</div>", "<a "):
+        assert main_text("<p>Some text, here.</p>" + markup * 50_000) == "Some text, here."
+    assert main_text("<p>3 < 4</p>and 4 < 5 <a hre") == "3 < 4\nand 4 < 5"
+
+
+def test_personal_data(odd_docs, no_docs):
     text = "Mail a.b@c.de or @x, 1.2.3.4 not 300.1.1.1, card 4111 1111 1111 1111 or 4111 1111 1111 1112, +1 (555) 010-9999."
     assert [(kind, text[a:b]) for a, kind, b in strict_spans(text)] == [("email", "a.b@c.de"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
     assert redacted("x a@b.c y", "email:2:7") == "x [email] y"
     assert judge()[0].trees
     assert with_personal_data(odd_docs).filter("spans is null").count() == 0
+    assert with_personal_data(no_docs).count() == with_main_text(no_docs.withColumnRenamed("text", "html")).count() == 0
+
+
+def test_accepted_proposals_equal_a_comparison_of_all_pairs():
+    """The texts are made up of random pieces that look like personal data."""
+    rnd = random.Random(4)
+    pieces = ["call 555 123 4567 ", "a@b.com ", "token=abcd1234efgh5678ijkl ", "10.0.0.1 ", "name (at) site (dot) com ", "order 12345678 ", "4111 1111 1111 1111", "9", "key: abc-123-def-456-ghi/"]
+    texts = ["".join(rnd.choices(pieces, k=rnd.randrange(60))) for _ in range(300)] + [None, ""]
+    trees, threshold = judge()
+    for text, (strict, found) in zip(texts, find_spans(texts, trees, threshold), strict=True):
+        free = [s for s in proposed_spans(text or "") if not any(a < s[2] and s[0] < b for a, _, b in strict)]
+        taken = []
+        for odds, s in sorted(((trees.odds(np.array([features(text, *s)]))[0], s) for s in free), key=lambda x: -x[0]):
+            if odds >= threshold and not any(a < s[2] and s[0] < b for a, _, b in taken):
+                taken.append(s)
+        assert sorted(found) == sorted(strict + taken)
+
+
+def test_personal_data_of_a_long_log():
+    line = "2024-01-02 10.0.0.1 GET /a/b/c1234567890abcdef user=a@b.com id 12345678 tel 555-123-4567 \n"
+    ((strict, found),) = find_spans([line * 20_000], *judge())
+    assert len(strict) == 2 * 20_000 and len(found) % 20_000 == 0 and len(found) > len(strict)
 
 
 def test_personal_data_proposals_need_context(spark):
