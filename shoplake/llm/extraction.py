@@ -43,6 +43,8 @@ SECTION = 0.2
 LINKED = 0.33
 #: Opening one of these ends an open element of the same row.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: What a tag or comment begins with.
+TAG = re.compile(r"<[A-Za-z/!?]")
 #: An open element is not ended from within these.
 SCOPES = set("table ul ol dl select body article section div main".split())
 
@@ -75,6 +77,8 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.here = Element("html", None, False)
+        self.open = [self.root]  # elements from the root to the current one
+        self.depths: dict[str, list[int]] = {}  # where in ``open`` elements of each name stand
         self.marked = [_Marked(self.root, 0, 0.0)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,6 +98,8 @@ class _Tree(HTMLParser):
             new.mark = len(self.marked) - 1
         self.here.children.append(new)
         if tag not in VOID:
+            self.depths.setdefault(tag, []).append(len(self.open))
+            self.open.append(new)
             self.here = new
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -109,11 +115,11 @@ class _Tree(HTMLParser):
 
     def _end_open(self, names: set[str], scopes: set[str]) -> None:
         """Close the nearest open element of ``names``, with all inside it, unless one of ``scopes`` is nearer."""
-        at = self.here
-        while at.parent is not None and at.name not in scopes | names:
-            at = at.parent
-        if at.name in names and at.parent is not None:
-            self.here = at.parent
+        nearest = max((self.depths[n][-1] for n in names if self.depths.get(n)), default=0)
+        if nearest and nearest >= max((self.depths[n][-1] for n in scopes if self.depths.get(n)), default=0):
+            while len(self.open) > nearest:
+                self.depths[self.open.pop().name].pop()
+            self.here = self.open[-1]
 
 
 def _walk(top: Element) -> Iterator[tuple[Element | str, Element | None]]:
@@ -193,9 +199,14 @@ def _leave_out_marked(marked: list[_Marked], blocks: list[tuple[Element, str, in
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page, one line for each block; empty if the page has no text."""
+    """The article of a page, one line for each block; empty if the page has no text.
+
+    A tag that the page's end cuts off is no text, as in a browser.
+    """
+    html = html or ""
+    cut_off = TAG.search(html, html.rfind(">") + 1)
     tree = _Tree()
-    tree.feed(html or "")
+    tree.feed(html[: cut_off.start()] if cut_off else html)
     tree.close()
     blocks = _blocks(tree.root)
     if len(tree.marked) > 1:
@@ -246,7 +257,8 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     """Every row of ``pages`` with ``text``, the main text of its whole ``html``, and ``n_chars``, its length.
 
     A null or empty page, or one of menus alone, gives an empty text. Broken
-    markup is read as far as it goes. Repeated rows are read alike.
+    markup is read as far as it goes. Repeated rows are read alike; no rows in,
+    no rows out.
     """
 
     @F.pandas_udf("string")
