@@ -5,7 +5,8 @@ to the elements around it: all to its parent, half to the next, and so on. The
 element with the most points holds the article; siblings that score well too,
 and headings and text beside it that are not mostly links, belong to it. Elements that never hold an article are left out from the start;
 those that only their class or id marks as something else, and forms, are left
-out unless the page's article stands in them.
+out unless the page's article stands in them. A header within an article element is
+part of the article: it holds the headline.
 """
 
 from __future__ import annotations
@@ -90,10 +91,11 @@ class _Tree(HTMLParser):
                 self._end_open(ENDS[tag], SCOPES - {tag})
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs)
-        new = Element(tag, self.here, self.here.out or tag in LEFT_OUT or hidden)
+        own_header = "header" if self.depths.get("article") else None  # an article's own header holds its headline
+        new = Element(tag, self.here, self.here.out or (tag in LEFT_OUT and tag != own_header) or hidden)
         if tag in ("article", "main"):
             self.marked[new.mark].article |= not new.out
-        elif not new.out and (tag == "form" or (marks and MARKS.search(marks))):
+        elif not new.out and (tag == "form" or any(m.lower() != own_header for m in MARKS.findall(marks))):
             self.marked.append(_Marked(new, new.mark, LONG_WRAPPER if LONG.search(marks) else WRAPPER))
             new.mark = len(self.marked) - 1
         self.here.children.append(new)
