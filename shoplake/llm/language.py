@@ -64,8 +64,10 @@ SIZES = (3, 4, 5)
 BUCKETS = 1 << 18
 #: Log-odds that a switch of language costs.
 SWITCH = 8.0
-#: Words on one path; a longer text has several, one after another.
-PATH = 2048
+#: Scores are sums of whole units, so that they don't depend on how a path is cut into blocks.
+UNIT = 1024
+#: Words of a block. All blocks advance together, also those of one path.
+BLOCK = 256
 
 
 def script_of(chars: np.ndarray) -> np.ndarray:
@@ -117,64 +119,94 @@ def word_scores(model: LanguageModel, words: Words) -> np.ndarray:
     return out
 
 
+def _longer_than(sizes: np.ndarray) -> np.ndarray:
+    """For each t below the first of the falling ``sizes``, how many of them exceed t."""
+    return np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
+
+
 def best_path(scores: np.ndarray, path: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     """The language of each word on the best path through its text; ``path`` numbers the paths, in order.
 
-    All paths advance together, word by word. Equal scores give the first language.
+    A path is cut into blocks that advance together, word by word. First, each
+    block that has a successor finds its best score from every language to
+    every other; these give each block the scores that it begins with. Going
+    back, each block finds where each of its last languages came from. So the
+    result is that of one uncut pass. Equal scores give the first language.
     """
     if not len(scores):
         return np.zeros(0, np.int64)
-    scores = np.maximum(scores, -1e9)
-    starts = np.flatnonzero(np.r_[True, path[1:] != path[:-1]])
+    scores, switch = np.rint(np.maximum(scores, -1e6) * UNIT).astype(np.int64), round(switch * UNIT)
+    own = np.arange(scores.shape[1])
+    place = np.arange(len(path)) - np.searchsorted(path, path)
+    starts = np.flatnonzero(place % BLOCK == 0)
     sizes = np.diff(np.r_[starts, len(path)])
+    later = np.flatnonzero(place[starts] > 0)  # blocks with another one before them
+
+    enters = np.zeros((len(starts), len(own)), np.int64)
+    through = np.where(own[:, None] == own, 0, -(1 << 45)) + np.zeros((len(later), 1, 1), np.int64)
+    for t in range(BLOCK if len(later) else 0):
+        np.maximum(through, through.max(axis=2, keepdims=True) - switch, out=through)
+        through += scores[starts[later - 1] + t][:, None, :]
+    for k, block in enumerate(later):
+        enters[block] = (enters[block - 1][:, None] + through[k]).max(axis=0)
+
     order = np.argsort(-sizes, kind="stable")
-    starts, sizes = starts[order], sizes[order]
-    longest = int(sizes[0])
-    live = np.searchsorted(-sizes, -np.arange(longest), side="left")
-    came = np.zeros(scores.shape, np.int8 if scores.shape[1] < 128 else np.int32)
-    value = scores[starts].copy()
-    own = np.arange(scores.shape[1])
-    for t in range(1, longest):
-        m = live[t]
+    live = _longer_than(sizes[order])
+    came = np.zeros(scores.shape, np.int8 if len(own) < 128 else np.int32)
+    value = enters[order]
+    for t, m in enumerate(live):
         v = value[:m]
         top = v.argmax(axis=1)
         jump = v[np.arange(m), top] - switch
         moves = jump[:, None] > v
-        at = starts[:m] + t
+        at = starts[order[:m]] + t
         came[at] = np.where(moves, top[:, None], own)
         value[:m] = np.where(moves, jump[:, None], v) + scores[at]
+
+    last = np.zeros(len(starts), np.int64)
+    last[order] = value.argmax(axis=1)
+    if len(later):
+        back = later[np.argsort(-sizes[later], kind="stable")]
+        before = np.tile(own, (len(starts), 1))
+        for t, m in reversed(list(enumerate(_longer_than(sizes[back])))):
+            before[back[:m]] = came[(starts[back[:m]] + t)[:, None], before[back[:m]]]
+        for block in later[::-1]:
+            last[block - 1] = before[block, last[block]]
+
     label = np.zeros(len(scores), np.int64)
-    now = value.argmax(axis=1)
-    for t in range(longest - 1, -1, -1):
-        m = live[t]
-        at = starts[:m] + t
+    now = last[order]
+    for t, m in reversed(list(enumerate(live))):
+        at = starts[order[:m]] + t
         label[at] = now[:m]
-        if t:
-            now[:m] = came[at, now[:m]]
+        now[:m] = came[at, now[:m]]
     return label
 
 
+def _scored(model: LanguageModel, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(text, letters, scores) of the words of whole texts, some at a time; of a long text, only these are held."""
+    held = []
+    for words in batches(texts):
+        held.append((words.text, words.size, word_scores(model, words).astype(np.float32)))
+        if not words.goes_on:
+            text, size, scores = (np.concatenate(x) for x in zip(*held, strict=True))
+            held = []
+            if len(text):
+                yield text, size, scores
+
+
 def identify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray, list[list[tuple[str, int]]]]:
     """Per text its language, the share of its letters in that language, and its spans as (language, words)."""
     if not model.names:
         return ["und"] * len(texts), np.zeros(len(texts)), [[] for _ in texts]
     inked = np.zeros((len(texts), len(model.names) + 1))
     spans: list[list[tuple[str, int]]] = [[] for _ in texts]
-    for words in batches(texts):
-        if not len(words.start):
-            continue
-        scores = word_scores(model, words)
-        within = np.arange(len(words.text)) - np.searchsorted(words.text, words.text)
-        label = best_path(scores, words.text * (1 + len(words.text) // PATH) + within // PATH)
+    for text, letters, scores in _scored(model, texts):
+        label = best_path(scores, text)
         known = (scores != 0).any(axis=1)
-        np.add.at(inked, (words.text, np.where(known, label, len(model.names))), words.size)
-        edge = np.flatnonzero(np.r_[True, (label[1:] != label[:-1]) | (words.text[1:] != words.text[:-1])])
+        np.add.at(inked, (text, np.where(known, label, len(model.names))), letters)
+        edge = np.flatnonzero(np.r_[True, (label[1:] != label[:-1]) | (text[1:] != text[:-1])])
         for at, size in zip(edge, np.diff(np.r_[edge, len(label)]), strict=True):
-            own, name = spans[words.text[at]], model.names[label[at]]
-            if own and own[-1][0] == name:
-                own[-1] = (name, own[-1][1] + int(size))
-            else:
-                own.append((name, int(size)))
+            spans[text[at]].append((model.names[label[at]], int(size)))
     top, total = inked[:, :-1].argmax(axis=1), inked.sum(axis=1)
     share = inked[np.arange(len(texts)), top] / np.maximum(total, 1)
     return [model.names[k] if n else "und" for k, n in zip(top, total, strict=True)], share, spans

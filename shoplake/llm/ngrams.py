@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,8 +10,9 @@ from functools import cache
 
 import numpy as np
 
-#: Characters handled at once; longer texts are cut at the nearest white space before, or else right there.
+#: Characters handled at once; a longer text is cut behind the next character that is no letter, so never within a word.
 BATCH_CHARS = 1 << 20
+_BETWEEN_WORDS = re.compile(r"[\W\d_]")
 
 
 @cache
@@ -33,43 +35,50 @@ class Words:
     word_of: np.ndarray  # for each character, the number of its word
     start: np.ndarray  # first character of each word
     size: np.ndarray  # letters of each word
-    text: np.ndarray  # number of each word's text in the batch
+    text: np.ndarray  # number of each word's text
+    place: np.ndarray  # number of each word within its whole text, from 0
+    goes_on: bool = False  # whether this is a part of a long text, and the next batch continues it
 
 
-def _pieces(texts: list[str | None]) -> Iterator[tuple[int, str]]:
+def _pieces(texts: list[str | None]) -> Iterator[tuple[int, str, bool]]:
+    """(number of the text, piece, whether the text goes on); a piece that has a successor fills a batch."""
     for i, text in enumerate(texts):
         at, text = 0, text or ""
-        while len(text) - at > BATCH_CHARS:
-            cut = text.rfind(" ", at + BATCH_CHARS // 2, at + BATCH_CHARS) + 1 or at + BATCH_CHARS
-            yield i, text[at:cut]
-            at = cut
-        yield i, text[at:]
+        while len(text) - at > BATCH_CHARS and (gap := _BETWEEN_WORDS.search(text, at + BATCH_CHARS - 1)):
+            yield i, text[at : gap.end()], gap.end() < len(text)
+            at = gap.end()
+        yield i, text[at:], False
 
 
 def batches(texts: list[str | None]) -> Iterator[Words]:
-    """All words of ``texts``, in batches of about ``BATCH_CHARS`` characters; every character is covered."""
-    held: list[tuple[int, str]] = []
-    chars = 0
-    for piece in _pieces(texts):
-        if held and chars + len(piece[1]) > BATCH_CHARS:
-            yield _words(held)
+    """All words of ``texts`` in order, in batches of about ``BATCH_CHARS`` characters; a long text may span several."""
+    held: list[tuple[int, str, bool]] = []
+    chars, last, done = 0, -1, 0  # words of text ``last`` in earlier batches
+    for piece in [*_pieces(texts), None]:
+        if held and (piece is None or chars + len(piece[1]) > BATCH_CHARS):
+            words = _words(held)
+            words.goes_on = held[-1][2]
+            words.place[words.text == last] += done
+            if len(words.text):
+                last, done = int(words.text[-1]), int(words.place[-1]) + 1
+            yield words
             held, chars = [], 0
-        held.append(piece)
-        chars += len(piece[1])
-    if held:
-        yield _words(held)
+        if piece is not None:
+            held.append(piece)
+            chars += len(piece[1])
 
 
-def _words(pieces: list[tuple[int, str]]) -> Words:
-    joined = " " + " ".join(text for _, text in pieces) + " "
+def _words(pieces: list[tuple[int, str, bool]]) -> Words:
+    joined = " " + " ".join(text for _, text, _ in pieces) + " "
     chars = letters()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
     inside = chars > 0
     starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
     ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
-    ends_of_pieces = np.cumsum([len(text) + 1 for _, text in pieces])
+    ends_of_pieces = np.cumsum([len(text) + 1 for _, text, _ in pieces])
     piece = np.searchsorted(ends_of_pieces, starts, side="right")
     word_of = np.cumsum(np.bincount(starts, minlength=len(chars))) - 1
-    return Words(chars, word_of, starts, ends - starts, np.array([i for i, _ in pieces])[piece] if len(starts) else np.zeros(0, int))
+    text = np.array([i for i, _, _ in pieces])[piece] if len(starts) else np.zeros(0, int)
+    return Words(chars, word_of, starts, ends - starts, text, np.arange(len(text)) - np.searchsorted(text, text))
 
 
 def grams(words: Words, n: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -45,20 +45,48 @@ class ToxicityModel:
 
 
 def _windows(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(text of each window, bucket, window) per batch; each word stands in two windows."""
+    """(text of each window, bucket, window) per batch; each word stands in two windows.
+
+    Where a long text goes on in the next batch, its last two windows do too.
+    """
     half = WINDOW // 2
+    open_text, open_first = -1, 0
+    open_bucket = open_window = np.zeros(0, np.int64)
     for words in batches(texts):
         if not len(words.start):
             continue
-        first = np.searchsorted(words.text, words.text)
-        step = (np.arange(len(words.text)) - first) // half
-        steps = np.cumsum(np.r_[True, (step[1:] != step[:-1]) | (words.text[1:] != words.text[:-1])][: len(step)]) - 1
-        text = words.text[np.searchsorted(steps, np.arange(steps[-1] + 1))]
-        opens = np.r_[True, text[1:] != text[:-1]]
+        # Windows of a text are numbered from 0, one for each half window of words.
+        step = words.place // half
+        starts = np.flatnonzero(np.r_[True, words.text[1:] != words.text[:-1]])
+        text, first, last = words.text[starts], step[starts], step[np.r_[starts[1:], len(step)] - 1]
+        if open_text == text[0]:
+            first[0] = open_first
+        elif open_text >= 0:
+            yield _closed(open_text, open_first, open_bucket, open_window)
+            open_bucket = open_window = np.zeros(0, np.int64)
+        base = np.r_[0, np.cumsum(last - first + 1)]
+        shift = np.repeat(base[:-1] - first, np.diff(np.r_[starts, len(step)]))
         found = [grams(words, n, BUCKETS) for n in SIZES]
-        bucket, own = np.concatenate([b for b, _ in found]), steps[np.concatenate([w for _, w in found])]
-        again = ~opens[own]  # the second half of the window that began one step earlier
-        yield text, np.r_[bucket, bucket[again]], np.r_[own, own[again] - 1]
+        bucket, word = np.concatenate([b for b, _ in found]), np.concatenate([w for _, w in found])
+        again = step[word] > 0  # the second half of the window that began one step earlier
+        window = (step + shift)[word]
+        bucket, window = np.r_[open_bucket, bucket, bucket[again]], np.r_[open_window - open_first, window, window[again] - 1]
+        of_window = np.repeat(text, last - first + 1)
+        open_text, open_bucket, open_window = -1, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if words.goes_on:  # then the batch holds this text alone
+            open_text, open_first = int(text[0]), int(max(last[0] - 1, first[0]))
+            done = window < open_first - first[0]
+            open_bucket, open_window = bucket[~done], window[~done] + first[0]
+            bucket, window, of_window = bucket[done], window[done], of_window[: open_first - first[0]]
+        if len(of_window):
+            yield of_window, bucket, window
+    if open_text >= 0:
+        yield _closed(open_text, open_first, open_bucket, open_window)
+
+
+def _closed(text: int, first: int, bucket: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The last windows of a text that had no further word."""
+    return np.full(window.max() - first + 1, text), bucket, window - first
 
 
 def worst_windows(texts: list[str | None], weights: np.ndarray, bias: float) -> np.ndarray:

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from shoplake.llm import language, toxicity
+from shoplake.llm import language, ngrams, toxicity
 from shoplake.llm.decontamination import ItemIndex, find_leaks
 from shoplake.llm.extraction import main_text, with_main_text
 from shoplake.llm.licenses import with_licenses
@@ -48,6 +48,36 @@ def test_best_path_equals_a_plain_search():
         assert got[path == p].tolist() == max(best.values())[1]
 
 
+def test_best_path_does_not_depend_on_blocks(monkeypatch):
+    rng = np.random.default_rng(3)
+    for trial in range(60):
+        scores = rng.integers(-3, 3, (90, 4)).astype(float) if trial % 2 else rng.normal(0, 3, (90, 4))
+        scores[rng.random((90, 4)) < 0.1] = -np.inf
+        path = np.sort(rng.integers(0, 4, 90))
+        monkeypatch.setattr(language, "BLOCK", 1000)
+        whole = language.best_path(scores, path, 2.0)
+        for block in (1, 7, 32):
+            monkeypatch.setattr(language, "BLOCK", block)
+            assert language.best_path(scores, path, 2.0).tolist() == whole.tolist()
+
+
+def test_long_texts_read_in_batches_equal_one_pass(monkeypatch):
+    """The texts are made up; some end in signs or have words longer than a batch."""
+    model = language.train(sentences(ENGLISH, 20, 1) + sentences(FRENCH, 20, 2), ["en"] * 20 + ["fr"] * 20)
+    rnd = random.Random(6)
+    texts = [" ".join(rnd.choices(sentences(ENGLISH, 5, 3) + sentences(FRENCH, 5, 4) + ["12 !", "x" * 700, " " * 900], k=k)) for k in (0, 1, 3, 30, 9, 2, 40)]
+    texts += [None, texts[3] + " " * 2000, "a", " " * 2000 + texts[4]]
+    weights = np.random.default_rng(1).normal(0, 1, toxicity.BUCKETS)
+    names, share, spans = language.identify(model, texts)
+    worst = toxicity.worst_windows(texts, weights, 0.5)
+    assert [sum(n for _, n in own) for own in spans] == [len([w for w in (t or "").split() if w.isalpha()]) for t in texts]
+    for chars in (50, 333, 1000):
+        monkeypatch.setattr(ngrams, "BATCH_CHARS", chars)
+        again = language.identify(model, texts)
+        assert again[0] == names and np.allclose(again[1], share) and again[2] == spans
+        assert np.allclose(toxicity.worst_windows(texts, weights, 0.5), worst)
+
+
 def test_toxicity_finds_insults_and_misspellings(odd_docs):
     bad = ["idiot", "moron", "stupid", "scum"]
     clean = sentences(ENGLISH + " " + FRENCH, 300, 3)
@@ -158,6 +188,13 @@ def test_main_text_keeps_what_belongs_to_an_article_beside_its_container():
     assert main_text(page) == f"Headline\nA lead paragraph.\n{body}\nBy someone\n{short}"
 
 
+def test_main_text_keeps_the_headline_in_an_articles_own_header():
+    body = "<p>" + "Some text, and more of it. " * 9 + "</p>"
+    for header in ("<header><h1>Headline</h1></header>", '<div class="article-header"><h1>Headline</h1></div>'):
+        lines = main_text(f"<header>Site</header><article>{header}{body}<footer>Foot</footer></article>").split("\n")
+        assert lines[0] == "Headline" and len(lines) == 2
+
+
 def test_main_text_of_broken_pages_in_time_that_follows_their_length():
     for markup in ("<div>", "<p><table>", "<li><b>", "</div>", "<a "):
         assert main_text("<p>Some text, here.</p>" + markup * 50_000) == "Some text, here."
