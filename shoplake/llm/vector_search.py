@@ -110,7 +110,12 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 10) -> DataFrame:
     @F.pandas_udf("int")
     def direction(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for values in parts:
-            yield values.map(lambda v: int(((planes[:, np.arange(len(v)) % 4096] @ np.asarray(v, float)) > 0) @ (1 << np.arange(12))))
+            lengths = values.map(len).to_numpy()
+            ways = np.zeros(len(values), np.int32)
+            for n in np.unique(lengths):
+                at = lengths == n
+                ways[at] = (np.stack(values[at].to_numpy()).astype(float) @ planes[:, np.arange(n) % 4096].T > 0) @ (1 << np.arange(12))
+            yield pd.Series(ways)
 
     ordered = vectors.withColumn("length", F.size("values")).filter("length > 0").withColumn("way", direction("values"))
     ordered = stored(ordered, "vector-search").repartitionByRange("length", "way", "vec_id").sortWithinPartitions("length", "way", "vec_id")
