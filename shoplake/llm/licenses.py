@@ -1,9 +1,10 @@
 """Find license notices in texts by an exact set-similarity join.
 
-The words of each notice template are ordered by how many texts hold them,
+All words of the notice templates are ordered by how many texts hold them,
 rarest first. A block of text that holds at least ``CONTAINMENT`` of a template
-must hold one of its first few words, which few blocks do; length and position
-then rule out most of the rest before words are counted.
+must hold one of its first few words, which few blocks do. The first word that
+both share also has a place among the block's own words in that order: if too
+few follow it, the template is ruled out before words are counted.
 """
 
 from __future__ import annotations
@@ -118,13 +119,13 @@ class Notices:
     def __init__(self, templates: dict[str, list[str]], held: dict[bytes, int]):
         texts = [(label, words) for label, own in templates.items() for words in {tuple(plain_words(t)): None for t in own} if words]
         phrases = [(p.encode().split(), label) for p, label in PHRASES.items()]
-        vocabulary = sorted({w for _, words in texts for w in words} | {w for p, _ in phrases for w in p})
+        vocabulary = sorted({w for _, words in texts for w in words} | {w for p, _ in phrases for w in p}, key=lambda w: (held.get(w, 0), w))
         self.ids = {w: i + 1 for i, w in enumerate(vocabulary)}
         self.phrases = [(np.array([self.ids[w] for w in p]), label) for p, label in phrases]
         texts = [(label, [self.ids[w] for w in words]) for label, words in texts]
         self.templates = []
         for label, words in texts:
-            order = sorted(set(words), key=lambda w: (held.get(vocabulary[w - 1], 0), w))
+            order = sorted(set(words))  # ids ascend with how many texts hold the word
             need = math.ceil(CONTAINMENT * len(order))
             # Another license's notice may hold enough of these words, such as one of another version: word pairs that it lacks tell them apart.
             alike = [_pairs(words) - _pairs(other) for name, other in texts if name != label and len(set(words) & set(other)) >= need]
@@ -156,9 +157,13 @@ class Notices:
                 if 0 <= block <= last:
                     line = ids[block * half : (block + 2) * half].tolist()
                     own = set(line) - {0}
-                    for k in {k for w in own if w in starts for k in starts[w]}:
+                    first: dict[int, int] = {}  # templates by the place of the first word that they share with the block
+                    for place, w in enumerate(sorted(own)):
+                        for k in starts.get(w, ()):
+                            first.setdefault(k, place)
+                    for k, place in first.items():
                         label, order, need, alike = self.templates[k]
-                        if len(own) >= need and (n := sum(w in own for w in order)) >= need and (not alike or all(map(_pairs(line).intersection, alike))):
+                        if len(own) - place >= need and (n := sum(w in own for w in order)) >= need and (not alike or all(map(_pairs(line).intersection, alike))):
                             labels.add(label)
                             score = max(score, n / len(order))
         return {
@@ -194,7 +199,7 @@ def with_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     stated phrases), ``base_labels`` (of the phrases), ``labels`` (also of the
     templates) and ``score`` (the best share of a template, 1 for a phrase). A
     null text counts as empty: no words, no labels, score 0. Repeated rows are
-    labelled alike.
+    labelled alike. No rows in, no rows out.
     """
     templates = TEMPLATES if templates is None else templates
     words = {w for texts in templates.values() for t in texts for w in plain_words(t)}
