@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import packed, plain_words, unpacked
+from shoplake.llm.common import packed, plain_words, stored, unpacked
 
 #: Words of a passage; passages begin every half passage.
 PASSAGE = 64
@@ -32,7 +32,7 @@ PASSAGE = 64
 THRESHOLD = 0.4
 #: Shares of the 5-word sequences of question and answer that the text must hold.
 QUESTION, ANSWER = 0.6, 0.5
-#: Items in one index; more items take further indexes, each queried by all texts.
+#: Items in one index; more items take further indexes, each queried by all texts in a pass of its own.
 INDEX_ITEMS = 20_000
 BLOCK = 32
 K1, B = 1.2, 0.75
@@ -105,7 +105,10 @@ class ItemIndex:
         self.terms = np.array(sorted(postings), np.int64)
         self.postings = [postings[int(t)] for t in self.terms]
         self.most = np.array([max(w for _, w in p) for p in self.postings] + [0.0])
-        self.block_most = [{b: max(w for k, w in p if k // BLOCK == b) for b in {k // BLOCK for k, _ in p}} for p in self.postings]
+        self.block_most: list[dict[int, float]] = [{} for _ in self.postings]
+        for most, entries_of in zip(self.block_most, self.postings, strict=True):
+            for k, w in entries_of:
+                most[k // BLOCK] = max(w, most.get(k // BLOCK, 0.0))
 
     def _terms(self, ids: np.ndarray) -> np.ndarray:
         """Codes of an entry's neighbouring words, or of its only word."""
@@ -180,8 +183,11 @@ class ItemIndex:
         return [best[i] for i in sorted(best)]
 
 
+_LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double, first_word: bigint>>"
+
+
 def _searcher(index: Broadcast) -> Callable[[Column], Column]:
-    @F.pandas_udf("array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double, first_word: bigint>>")
+    @F.pandas_udf(_LEAKS)
     def leaks(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
             yield pd.Series([index.value.leaks(t) for t in texts])
@@ -198,9 +204,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.filter("item_id is not null and text is not null").groupBy("item_id").agg(F.max("text").alias("text"))
     parts = max(1, math.ceil(items.count() / INDEX_ITEMS))
-    found = []
+    found = packed(docs).withColumn("leaks", F.array().cast(_LEAKS))
     for k in range(parts):
         own = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == k).collect()
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex([(r["item_id"], r["text"]) for r in own]))
-        found.append(_searcher(index)(F.col("row.text")))
-    return unpacked(packed(docs).withColumn("leaks", F.concat(*found) if parts > 1 else found[0]), "leaks")
+        found = found.withColumn("leaks", F.concat("leaks", _searcher(index)(F.col("row.text"))))
+        if k < parts - 1:  # written before the next index is sent, so that no worker holds two
+            found = stored(found, "leaks")
+    return unpacked(found, "leaks")
