@@ -4,10 +4,10 @@ import random
 
 import numpy as np
 
-from shoplake.llm import language, ngrams, toxicity
+from shoplake.llm import decontamination, language, ngrams, toxicity
 from shoplake.llm.decontamination import ItemIndex, find_leaks
 from shoplake.llm.extraction import main_text, with_main_text
-from shoplake.llm.licenses import with_licenses
+from shoplake.llm.licenses import Notices, with_licenses
 from shoplake.llm.personal_data import features, find_spans, judge, proposed_spans, redacted, strict_spans, with_personal_data
 
 ENGLISH = "the weather was fine and they walked along the river with their dog before going home to have dinner"
@@ -130,6 +130,36 @@ def test_leaks_in_scripts_without_spaces_and_of_one_word(spark):
     assert got == {1: [1], 2: [2], 3: [3], 4: [4], 5: [4], 6: [], 7: [4]}
 
 
+def test_several_indexes_find_what_one_finds(spark, monkeypatch):
+    items = [f"Which of the {w} rivers flows past the old {w} mill? It is the one behind the {w} chapel." for w in ("seven", "narrow", "northern", "muddy", "quiet")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame([(0, " ".join(items)), (1, f"{ENGLISH} {items[3]}"), (2, ENGLISH), (2, None)], "doc_id long, text string")
+    leaks = [sorted([r.doc_id, sorted(x.item_id for x in r.leaks)] for r in find_leaks(docs, benchmark).collect())]
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 2)
+    leaks.append(sorted([r.doc_id, sorted(x.item_id for x in r.leaks)] for r in find_leaks(docs, benchmark).collect()))
+    assert leaks[0] == leaks[1] == [[0, [0, 1, 2, 3, 4]], [1, [3]], [2, []], [2, []]]
+
+
+def test_license_filters_lose_no_template():
+    rnd = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(90)]
+    templates = {f"t{i}": [" ".join(rnd.choices(vocabulary, k=rnd.choice((12, 20, 30, 40))))] for i in range(40)}
+    notices = Notices(templates, {w.encode(): rnd.randrange(20) for w in vocabulary})
+    hits = 0
+    for _ in range(300):
+        notice = [w for w in rnd.choice(list(templates.values()))[0].split() if rnd.random() < 0.95]
+        words = rnd.choices([*vocabulary, "other"], k=rnd.randrange(80)) + notice + rnd.choices([*vocabulary, "other"], k=rnd.randrange(80))
+        expected = set()
+        for label, (text,) in templates.items():
+            own, half = set(text.split()), 24 if len(text.split()) <= 24 else 48
+            blocks = [set(words[at : at + 2 * half]) for at in range(0, max(1, len(words) - half), half)]
+            if any(10 * len(own & block) >= 9 * len(own) for block in blocks):
+                expected.add(label)
+        hits += len(expected)
+        assert notices.scan(" ".join(words))["labels"] == ",".join(sorted(expected))
+    assert hits > 200
+
+
 def test_license_notices(spark, odd_docs):
     texts = [
         "Released UNDER the MIT license, and again under the MIT-license.",
