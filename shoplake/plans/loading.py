@@ -62,6 +62,13 @@ def base_table(spark: SparkSession, tables_dir: str, entity: Entity, through: st
     return upsert.replay(records, entity)
 
 
+def without_drops(records: DataFrame, spans: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Records of the drops outside all ``spans`` of days (first and last included)."""
+    for first, last in spans:
+        records = records.filter(~F.col(DROP).between(F.lit(first), F.lit(last)))
+    return records
+
+
 def last_complete(store: TableStore, table: str, records: DataFrame) -> Commit | None:
     """The last commit before any drop that has grown since it was loaded."""
     history = store.history(table)
@@ -94,10 +101,11 @@ def load_entity(
     added, changed or left as they were (part ``counts``). With ``commit=False`` the version is written but not
     committed, which is what a job stopped before its commit leaves behind.
     ``before_commit`` is called between the two; an error there leaves the table
-    as it was.
+    as it was. Drops that were withdrawn from the table are never loaded again.
     Returns the base table as it stands after the call.
     """
     table = entity.name
+    records = without_drops(records, store.withdrawn(table))
     last = last_complete(store, table, records)
     after = last.last_drop if last is not None else None
     until = dt.date.fromisoformat(str(through)) if through is not None else None

@@ -35,6 +35,8 @@ COMMIT_SCHEMA = StructType(
         StructField("parent", StringType()),
         StructField("key", StringType()),
         StructField("source", StringType()),
+        StructField("withdrawn_from", DateType()),
+        StructField("withdrawn_to", DateType()),
     ]
 )
 
@@ -139,6 +141,12 @@ class TableStore:
             df = merged(df, self.spark.read.parquet(f"{c.version}/changes"), c.key)
         return df
 
+    def withdrawn(self, table: str) -> list[tuple[dt.date, dt.date]]:
+        """First and last day of each span of drops that was taken back from a table."""
+        log = self.commit_log(table)
+        spans = [] if log is None else log.filter("withdrawn_from is not null").select("withdrawn_from", "withdrawn_to").collect()
+        return [tuple(span) for span in spans]
+
     def changes_since(self, table: str, old: str, new: str) -> DataFrame | None:
         """The rows written between two versions, or None if ``new`` doesn't build on ``old``."""
         found = None
@@ -171,14 +179,27 @@ class TableStore:
         return version
 
     def commit(
-        self, table: str, version: str, first_drop, last_drop, pending_rows: int, parent: str | None = None, key: str | None = None, source: str | None = None
+        self,
+        table: str,
+        version: str,
+        first_drop,
+        last_drop,
+        pending_rows: int,
+        parent: str | None = None,
+        key: str | None = None,
+        source: str | None = None,
+        withdrawn: tuple[dt.date, dt.date] = (None, None),
     ) -> Commit:
-        """Make a staged version the current one by appending to the commit log."""
+        """Make a staged version the current one by appending to the commit log.
+
+        ``withdrawn`` is the span of drops that this version no longer holds, and
+        that no later load may bring back.
+        """
         last = self.last_commit(table)
         seq = 1 if last is None else last.seq + 1
         now = dt.datetime.now(dt.timezone.utc)
         rows = self._rows.get(version)
-        row = self.spark.createDataFrame([(seq, version, first_drop, last_drop, pending_rows, now, rows, parent, key, source)], COMMIT_SCHEMA)
+        row = self.spark.createDataFrame([(seq, version, first_drop, last_drop, pending_rows, now, rows, parent, key, source, *withdrawn)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self._table_dir(table)}/_commits")
         return Commit(seq, version, first_drop, last_drop, pending_rows, rows, parent, key, source)
 
