@@ -119,7 +119,7 @@ def run_records(
     Without ``as_of`` and ``now``, the run reports on today. After a step with an
     error the levels that follow are skipped. What was committed stays, the run
     is logged all the same, each run of the transformation tool once, and then
-    the error is raised. Row counts are taken while tables are written; those of
+    the error is raised. Row counts are taken from the written tables; those of
     all steps are in ``root``/run_steps. ``before_commit`` is called with the
     entity's name before a load commits, and can stop it.
     """

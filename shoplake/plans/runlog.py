@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake import schemas
@@ -60,10 +60,9 @@ def append_run_log(log_rows: DataFrame, path: str) -> int:
     runs still writes one file per month, not one per day and task.
     """
     month = F.date_format(F.trunc(drop_date_of("execution_date"), "month"), "yyyy-MM")
-    seen = Observation()
-    rows = log_rows.withColumn("run_month", month).observe(seen, F.count(F.lit(1)).alias("rows"))
-    rows.hint("rebalance", "run_month").write.mode("append").partitionBy("run_month").parquet(path)
-    return seen.get.get("rows", 0)
+    appended = log_rows.count()
+    log_rows.withColumn("run_month", month).hint("rebalance", "run_month").write.mode("append").partitionBy("run_month").parquet(path)
+    return appended
 
 
 def not_logged(log_rows: DataFrame, path: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from shoplake.plans import analytics
-from shoplake.plans.churn import churn_labels, churn_model
+from shoplake.plans.churn import churn_labels, churn_model, score_churn
 from shoplake.plans.models import Models
+from shoplake.plans.store import write_counted
 
 
 def test_unique_customer_estimates_within_five_percent(spark, data_root):
@@ -59,3 +61,12 @@ def test_churn_model_beats_chance_on_held_out_customers(spark, data_root):
     auc = BinaryClassificationEvaluator(labelCol="churned", rawPredictionCol="rawPrediction").evaluate(model.transform(test))
     # The feeds carry a weak churn signal: recency alone scores about 0.53-0.59 here.
     assert auc > 0.55
+
+
+def test_churn_is_scored_in_a_session_that_has_written_tables(spark, tmp_path):
+    assert write_counted(spark.range(5), f"{tmp_path}/t") == 5
+    rows = [(c, dt.date(2025, 1, 1) + dt.timedelta(days=30 * i), Decimal(10 * c)) for c in range(1, 9) for i in range(c)]
+    orders = spark.createDataFrame(rows, "customer_id long, order_date date, total_amount decimal(18,2)")
+    scored = score_churn(orders, dt.date(2025, 8, 1)).collect()
+    assert {r.customer_id for r in scored} == set(range(1, 9))
+    assert all(0 <= r.churn_probability <= 1 for r in scored)
