@@ -1,6 +1,8 @@
 """The set-based drop replay against a drop-by-drop loop written in plain Python."""
 
+import contextlib
 import datetime as dt
+import io
 import random
 from collections import Counter
 from decimal import Decimal
@@ -164,3 +166,11 @@ def test_loads_on_the_odd_tables_match_the_loop(spark, data_root):
     assert D(2023, 1, 1) < stop < D(2025, 8, 2)
     early = df.filter(F.col("drop_date") <= F.lit(stop))
     assert collect(upsert.replay(early, ORDERS)) == brute_force([r for r in records if r[0] <= stop])
+
+
+def test_records_with_a_key_are_shuffled_once(spark):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        upsert.replay(to_df(spark, random_records(1)), ORDERS).explain()
+    # One exchange for records with a key, and one that drops copies of those without.
+    assert out.getvalue().count("Exchange hashpartitioning") == 2
