@@ -52,9 +52,11 @@ def forecast_units(history: DataFrame) -> DataFrame:
     for t in range(TRIALS):
         for name, way in _ways(t + 1).items():
             tried[name] += F.abs(way - F.col(f"ago_{t}"))
-    missed = history.agg(*[F.sum(error).alias(name) for name, error in tried.items()]).first().asDict()
-    best = min(missed, key=lambda name: missed[name] or 0.0)
-    return history.withColumn("forecast_units", _ways(0)[best])
+    missed = history.agg(F.array(*[F.coalesce(F.sum(error), F.lit(0.0)) for error in tried.values()]).alias("missed"))
+    # One row, joined in the same query, so that the history is worked out once for both.
+    best = missed.select(F.array_position("missed", F.array_min("missed")).cast("int").alias("best"))
+    forecast = F.element_at(F.array(*_ways(0).values()), F.col("best"))
+    return history.crossJoin(F.broadcast(best)).withColumn("forecast_units", forecast).drop("best")
 
 
 def demand_forecast(spark: SparkSession, tables_dir: str, month: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
