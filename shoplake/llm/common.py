@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,3 +96,18 @@ def slices(parts: Iterator[pd.DataFrame], rows: int = 512) -> Iterator[pd.DataFr
     for part in parts:
         for at in range(0, len(part), rows):
             yield part.iloc[at : at + rows]
+
+
+def in_slices(work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], out: pa.Schema, rows: int = 512) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` for ``mapInArrow``, on frames of ``rows`` rows at most.
+
+    Only the rows of one frame become Python objects at a time, so a worker
+    doesn't hold the texts of a whole batch twice. Whole numbers stay exact beside nulls.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frames = (b.slice(at, rows).to_pandas(integer_object_nulls=True) for b in batches for at in range(0, b.num_rows, rows))
+        for found in work(frames):
+            yield pa.RecordBatch.from_pandas(found, schema=out, preserve_index=False)
+
+    return run

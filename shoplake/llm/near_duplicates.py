@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import discard, slices, stored
+from shoplake.llm.common import discard, in_slices, stored
 from shoplake.llm.shingling import mixed, overlap_reaches, parities, set_id, texts_of, word_shingles
 from shoplake.operators.graph import connected_components
 from shoplake.session import new_run_dir
@@ -30,6 +31,8 @@ SHINGLE = 5
 PERCENT = 75
 #: Shingles that this many texts of one batch hold are common; signatures of such shingles come last.
 COMMON_TEXTS = 3
+#: Frames of texts that make up such a batch.
+COMMON_FRAMES = 16
 #: Common shingles that are looked at, most frequent first. They only set the order of signatures, not what links.
 COMMON_SHINGLES = 1 << 20
 #: Parts of the domain for each shingle in which linked sets of a band can differ.
@@ -111,17 +114,16 @@ def _common(texts: DataFrame) -> np.ndarray:
     last = np.uint64(_BITS - 1)
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            held = [shingles(t) for t in part["text"]]
+        while held := [shingles(t) for part in islice(parts, COMMON_FRAMES) for t in part["text"]]:
             seen = np.zeros(_BITS, np.uint8)  # counts shingles roughly, never too low, so that few are left to count exactly
             for own in held:
                 at = own & last
                 seen[at] += seen[at] < COMMON_TEXTS
-            often = [own[seen[own & last] >= COMMON_TEXTS] for own in held]
-            found, n = np.unique(np.concatenate(often), return_counts=True) if often else (np.zeros(0, np.uint64), np.zeros(0, int))
+            found, n = np.unique(np.concatenate([own[seen[own & last] >= COMMON_TEXTS] for own in held]), return_counts=True)
             yield pd.DataFrame({"shingle": found[n >= COMMON_TEXTS].view(np.int64), "texts": n[n >= COMMON_TEXTS]})
 
-    found = texts.mapInPandas(count, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
+    out = pa.schema({"shingle": pa.int64(), "texts": pa.int64()})
+    found = texts.mapInArrow(in_slices(count, out), "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
     most = found.orderBy(F.desc("texts"), "shingle").limit(COMMON_SHINGLES).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
     bits = np.zeros(_BITS, bool)
     bits[most & (_BITS - 1)] = True
@@ -135,7 +137,7 @@ def _describe(texts: DataFrame, common: np.ndarray) -> DataFrame:
     def describe(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = np.unpackbits(bits.value).astype(bool)
         seen: set[int] = set()
-        for part in slices(parts):
+        for part in parts:
             rows = []
             for text in part["text"]:
                 own = shingles(text)
@@ -147,7 +149,10 @@ def _describe(texts: DataFrame, common: np.ndarray) -> DataFrame:
             sizes, keys, found, sketches = zip(*rows, strict=True) if rows else ((), (), (), ())
             yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_shingles": sizes, "set_id": pd.array(keys, "Int64"), "signatures": found, "sketch": sketches})
 
-    return texts.select("doc_id", "text").mapInPandas(describe, "doc_id long, n_shingles long, set_id long, signatures array<long>, sketch array<long>")
+    numbers = pa.list_(pa.int64())
+    out = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "signatures": numbers, "sketch": numbers})
+    kind = "doc_id long, n_shingles long, set_id long, signatures array<long>, sketch array<long>"
+    return texts.select("doc_id", "text").mapInArrow(in_slices(describe, out), kind)
 
 
 def _compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,7 +187,7 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     places = stored(places.select("doc_id", "src", "fan", "dst"), "near-duplicate-places")
     rows = texts_of(docs, places).join(places, "doc_id").select("src", "fan", "dst", "text")
     rows = rows.repartition("src", "fan").sortWithinPartitions("src", "fan", F.col("src") != F.col("dst"))
-    return rows.select("src", "dst", "text").mapInPandas(_compare, "src long, dst long")
+    return rows.select("src", "dst", "text").mapInArrow(in_slices(_compare, pa.schema({"src": pa.int64(), "dst": pa.int64()})), "src long, dst long")
 
 
 def _components(links: DataFrame) -> DataFrame:

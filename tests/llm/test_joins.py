@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from corpus_pipeline import keep_one_of_near_duplicates
 from shoplake.llm import near_duplicates as near
+from shoplake.llm.common import in_slices
 from shoplake.llm.vector_search import integer_vectors, top_k
 
 
@@ -101,3 +103,18 @@ def test_top_k_equals_brute_force(spark):
         expected[q] = [(k + 1, i, -s) for k, (s, i) in enumerate(scores[:10])]
     assert {q: sorted(v) for q, v in got.items()} == expected
     assert top_k(integer_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")), "vec_id = 0").count() == 0
+
+
+def test_slices_of_a_batch_keep_order_and_exact_numbers():
+    """Made-up rows: an id beyond 2^53 stays exact beside a null, and no frame holds the whole batch."""
+    ids, sizes = [(1 << 60) + 1, None, 3, 4, 5], []
+
+    def work(frames):
+        for frame in frames:
+            sizes.append(len(frame))
+            yield frame[["doc_id"]]
+
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "text": list("abcde")})
+    out = list(in_slices(work, pa.schema({"doc_id": pa.int64()}), rows=2)(iter([batch])))
+    assert [x for b in out for x in b.column(0).to_pylist()] == ids
+    assert sizes == [2, 2, 1]
