@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow as pa
@@ -111,3 +112,19 @@ def in_slices(work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
             yield pa.RecordBatch.from_pandas(found, schema=out, preserve_index=False)
 
     return run
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 2048) -> Iterator[None]:
+    """Jobs that run inside hand ``rows`` rows at most to a Python worker at a time.
+
+    An executor and its workers each hold a whole batch, which is large where
+    rows are texts. The session's own setting returns afterwards.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    own = spark.conf.get(name)
+    spark.conf.set(name, str(min(rows, int(own)) if int(own) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, own)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import discard, in_slices, stored
+from shoplake.llm.common import discard, in_slices, small_batches, stored
 from shoplake.llm.shingling import mixed, overlap_reaches, parities, set_id, texts_of, word_shingles
 from shoplake.operators.graph import connected_components
 from shoplake.session import new_run_dir
@@ -233,6 +233,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component is its own id. Equal sets link, so copies share a component. A row
     without ``doc_id`` can join the component of an equal text only.
     """
+    with small_batches(docs.sparkSession):
+        return _near_duplicates(docs)
+
+
+def _near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicate-sets")
     _describe(texts, _common(texts)).write.parquet(path)

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from corpus_pipeline import keep_one_of_near_duplicates
 from shoplake.llm import near_duplicates as near
@@ -118,3 +119,19 @@ def test_slices_of_a_batch_keep_order_and_exact_numbers():
     out = list(in_slices(work, pa.schema({"doc_id": pa.int64()}), rows=2)(iter([batch])))
     assert [x for b in out for x in b.column(0).to_pylist()] == ids
     assert sizes == [2, 2, 1]
+
+
+def test_workers_get_texts_in_small_batches(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def largest(texts):
+        sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
+        raise Seen(max(r.n for r in sizes.collect()))
+
+    monkeypatch.setattr(near, "_common", largest)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    own = spark.conf.get(setting)
+    with pytest.raises(Seen, match="^2048$"):
+        near.near_duplicates(spark.range(5000).coalesce(1).selectExpr("id as doc_id", "'a text' as text"))
+    assert spark.conf.get(setting) == own
