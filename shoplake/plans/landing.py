@@ -82,7 +82,9 @@ def run_from_files(spark: SparkSession, lines: DataFrame, root: str, as_of: dt.d
     records, rejects = {}, []
     for entity in ENTITIES:
         parsed_path = f"{root}/parsed/{entity.name}"
-        csv.parse_files(lines, f"landing/{entity.name}/", entity.record_schema).write.parquet(parsed_path)
+        parsed = csv.parse_files(lines, f"landing/{entity.name}/", entity.record_schema)
+        # Only rejects are told with their raw text; the others have their values.
+        parsed.withColumn("raw_record", F.when(F.col("reason").isNotNull(), F.col("raw_record"))).write.parquet(parsed_path)
         parsed = spark.read.parquet(parsed_path)
         rejects.append(("reject", FILES[entity.name], write_counted(csv.rejected(parsed), f"{root}/rejects/{entity.name}")))
         good = csv.kept(parsed, entity.record_schema).withColumn(DROP, csv.drop_date_from_path(F.col("file_name")))

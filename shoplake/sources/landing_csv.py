@@ -10,8 +10,8 @@ Everything runs as DataFrame operations:
 1. A record continues onto the next line while a quoted field is open. A quote
    opens a field only as its first character; anywhere else in unquoted text it
    is plain. Whether a line ends inside quotes is worked out for both ways it
-   can begin; these small tables combine within blocks of lines and then across
-   the blocks of a file, so a very large file is never sorted in one task.
+   can begin; these states combine within blocks of lines and then across the
+   blocks of a file, so a very large file is never sorted in one task.
 2. The lines of each record (one or two) are grouped and joined.
 3. Each record is split into fields with one regular expression, unquoted,
    and converted to the fixed schema. Records with the wrong field count or a
@@ -65,40 +65,62 @@ def _ends_open(begins_open: Column, state: Column) -> Column:
     return (F.coalesce(state["fixed"], begins_open.cast("int")) + state["flips"]) % 2 == 1
 
 
-def records(lines: DataFrame) -> DataFrame:
-    """Group physical lines into CSV records.
-
-    ``lines`` has file_name, line_no, line (copies of one line allowed). The
-    result has file_name, line_no (the record's first line), raw_record and
-    is_header; empty records are dropped.
-    """
-    lines = lines.dropDuplicates(["file_name", "line_no"]).withColumn(
-        "block", F.floor(F.col("line_no") / LINES_PER_BLOCK)
-    )
+def _with_states(lines: DataFrame, *group: str) -> DataFrame:
+    """Add what each line does to an open quote (``fixed``, ``flips``), and the ``state`` summed up over the lines of its group before it."""
     outside, inside = F.col("line").rlike(OPEN_FROM_OUTSIDE).cast("int"), F.col("line").rlike(OPEN_FROM_INSIDE).cast("int")
     lines = lines.withColumn("outside", outside).withColumn("inside", inside)
     lines = lines.withColumn("fixed", F.when(F.col("outside") == F.col("inside"), F.col("outside"))).withColumn("flips", (F.col("outside") > F.col("inside")).cast("int"))
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
-    across = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = F.sum("flips").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    lines = lines.withColumn("flips_so_far", so_far).withColumn("state", _running_state(in_block, "line_no"))
+    in_group = Window.partitionBy(*group).orderBy("line_no")
+    lines = lines.withColumn("flips_so_far", F.sum("flips").over(in_group.rowsBetween(Window.unboundedPreceding, 0)))
+    return lines.withColumn("state", _running_state(in_group, "line_no"))
+
+
+def _begun_inside_quotes(lines: DataFrame) -> DataFrame:
+    """The blocks that begin within a record: file_name, block, ``first_start`` (their first line that starts a record, if any) and ``owner``, the block where the record before it starts.
+
+    Only files with more than one block have any, so only their lines are looked at.
+    """
+    long_files = lines.filter(F.col("block") > 0).select("file_name").distinct()
+    lines = lines.join(F.broadcast(long_files), "file_name", "left_semi")
+    lines = lines.repartition("file_name", "block").dropDuplicates(["file_name", "block", "line_no"])
+    lines = _with_states(lines, "file_name", "block")
     last_fixed = F.max(F.when(F.col("fixed").isNotNull(), F.struct("line_no", "fixed", "flips_so_far")))
-    blocks = lines.groupBy("file_name", "block").agg(last_fixed.alias("last"), F.sum("flips").alias("all"))
-    blocks = blocks.select("file_name", "block", F.col("last.fixed").alias("fixed"), (F.col("all") - F.coalesce("last.flips_so_far", F.lit(0))).alias("flips"))
+    if_inside = F.min(F.when(~_ends_open(F.lit(True), F.col("state")), F.col("line_no")))
+    blocks = lines.groupBy("file_name", "block").agg(last_fixed.alias("last"), F.sum("flips").alias("all"), F.min("line_no").alias("first_line"), if_inside.alias("if_inside"))
+    flips = (F.col("all") - F.coalesce("last.flips_so_far", F.lit(0))).alias("flips")
+    blocks = blocks.select("file_name", "block", "first_line", "if_inside", F.col("last.fixed").alias("fixed"), flips)
     # A block with a fixed state and flips after it ends in the state these give.
     blocks = blocks.withColumn("fixed", (F.col("fixed") + F.col("flips")) % 2).withColumn("flips", F.when(F.col("fixed").isNull(), F.col("flips")).otherwise(0))
     in_file = Window.partitionBy("file_name").orderBy("block")
     blocks = blocks.withColumn("flips_so_far", F.sum("flips").over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
-    blocks = blocks.select("file_name", "block", _ends_open(F.lit(False), _running_state(in_file, "block")).alias("begins_open"))
-    lines = lines.join(blocks, ["file_name", "block"])
-    lines = lines.withColumn("starts", ~_ends_open(F.col("begins_open"), F.col("state")))
-    start_no = F.when(F.col("starts"), F.col("line_no"))
-    lines = lines.withColumn("start_in_block", F.max(start_no).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-    last_starts = lines.groupBy("file_name", "block").agg(F.max(start_no).alias("last_start"))
-    last_starts = last_starts.withColumn("start_carry", F.max("last_start").over(across))
-    lines = lines.join(last_starts.select("file_name", "block", "start_carry"), ["file_name", "block"])
-    lines = lines.withColumn("record_start", F.coalesce(F.col("start_in_block"), F.col("start_carry")))
-    grouped = lines.groupBy("file_name", "record_start").agg(
+    blocks = blocks.withColumn("inside", _ends_open(F.lit(False), _running_state(in_file, "block")))
+    blocks = blocks.withColumn("first_start", F.when(F.col("inside"), F.col("if_inside")).otherwise(F.col("first_line")))
+    starting = F.max(F.when(F.col("first_start").isNotNull(), F.col("block")))
+    blocks = blocks.withColumn("owner", starting.over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+    return blocks.filter("inside").select("file_name", "block", "first_start", "owner")
+
+
+def records(lines: DataFrame) -> DataFrame:
+    """Group physical lines into CSV records.
+
+    ``lines`` has file_name, line_no, line (copies of one line allowed). The
+    result has file_name, line_no (the record's first line), raw_record and
+    is_header; empty records are dropped.
+
+    Lines are shuffled once, by the block where their record starts. So a group
+    of lines holds whole records only, and begins outside quotes.
+    """
+    lines = lines.select("file_name", "line_no", "line", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"))
+    # At most one block in LINES_PER_BLOCK lines begins inside quotes.
+    lines = lines.join(F.broadcast(_begun_inside_quotes(lines)), ["file_name", "block"], "left")
+    carried = F.col("owner").isNotNull() & (F.col("first_start").isNull() | (F.col("line_no") < F.col("first_start")))
+    lines = lines.select("file_name", "line_no", "line", F.when(carried, F.col("owner")).otherwise(F.col("block")).alias("of"))
+    lines = lines.repartition("file_name", "of").dropDuplicates(["file_name", "of", "line_no"])
+    lines = _with_states(lines, "file_name", "of")
+    so_far = Window.partitionBy("file_name", "of").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    starts = F.when(~_ends_open(F.lit(False), F.col("state")), F.col("line_no"))
+    lines = lines.withColumn("record_start", F.max(starts).over(so_far))
+    grouped = lines.groupBy("file_name", "of", "record_start").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts")
     )
     recs = grouped.select(
@@ -214,7 +236,7 @@ def to_landing_lines(records: DataFrame, folder: str, schema: StructType, drop:
     header each. Values can hold line breaks, so a record can span lines.
     """
     files = records.groupBy(F.col(drop).alias("_of")).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-    rows = records.join(files, F.col(drop) == F.col("_of")).withColumn("record", to_record(schema))
+    rows = records.join(F.broadcast(files), F.col(drop) == F.col("_of")).withColumn("record", to_record(schema))
     name = F.concat(F.lit(f"landing/{folder}/"), F.date_format(drop, "yyyy-MM-dd"), F.lit("/feed-"), F.pmod(F.xxhash64("record"), F.col("_files")), F.lit(".csv"))
     rows = rows.select(name.alias("file_name"), "record", F.split("record", "\n", -1).alias("lines"))
     before = Window.partitionBy("file_name").orderBy("record").rowsBetween(Window.unboundedPreceding, -1)

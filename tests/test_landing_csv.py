@@ -245,3 +245,10 @@ def test_written_files_give_back_every_value(spark, data_root):
         assert lc.rejected(parsed).count() == 0
         back = lc.kept(parsed, entity.record_schema).withColumn(DROP, lc.drop_date_from_path(F.col("file_name"))).select(DROP, *entity.columns)
         assert back.exceptAll(records).count() == 0 and records.exceptAll(back).count() == 0, entity.name
+
+
+def test_lines_are_shuffled_once_to_make_records(spark):
+    recs = lc.records(lines_df(spark, {FILE: ["a,b", '1,"x', 'y"']}))
+    assert [r.raw_record for r in recs.orderBy("line_no").collect()] == ["a,b", '1,"x\ny"']
+    after_last_shuffle = recs._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[0]
+    assert "collect_list" in after_last_shuffle and "Window" in after_last_shuffle
