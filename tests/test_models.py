@@ -160,3 +160,20 @@ def test_two_lifetimes(spark):
     mm = models(spark, [customer(1, reg=registered)], orders)
     assert mm.customers_summary.first().customer_lifetime_days == 100
     assert mm.customer_metrics.first().customer_lifetime_days == 10
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_dealt_out_by_order_before_they_are_totalled(spark):
+    mm = models(spark, [customer(1)], [order(10, 1, D(2025, 7, 1))], [item(100, 10), item(101, 10, qty=2), item(102, None)])
+    totals = m.order_item_totals(mm.stg_order_items)
+    assert "Aggregate" not in plan(totals).split("Exchange", 1)[1]
+    assert [(r.order_id, r.item_rows, r.item_quantity) for r in totals.collect()] == [(10, 2, 3)]
+
+
+def test_staging_unique_customers_shuffles_nothing(spark):
+    mm = models(spark, [customer(1), customer(2)])
+    assert mm.stg_customers.count() == 2
+    assert "Exchange" not in plan(mm.stg_customers)
