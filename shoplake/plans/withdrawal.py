@@ -42,7 +42,8 @@ def withdraw(store: TableStore, records: DataFrame, entity: Entity, first_day: d
     others = without_drops(drops_between(records, through=last_drop), [*store.withdrawn(table), (first_day, last_day)])
 
     faulty = F.col("batch_id").between(first_day.isoformat(), last_day.isoformat())
-    taken = base.filter(faulty)
+    taken = base.filter(faulty).persist(StorageLevel.MEMORY_AND_DISK)
+    taken.count()  # once their size is known, few keys go to the other drops' records, which then needn't be shuffled
     keys = taken.filter(F.col(key).isNotNull()).select(key)
     restored = upsert.replay(others.join(keys, key, "left_semi"), entity).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -61,6 +62,7 @@ def withdraw(store: TableStore, records: DataFrame, entity: Entity, first_day: d
         version = store.stage(table, {"data": base.filter(~faulty).unionByName(restored), "withdrawn": report})
     finally:
         restored.unpersist()
+        taken.unpersist()
     store.commit(table, version, first_drop, last_drop, others.count(), withdrawn=(first_day, last_day))
     return store.spark.read.parquet(f"{version}/withdrawn")
 
