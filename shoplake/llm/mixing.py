@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import WORD, numbered, packed, uniform, unpacked
+from shoplake.llm.common import WORD, numbered, packed, stored, uniform, unpacked
 
 #: Random offsets drawn for each source.
 OFFSETS = 16
@@ -53,9 +53,15 @@ def mix_sources(docs: DataFrame, size: str | None = None, weights: tuple[int, ..
     """
     words = F.col("row")[size] if size else F.regexp_count(F.col("row.text"), F.lit(WORD))
     sized = packed(docs).select(
-        "row", F.col("row.source").alias("source"), F.coalesce(words, F.lit(0)).cast("long").alias("size"), F.xxhash64(F.lit(seed), F.col("row.doc_id")).alias("turn")
+        "row",
+        F.monotonically_increasing_id().alias("key"),
+        F.col("row.source").alias("source"),
+        F.coalesce(words, F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(F.lit(seed), F.col("row.doc_id")).alias("turn"),
     )
-    placed = numbered(sized, "source", ["size", "turn"], "mix")
+    # Copies are worked out without the texts, which are shuffled once, to meet them.
+    sized = stored(sized, "mix-rows")
+    placed = numbered(sized.select("key", "source", "size", "turn"), "source", ["size", "turn"], "mix")
     targets = source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.select(F.col("source").alias("of_source"), "source_size", "target", rate.alias("rate"))
@@ -72,8 +78,8 @@ def mix_sources(docs: DataFrame, size: str | None = None, weights: tuple[int, ..
     tries = placed.join(targets, from_source).groupBy("of_source", "source_size", "target", "rate").agg(*taken)
     misses = F.array(*[F.struct(F.abs(F.col(f"taken{i}") - F.col("target")), offset(i).alias("offset")) for i in range(OFFSETS)])
     chosen = tries.select("of_source", "source_size", "target", "rate", F.array_min(misses)["offset"].alias("offset"))
-    mixed = placed.join(chosen, from_source).withColumn("copies", copies(F.col("offset")))
-    return unpacked(mixed, "size", "source_size", "target", "copies")
+    found = placed.join(chosen, from_source).select("key", "source_size", "target", copies(F.col("offset")).alias("copies"))
+    return unpacked(sized.select("key", "row", "size").join(found, "key"), "size", "source_size", "target", "copies")
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.common import numbered, packed, stored, uniform, unpacked
@@ -116,14 +116,16 @@ def shard_rows(docs: DataFrame, shards: int = 8, seed: int = 11) -> DataFrame:
     the seed fixes the permutations; rows of equal or null id are dealt out as
     separate rows. No rows in, no rows out.
     """
-    mixed = packed(docs).withColumn("turn", F.xxhash64(F.lit(seed), F.col("row.doc_id"))).sortWithinPartitions("turn")
-    mixed = mixed.select("row", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("at"))
-    mixed = stored(mixed, "shard-rows")
-    matrix = communication_matrix(mixed.groupBy("part").agg(F.count("*").alias("n")), shards, seed)
+    rows = packed(docs).select("row", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("key"))
+    rows = stored(rows, "shard-rows")
+    # Each partition's rows are put in order without their texts.
+    turn = Window.partitionBy("part").orderBy(F.xxhash64(F.lit(seed), F.col("doc_id")))
+    mixed = rows.select("part", "key", F.col("row.doc_id").alias("doc_id")).withColumn("at", F.row_number().over(turn).cast("long") - 1)
+    matrix = communication_matrix(rows.groupBy("part").agg(F.count("*").alias("n")), shards, seed)
     ends = F.transform(F.sequence(F.lit(1), F.size("counts")), lambda i: F.aggregate(F.slice("counts", F.lit(1), i), F.lit(0).cast("long"), lambda a, x: a + x))
     matrix = matrix.select("part", ends.alias("ends"))
     sent = mixed.join(matrix, "part").select(
-        "part", "at", F.size(F.filter("ends", lambda end: end <= F.col("at"))).alias("shard"), F.xxhash64(F.lit(seed + 2), "row.doc_id", "at").alias("turn")
+        "key", "part", "at", F.size(F.filter("ends", lambda end: end <= F.col("at"))).alias("shard"), F.xxhash64(F.lit(seed + 2), "doc_id", "at").alias("turn")
     )
     slots = numbered(stored(sent, "shard-sent"), "shard", ["turn", "part", "at"], "shard-slots").withColumnRenamed("place", "slot")
-    return unpacked(mixed.join(slots, ["part", "at"]), "shard", "slot")
+    return unpacked(rows.select("row", "key").join(slots.select("key", "shard", "slot"), "key"), "shard", "slot")

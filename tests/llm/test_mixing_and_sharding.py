@@ -1,5 +1,6 @@
 """Mixing against a plain loop, shards against their exact sizes, and the draw against its distribution."""
 
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -42,6 +43,18 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert take_copies(mixed).count() == mixed.agg(F.sum("copies")).first()[0]
 
 
+def test_mix_shuffles_texts_once(spark, capsys):
+    """Whole rows only move to meet their number of copies, also where no table is small enough to send to all tasks."""
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit("s").alias("source"))
+    own = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mix_sources(docs).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", own)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\n]*\brow#", capsys.readouterr().out)) == 1
+
+
 def test_odd_and_missing_rows(odd_docs, no_docs):
     assert mix_sources(odd_docs).count() == odd_docs.count() == shard_rows(odd_docs, 4).count()
     assert shard_rows(odd_docs).filter("row = 'r'").count() == odd_docs.filter("row = 'r'").count()
